@@ -40,7 +40,7 @@ def counter_value(s) -> Column:
 def strict_ymd_date(s) -> Column:
     """A real calendar date written exactly ``yyyy-MM-dd``; NULL otherwise."""
     s = _c(s)
-    return F.when(s.rlike(YMD_RE), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(YMD_RE), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def post_timestamp(s) -> Column:
