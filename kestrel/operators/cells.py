@@ -56,17 +56,19 @@ def latest_cells(cells: DataFrame) -> DataFrame:
             .select(*CELL_KEY, F.col("cur.ts").alias("ts"), F.col("cur.value").alias("value")))
 
 
-def current_values(cells: DataFrame, wanted) -> DataFrame:
+def current_values(cells: DataFrame, wanted, all_families: bool = False) -> DataFrame:
     """Reassemble rows: one row per row key, one column per ``(family, qualifier, name)``.
 
     Picks each wanted cell's current version (greatest ``ts``, then greatest value) in one
     aggregation keyed by row key, so versions, copies and the pivot share a single
-    shuffle. Row keys with none of the wanted cells do not appear.
+    shuffle. Only the wanted families are scanned unless ``all_families`` is set, in which
+    case a row key whose cells are all in other families still gives a row (of NULLs).
     """
     picks = [F.max(F.when((F.col("family") == fam) & (F.col("qualifier") == qual),
                           F.struct("ts", "value"))).alias(name) for fam, qual, name in wanted]
     fams = sorted({fam for fam, _, _ in wanted})
-    return (cells.where(F.col("family").isin(fams)).groupBy("row_key").agg(*picks)
+    scanned = cells if all_families else cells.where(F.col("family").isin(fams))
+    return (scanned.groupBy("row_key").agg(*picks)
             .select("row_key", *[F.col(f"{name}.value").alias(name) for _, _, name in wanted]))
 
 
