@@ -381,3 +381,71 @@ def volatility_cells(spark: SparkSession, base_dir: str, out_dir: str | None = N
     vol = V.volatility(_quotes(spark, base_dir)).where(F.col("volatility").isNotNull())
     frame = vol.select(F.col("symbol").alias("row_key"), F.col("symbol").alias("name"), "volatility")
     return C.store_name_price(frame, "volatility", f"{out}/vol_table")
+
+
+# --- the staged SQL form: every stage a named, replaceable table -----------------------
+
+# Spark SQL statements, one per stage; ``{name}`` is the previous stage's table.
+VOLATILITY_STAGE_STATEMENTS = [
+    ("points", """
+        SELECT symbol, year(date) AS year, month(date) AS month, dayofmonth(date) AS day,
+               max(adj_close) AS adj_close
+        FROM {quotes} WHERE adj_close IS NOT NULL AND NOT isnan(adj_close)
+        GROUP BY symbol, date"""),
+    ("bounds", """
+        SELECT symbol, year, month, min(day) AS min_day, max(day) AS max_day
+        FROM {points} GROUP BY symbol, year, month"""),
+    ("start_end", """
+        SELECT b.symbol, b.year, b.month, s.day AS start_day, s.adj_close AS start_price,
+               e.day AS end_day, e.adj_close AS end_price
+        FROM {bounds} b
+        JOIN {points} s ON s.symbol = b.symbol AND s.year = b.year AND s.month = b.month
+                       AND s.day = b.min_day
+        JOIN {points} e ON e.symbol = b.symbol AND e.year = b.year AND e.month = b.month
+                       AND e.day = b.max_day"""),
+    ("returns", """
+        SELECT symbol, year, month, try_divide(end_price - start_price, start_price) AS xi
+        FROM {start_end}"""),
+    ("means", "SELECT symbol, avg(xi) AS mean_xi FROM {returns} GROUP BY symbol"),
+    ("sq_devs", """
+        SELECT r.symbol, r.year, r.month, r.xi, pow(r.xi - m.mean_xi, 2) AS sq
+        FROM {returns} r JOIN {means} m ON r.symbol = m.symbol"""),
+    ("totals", """
+        SELECT symbol, sum(sq) AS sum_sq, count(*) AS n_months, count(xi) AS n_valid
+        FROM {sq_devs} GROUP BY symbol"""),
+    ("volatility", """
+        SELECT symbol, n_months,
+               CASE WHEN n_valid = n_months THEN sqrt(sum_sq / (n_months - 1)) END AS volatility
+        FROM {totals} WHERE n_months >= 2"""),
+]
+
+# Both lists with a global ORDER BY (a per-partition SORT BY would return wrong rows).
+VOLATILITY_STAGE_LISTS = """
+SELECT 'low' AS side, CAST(row_number() OVER (ORDER BY volatility, symbol) AS INT) AS rank,
+       symbol, volatility
+FROM (SELECT symbol, volatility FROM {volatility}
+      WHERE volatility IS NOT NULL AND NOT isnan(volatility) AND volatility <> 0
+      ORDER BY volatility, symbol LIMIT {k}) low
+UNION ALL
+SELECT 'high' AS side, CAST(row_number() OVER (ORDER BY volatility DESC, symbol DESC) AS INT) AS rank,
+       symbol, volatility
+FROM (SELECT symbol, volatility FROM {volatility}
+      WHERE volatility IS NOT NULL AND NOT isnan(volatility) AND volatility <> 0
+      ORDER BY volatility DESC, symbol DESC LIMIT {k}) high"""
+
+
+def volatility_staged_tables(spark: SparkSession, base_dir: str, k: int = K,
+                             prefix: str = "kestrel_vol_", out_dir: str | None = None) -> DataFrame:
+    """Volatility in SQL stages, each stage a named table that a rerun drops and recreates.
+
+    Stages: price points, month bounds, month start and end rows (joined back on the day
+    bounds), returns, means, squared deviations, totals, volatility. The final lists are
+    queried from the volatility table with a global order; they may overlap.
+    """
+    out = out_dir or job_dir(spark, "volatility_staged_tables")
+    tables = {"quotes": _quotes(spark, base_dir)}
+    for stage, statement in VOLATILITY_STAGE_STATEMENTS:
+        frame = spark.sql(statement, **tables)
+        tables[stage] = sinks.replace_table(frame, f"{prefix}{stage}", f"{out}/{stage}")
+    lists = VOLATILITY_STAGE_LISTS.replace("{k}", str(int(k)))
+    return spark.sql(lists, volatility=tables["volatility"])
