@@ -87,20 +87,45 @@ def choose_d(y: np.ndarray, max_d: int = 2) -> int:
     return d
 
 
+def _ma_impulse(theta, length: int) -> np.ndarray:
+    """Impulse response of ``1 / (1 + theta_1 B + ... + theta_q B^q)``, cut once it dies out."""
+    q = len(theta)
+    psi = np.zeros(length)
+    psi[0] = 1.0
+    th = [float(v) for v in theta]
+    quiet = 0
+    for k in range(1, length):
+        v = 0.0
+        for j in range(1, min(k, q) + 1):
+            v -= th[j - 1] * psi[k - j]
+        psi[k] = v
+        if not math.isfinite(v) or abs(v) > 1e12:
+            psi[k:] = np.inf
+            break
+        quiet = quiet + 1 if abs(v) < 1e-13 else 0
+        if quiet >= q:
+            break
+    return psi
+
+
 def _residuals(w, c, phi, theta):
-    """Conditional residuals of an ARMA(p, q) with intercept ``c`` (first p set to 0)."""
-    n, p, q = len(w), len(phi), len(theta)
-    e = [0.0] * n
-    wl = w.tolist()
-    for t in range(p, n):
-        v = wl[t] - c
-        for i in range(p):
-            v -= phi[i] * wl[t - 1 - i]
-        for j in range(q):
-            if t - 1 - j >= 0:
-                v -= theta[j] * e[t - 1 - j]
-        e[t] = v
-    return np.asarray(e[p:])
+    """Conditional residuals of an ARMA(p, q) with intercept ``c``, from ``t = p`` on.
+
+    The AR part is vectorised; the MA part applies ``1 / theta(B)`` (zero start) as a
+    truncated impulse response convolved with the AR residuals.
+    """
+    n, p = len(w), len(phi)
+    v = w[p:] - c
+    for i in range(p):
+        v = v - phi[i] * w[p - 1 - i:n - 1 - i]
+    if len(theta) == 0 or not np.any(theta):
+        return v
+    psi = _ma_impulse(theta, len(v))
+    if not np.all(np.isfinite(psi)):
+        return np.full(len(v), np.inf)
+    nz = np.flatnonzero(psi)
+    psi = psi[:nz[-1] + 1]
+    return np.convolve(v, psi)[:len(v)]
 
 
 def _lagged(w: np.ndarray, lags: int, start: int) -> np.ndarray:
@@ -108,23 +133,25 @@ def _lagged(w: np.ndarray, lags: int, start: int) -> np.ndarray:
         np.empty((len(w) - start, 0))
 
 
-def _fit_css(w: np.ndarray, p: int, q: int, const: bool, steps: int = 4):
-    """CSS estimates ``(c, phi, theta, sse, n_eff)`` or None when the fit fails."""
+def _fit_css(w: np.ndarray, p: int, q: int, const: bool, cond: int | None = None, steps: int = 3):
+    """CSS estimates ``(c, phi, theta, sse, n_eff)`` or None when the fit fails.
+
+    The sum of squares runs over ``t >= cond`` (default ``p``); a common ``cond`` makes
+    candidate models comparable on the same observations.
+    """
     n = len(w)
-    if n <= p + q + 10:
+    cond = p if cond is None else max(cond, p)
+    if n <= cond + p + q + 10:
         return None
     if q == 0:
-        x = _lagged(w, p, p)
+        x = _lagged(w, p, cond)
         if const:
             x = np.column_stack([np.ones(len(x)), x])
-        target = w[p:]
-        if x.shape[1]:
-            beta = np.linalg.lstsq(x, target, rcond=None)[0]
-        else:
-            beta = np.empty(0)
+        target = w[cond:]
+        beta = np.linalg.lstsq(x, target, rcond=None)[0] if x.shape[1] else np.empty(0)
         c = float(beta[0]) if const else 0.0
         phi = beta[1:] if const else beta
-        res = _residuals(w, c, list(phi), [])
+        res = target - (x @ beta if x.shape[1] else 0.0)
         return c, np.asarray(phi), np.empty(0), float(res @ res), len(res)
     # Hannan-Rissanen: long autoregression for innovations, then regression on both lags.
     m = min(max(p + q + 5, 10), n // 4)
@@ -133,16 +160,17 @@ def _fit_css(w: np.ndarray, p: int, q: int, const: bool, steps: int = 4):
     innov = np.zeros(n)
     innov[m:] = w[m:] - xl @ a
     start = m + q
-    cols = [_lagged(w, p, start), _lagged(innov, q, start)]
-    x = np.column_stack(cols)
+    x = np.column_stack([_lagged(w, p, start), _lagged(innov, q, start)])
     if const:
         x = np.column_stack([np.ones(len(x)), x])
     beta = np.linalg.lstsq(x, w[start:], rcond=None)[0]
     params = beta if const else np.concatenate([[0.0], beta])
+    skip = cond - p
 
     def sse_of(par):
-        r = _residuals(w, par[0], list(par[1:1 + p]), list(par[1 + p:]))
-        return r, float(r @ r)
+        r = _residuals(w, par[0], par[1:1 + p], par[1 + p:])[skip:]
+        with np.errstate(all="ignore"):
+            return r, float(r @ r)
 
     free = np.arange(len(params)) if const else np.arange(1, len(params))
     r, sse = sse_of(params)
@@ -155,6 +183,8 @@ def _fit_css(w: np.ndarray, p: int, q: int, const: bool, steps: int = 4):
             bumped = params.copy()
             bumped[idx] += h
             jac[:, k] = (sse_of(bumped)[0] - r) / h
+        if not np.all(np.isfinite(jac)):
+            break
         delta = np.linalg.lstsq(jac, -r, rcond=None)[0]
         step = 1.0
         while step > 1e-3:
@@ -167,6 +197,8 @@ def _fit_css(w: np.ndarray, p: int, q: int, const: bool, steps: int = 4):
             step /= 2.0
         else:
             break
+    if not np.isfinite(sse):
+        return None
     return float(params[0]), params[1:1 + p], params[1 + p:], sse, len(r)
 
 
@@ -192,7 +224,7 @@ def _aicc(sse: float, n_eff: int, k: int) -> float:
 
 
 def _forecast(y: np.ndarray, d: int, w: np.ndarray, c, phi, theta, horizon: int) -> np.ndarray:
-    e = _residuals(w, c, list(phi), list(theta))
+    e = _residuals(w, c, np.asarray(phi), np.asarray(theta))
     p, q = len(phi), len(theta)
     hist_w = list(w)
     hist_e = [0.0] * (len(w) - len(e)) + list(e)
@@ -230,7 +262,7 @@ def auto_arima(y: np.ndarray, horizon: int = 10, max_p: int = 5, max_q: int = 5,
         if key not in fitted:
             fit = None
             try:
-                fit = _fit_css(w, p, q, c)
+                fit = _fit_css(w, p, q, c, cond=max_p)
             except (np.linalg.LinAlgError, ValueError, FloatingPointError):
                 fit = None
             if fit is None or not _stationary(fit[1], -1.0) or not _stationary(fit[2], 1.0):

@@ -19,7 +19,7 @@ from kestrel.operators import ranking as R
 from kestrel.operators import terms as T
 from kestrel.operators import volatility as V
 from kestrel.plans.posts import POSTS_SQL
-from kestrel.session import job_dir
+from kestrel.session import job_dir, spread_for_cpu
 from kestrel.sources import key_values as KV
 from kestrel.sources import posts as PS
 from kestrel.tables import SCHEMAS, read_table
@@ -201,7 +201,7 @@ def term_count_cells(spark: SparkSession, base_dir: str, auths=READER_AUTHS,
     is appended under the job folder.
     """
     out = out_dir or job_dir(spark, "term_count_cells", fresh=True)
-    posts = PS.parse_posts(read_table(spark, base_dir, "post_lines"), "lenient")
+    posts = PS.parse_posts(spread_for_cpu(read_table(spark, base_dir, "post_lines")), "lenient")
     labelled = T.label_counts(T.term_counts(posts, T.TERMS), read_table(spark, base_dir, "tag_groups"))
     now = F.unix_millis(F.current_timestamp())
     load = labelled.select(

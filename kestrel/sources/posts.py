@@ -29,7 +29,9 @@ def parse_posts(lines: DataFrame, mode: str = "lenient") -> DataFrame:
     """Typed posts ``batch_id, file_name, line_no, tag, created_at, text`` from raw lines."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    text_line = strip_cr("line")
+    # Clean the line once; later expressions read the cleaned column.
+    cleaned = lines.select("batch_id", "file_name", "line_no", strip_cr("line").alias("_l"))
+    text_line = F.col("_l")
     stamp = post_timestamp(before_first(text_line, ","))
     tag = file_stem("file_name")
     if mode == "lenient":
@@ -39,8 +41,8 @@ def parse_posts(lines: DataFrame, mode: str = "lenient") -> DataFrame:
         fs = fields(text_line, ",")
         text = F.get(fs, 1)
         keep = F.size(fs) == 2
-    return lines.where(keep).select("batch_id", "file_name", "line_no", tag.alias("tag"),
-                                    stamp.alias("created_at"), text.alias("text"))
+    return cleaned.where(keep).select("batch_id", "file_name", "line_no", tag.alias("tag"),
+                                      stamp.alias("created_at"), text.alias("text"))
 
 
 def post_line_rejects(lines: DataFrame) -> DataFrame:

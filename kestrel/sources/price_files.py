@@ -39,16 +39,17 @@ def read_tagged_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Typed view of every line: ``file_name, line_no, line, symbol, date, open, high, low,
     close, volume, adj_close, loads``. Fields 2-6 are NULL when not decimals (``000`` is 0)."""
-    text = strip_cr("line")
-    fs = fields(text, ",")
+    split = lines.select("file_name", "line_no", "line", fields(strip_cr("line"), ",").alias("_f"))
+    fs = F.col("_f")
     num = [decimal_or_null(F.get(fs, i)) for i in range(1, 7)]
     date = strict_ymd_date(F.get(fs, 0))
-    loads = (F.size(fs) == N_PRICE_FIELDS) & date.isNotNull() & num[5].isNotNull()
-    return lines.select(
+    typed = split.select(
         "file_name", "line_no", "line", file_stem("file_name").alias("symbol"),
         date.alias("date"), num[0].alias("open"), num[1].alias("high"), num[2].alias("low"),
         num[3].alias("close"), num[4].alias("volume"), num[5].alias("adj_close"),
-        F.coalesce(loads, F.lit(False)).alias("loads"))
+        F.size(fs).alias("_n"))
+    loads = (F.col("_n") == N_PRICE_FIELDS) & F.col("date").isNotNull() & F.col("adj_close").isNotNull()
+    return typed.withColumn("loads", F.coalesce(loads, F.lit(False))).drop("_n")
 
 
 def load_prices(lines: DataFrame) -> DataFrame:
