@@ -21,13 +21,14 @@ DEFAULT_CONF = {
 OUTPUT_DIR_CONF = "kestrel.output.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None,
+def local_session(cores: int | str = 8, shuffle_partitions: int | None = None,
                   app_name: str = "kestrel") -> SparkSession:
-    """Build (or reuse) a local session with kestrel's defaults."""
+    """Build (or reuse) a local session with kestrel's defaults (``cores`` may be ``"*"``)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
+    parts = shuffle_partitions or (cores if isinstance(cores, int) else 8)
+    builder = builder.config("spark.sql.shuffle.partitions", str(parts))
     builder = builder.config("spark.driver.memory", "8g")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

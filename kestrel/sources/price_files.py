@@ -29,7 +29,7 @@ def read_tagged_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole so its lines can be numbered in order; this suits many small
     files (one per symbol or tag), which is how these inputs arrive.
     """
-    raw = spark.read.option("wholetext", True).text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)).alias("file_name"),
         F.regexp_replace("value", r"\n\z", "").alias("value"))
     return raw.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")) \

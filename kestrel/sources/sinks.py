@@ -57,17 +57,23 @@ def write_text(lines: DataFrame, path: str, single_file: bool = False) -> None:
         lines.select("line").write.mode("overwrite").text(path)
 
 
+# Delimited text inside sequence files: doubled quotes, and the usual ``\\N`` for NULL so
+# that an empty string and a NULL stay distinct.
+SEQUENCE_CSV_OPTIONS = {"escape": '"', "nullValue": "\\N"}
+
+
 def write_sequence_file(df: DataFrame, path: str, key_col: str | None = None) -> None:
     """Store rows as a Hadoop SequenceFile of ``Text`` pairs: key, and the row as CSV text.
 
     For interchange with Hadoop tools only; Parquet is the format for everything else.
-    The row is rendered JVM-side with ``to_csv`` (NULL as empty, NaN as ``NaN``, doubles
-    with round-trip digits); Python only hands the finished pairs to the writer.
+    The row is rendered JVM-side with ``to_csv`` (NULL as ``\\N``, empty text as ``""``,
+    NaN as ``NaN``, doubles with round-trip digits); Python only hands the finished pairs to
+    the writer.
     """
     key = F.col(key_col).cast("string") if key_col else F.lit("")
     pairs = df.select(F.coalesce(key, F.lit("")).alias("k"),
                       F.to_csv(F.struct(*[F.col(c) for c in df.columns]),
-                               {"escape": '"'}).alias("v"))
+                               SEQUENCE_CSV_OPTIONS).alias("v"))
     pairs.rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
 
 
@@ -78,7 +84,7 @@ def read_sequence_file(spark: SparkSession, path: str, schema: StructType | str)
     raw = spark.createDataFrame(pairs, "k STRING, v STRING")
     ddl = schema if isinstance(schema, str) else ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = raw.select(F.from_csv("v", ddl, {"escape": '"', "mode": "FAILFAST"}).alias("r"))
+    parsed = raw.select(F.from_csv("v", ddl, {**SEQUENCE_CSV_OPTIONS, "mode": "FAILFAST"}).alias("r"))
     return parsed.select("r.*")
 
 
