@@ -135,14 +135,16 @@ def reader_view(cells: DataFrame, reader_auths: DataFrame) -> DataFrame:
 def ordinals_within_key(df: DataFrame, key: str, order_cols, name: str = "ordinal") -> DataFrame:
     """Number each key's rows 0, 1, ... in ``order_cols`` order, exactly and skew-safely.
 
-    ``order_cols`` must make the order total (add row identifiers as tie-breakers). The rows
-    are range-partitioned on ``(key, *order_cols)``, so a hot key is spread over many
-    contiguous partitions. Each partition numbers its own slice of every key; a small table
+    ``order_cols`` should make the order total (add row identifiers as tie-breakers); a
+    per-row salt breaks any remaining ties between exact copies. The rows are
+    range-partitioned on ``(key, *order_cols)``, so a hot key, even one made of copies, is
+    spread over many contiguous partitions. Each partition numbers its own slice of every key; a small table
     of per-(partition, key) counts, prefix-summed over partitions, gives each slice its
     offset. No task ever holds all rows of one key.
     """
-    order_cols = list(order_cols)
-    ranged = df.repartitionByRange(key, *order_cols).withColumn("_pid", F.spark_partition_id())
+    order_cols = list(order_cols) + ["_salt"]
+    salted = df.withColumn("_salt", F.monotonically_increasing_id())
+    ranged = salted.repartitionByRange(key, *order_cols).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order_cols)) - 1)
     counts = local.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"))
@@ -150,7 +152,24 @@ def ordinals_within_key(df: DataFrame, key: str, order_cols, name: str = "ordina
     offsets = counts.select("_pid", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (local.join(offsets, ["_pid", key], "inner")
             .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_off"))
+            .drop("_pid", "_local", "_off", "_salt"))
+
+
+def _count_splits_below(marks: DataFrame, order_cols) -> DataFrame:
+    """Running count of split markers before each row in the global order of ``_v``
+    (splits after equal keys), computed per range partition plus per-partition offsets."""
+    ranged = marks.repartitionByRange("_v", "_is_split", *order_cols).withColumn(
+        "_pid", F.spark_partition_id())
+    upto = Window.partitionBy("_pid").orderBy("_v", "_is_split", *order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_seen", F.sum("_is_split").over(upto))
+    totals = local.groupBy("_pid").agg(F.sum("_is_split").alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a broadcast whose size is bounded by the partition count.
+    offsets = totals.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.where(F.col("_is_split") == 0)
+            .join(F.broadcast(offsets), "_pid", "inner")
+            .withColumn("_range", (F.col("_off") + F.col("_seen")).cast("int")))
 
 
 def range_ids(keys: DataFrame, key: str, splits: DataFrame, split_col: str = "split",
@@ -159,28 +178,32 @@ def range_ids(keys: DataFrame, key: str, splits: DataFrame, split_col: str = "sp
 
     A key equal to a split goes to the lower range. Keys and splits are merged into one
     range-partitioned sort (splits after equal keys); each partition counts the splits it
-    has passed, and per-partition split totals (one row per partition, so a bounded
-    broadcast) give the offsets. Exact for any number of splits, and nothing is collected.
+    has passed, and per-partition split totals give the offsets. Exact for any number of
+    splits, and nothing is collected to the driver.
     """
     marks = (keys.select(F.col(key).alias("_v")).distinct().withColumn("_is_split", F.lit(0))
              .unionByName(splits.select(F.col(split_col).alias("_v")).distinct()
                           .withColumn("_is_split", F.lit(1))))
-    ranged = marks.repartitionByRange("_v", "_is_split").withColumn("_pid", F.spark_partition_id())
-    upto = Window.partitionBy("_pid").orderBy("_v", "_is_split").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_seen", F.sum("_is_split").over(upto))
-    totals = local.groupBy("_pid").agg(F.sum("_is_split").alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.where(F.col("_is_split") == 0)
-            .join(F.broadcast(offsets), "_pid", "inner")
-            .select(F.col("_v").alias(key), (F.col("_off") + F.col("_seen")).cast("int").alias(name)))
+    return _count_splits_below(marks, []).select(F.col("_v").alias(key), F.col("_range").alias(name))
 
 
-def assign_ranges(df: DataFrame, key: str, splits: DataFrame, split_col: str = "split",
+def assign_ranges(df: DataFrame, key: str, splits: DataFrame, tie_cols, split_col: str = "split",
                   name: str = "range_id") -> DataFrame:
-    """Attach :func:`range_ids` to every row of ``df`` (joined back on the key)."""
-    return df.join(range_ids(df, key, splits, split_col, name), key, "inner")
+    """Attach the range id to every row of ``df``, without a join back on the key.
+
+    ``tie_cols`` order the rows within a key (for example the value and the row's source
+    position); with them and a per-row salt, the range-partitioned sort can split a key
+    that holds a large share of the rows, copies included, over many tasks.
+    """
+    tie_cols = list(tie_cols)
+    cols = df.columns
+    # A per-row salt as the last tie-breaker lets the sort split even exact copies.
+    salted = df.withColumn("_salt", F.monotonically_increasing_id())
+    marks = (salted.select(*cols, "_salt", F.col(key).alias("_v"), F.lit(0).alias("_is_split"))
+             .unionByName(splits.select(F.col(split_col).alias("_v")).distinct()
+                          .withColumn("_is_split", F.lit(1)), allowMissingColumns=True))
+    ordered = [c for c in tie_cols if c != key] + ["_salt"]
+    return _count_splits_below(marks, ordered).select(*cols, F.col("_range").alias(name))
 
 
 def write_range_files(cells: DataFrame, path: str, sort_cols, mode: str = "append") -> None:

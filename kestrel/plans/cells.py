@@ -218,7 +218,8 @@ def bulk_load_counter_cells(spark: SparkSession, base_dir: str, out_dir: str | N
     """Counter cells written as sorted per-range files by the counter table's splits."""
     out = out_dir or job_dir(spark, "bulk_load_counter_cells", fresh=True)
     splits = read_table(spark, base_dir, "split_points").where(F.col("table_name") == "counters")
-    ranged = C.assign_ranges(_counters(spark, base_dir), "row_key", splits)
+    ranged = C.assign_ranges(_counters(spark, base_dir), "row_key", splits,
+                             ["family", "qualifier", "visibility", "ts", "value", "load_id"])
     C.write_range_files(ranged, f"{out}/counters",
                         ["row_key", "family", "qualifier", "visibility", "ts"])
     back = spark.read.schema(COUNTER_SCHEMA + ", range_id INT").parquet(f"{out}/counters")
@@ -324,7 +325,8 @@ def ingest_key_values(spark: SparkSession, base_dir: str, ts: int = INGEST_TS,
     cells = numbered.select("row_key", F.lit(INGEST_FAMILY).alias("family"),
                             F.col("ordinal").cast("string").alias("qualifier"),
                             F.lit("").alias("visibility"), F.lit(ts).cast("bigint").alias("ts"), "value")
-    ranged = C.assign_ranges(cells, "row_key", splits)
+    # (row_key, qualifier) is unique: the ordinal numbers each key's rows.
+    ranged = C.assign_ranges(cells, "row_key", splits, ["qualifier"])
     C.write_range_files(ranged, f"{out}/table", ["row_key", "family", "qualifier"])
     back = spark.read.schema(C.CELL_SCHEMA + ", range_id INT").parquet(f"{out}/table")
     return back.where(F.col("ts") == ts).select("range_id", *C.CELL_COLUMNS)
