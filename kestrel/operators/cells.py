@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import counter_value
+from kestrel.session import cut_lineage
 
 CELL_KEY = ["row_key", "family", "qualifier", "visibility"]
 CELL_COLUMNS = CELL_KEY + ["ts", "value"]
@@ -140,11 +141,14 @@ def ordinals_within_key(df: DataFrame, key: str, order_cols, name: str = "ordina
     range-partitioned on ``(key, *order_cols)``, so a hot key, even one made of copies, is
     spread over many contiguous partitions. Each partition numbers its own slice of every key; a small table
     of per-(partition, key) counts, prefix-summed over partitions, gives each slice its
-    offset. No task ever holds all rows of one key.
+    offset. No task ever holds all rows of one key. The partition assignment is stored
+    once (:func:`kestrel.session.cut_lineage`) so the counts and the numbering read the
+    very same slices, also after a lost executor.
     """
     order_cols = list(order_cols) + ["_salt"]
     salted = df.withColumn("_salt", F.monotonically_increasing_id())
-    ranged = salted.repartitionByRange(key, *order_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(
+        salted.repartitionByRange(key, *order_cols).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order_cols)) - 1)
     counts = local.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"))
@@ -158,8 +162,8 @@ def ordinals_within_key(df: DataFrame, key: str, order_cols, name: str = "ordina
 def _count_splits_below(marks: DataFrame, order_cols) -> DataFrame:
     """Running count of split markers before each row in the global order of ``_v``
     (splits after equal keys), computed per range partition plus per-partition offsets."""
-    ranged = marks.repartitionByRange("_v", "_is_split", *order_cols).withColumn(
-        "_pid", F.spark_partition_id())
+    ranged = cut_lineage(marks.repartitionByRange("_v", "_is_split", *order_cols).withColumn(
+        "_pid", F.spark_partition_id()))
     upto = Window.partitionBy("_pid").orderBy("_v", "_is_split", *order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_seen", F.sum("_is_split").over(upto))

@@ -72,3 +72,19 @@ def spread_for_cpu(df):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def cut_lineage(df):
+    """Materialise ``df`` once in the shared folder and continue from the stored copy.
+
+    Used where later steps read the same rows more than once and must see exactly the same
+    values (for example a partition id assigned by a sampled range partitioner). Uses a
+    reliable checkpoint when the session has a checkpoint folder, otherwise a Parquet table
+    under :func:`shared_dir`. Never a local checkpoint: lost executors must not lose it.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{shared_dir(spark)}/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
