@@ -133,15 +133,15 @@ def volatility_report_from_price_files(spark: SparkSession, base_dir: str, k: in
                                        out_dir: str | None = None) -> DataFrame:
     """Raw price files to the low/high volatility report.
 
-    Writes, under the job folder: ``rejects`` (lines that do not load), ``returns_tsv``
+    Writes, under the job folder: ``rejects`` (lines that do not load), ``returns`` and
+    ``returns_tsv``
     (``symbol TAB xi``), ``volatility_tsv`` (``symbol TAB volatility``), ``report_txt``
     (one text file) and ``report_rows``; returns the report rows.
     """
     out = out_dir or job_dir(spark, "volatility_report_from_price_files")
     lines = _lines(spark, base_dir)
     PF.price_line_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
-    prices = sinks.stored(PF.load_prices(lines), f"{out}/prices")
-    returns = sinks.stored(V.monthly_returns(prices), f"{out}/returns")
+    returns = sinks.stored(V.monthly_returns(PF.load_prices(lines)), f"{out}/returns")
     sinks.write_delimited(returns.select("symbol", "xi"), f"{out}/returns_tsv")
     vol = sinks.stored(V.symbol_volatility(returns), f"{out}/volatility")
     sinks.write_delimited(vol.select("symbol", "volatility"), f"{out}/volatility_tsv")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,9 +40,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-visible folder for job outputs and lineage cuts.
 
     Uses ``kestrel.output.dir`` when the session names one, else the session's checkpoint
-    folder (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  Never falls
-    back to a machine-local temporary folder: on a cluster that would lose data when an
-    executor goes away.
+    folder (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``). A cluster
+    session without either is an error: a machine-local folder would lose data when an
+    executor goes away. Only a local-mode session, where one machine is the whole cluster,
+    gets a fresh temporary folder.
     """
     out = spark.conf.get(OUTPUT_DIR_CONF, None)
     if out:
@@ -49,6 +51,12 @@ def shared_dir(spark: SparkSession) -> str:
     ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if ckpt:
         return ckpt.rstrip("/") + "/kestrel-output"
+    if spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so its temporary folder is visible to every
+        # task; remember it on the session so later jobs share it.
+        path = tempfile.mkdtemp(prefix="kestrel-output-")
+        spark.conf.set(OUTPUT_DIR_CONF, path)
+        return path
     raise RuntimeError(
         "no shared output folder: set spark.checkpoint.dir or kestrel.output.dir on the session")
 
