@@ -126,6 +126,23 @@ WHERE regexp_matches(value, '^-?[0-9]+$') AND TRY_CAST(value AS BIGINT) IS NOT N
   AND (visibility IS NULL OR visibility IN ('', 'east'))
 GROUP BY 1, 2, 3, 4"""
 
+READER_TERM_COUNTS_SQL = POSTS_SQL + r"""
+, cells AS (
+  SELECT tag || '_' || term AS row_key, tag AS family, term AS qualifier, label AS visibility,
+         CAST(n AS VARCHAR) AS value FROM labelled
+  UNION ALL
+  SELECT row_key, family, qualifier, visibility, value FROM counter_cells),
+s AS (
+  SELECT row_key, family, qualifier, coalesce(visibility, '') AS visibility,
+         CAST(sum(TRY_CAST(value AS BIGINT)) AS BIGINT) AS total
+  FROM cells WHERE regexp_matches(value, '^-?[0-9]+$') AND TRY_CAST(value AS BIGINT) IS NOT NULL
+  GROUP BY 1, 2, 3, 4),
+g AS (
+  SELECT DISTINCT reader, auth AS visibility FROM reader_auths WHERE auth IS NOT NULL
+  UNION SELECT DISTINCT reader, '' AS visibility FROM reader_auths)
+SELECT g.reader, s.row_key, s.family, s.qualifier, s.visibility, s.total
+FROM s JOIN g ON s.visibility = g.visibility"""
+
 KEY_VALUES_SQL = r"""
 WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS t FROM ingest_lines),
 kv AS (
@@ -191,6 +208,28 @@ def reader_counter_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.reader_view(_counters(spark, base_dir), read_table(spark, base_dir, "reader_auths"))
 
 
+def _term_count_table(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """Append this run's labelled term-count cells and return the whole counter table."""
+    posts = PS.parse_posts(spread_for_cpu(read_table(spark, base_dir, "post_lines")), "lenient")
+    labelled = T.label_counts(T.term_counts(posts, T.TERMS), read_table(spark, base_dir, "tag_groups"))
+    now = F.unix_millis(F.current_timestamp())
+    load = labelled.select(
+        F.concat_ws("_", "tag", "term").alias("row_key"), F.col("tag").alias("family"),
+        F.col("term").alias("qualifier"), F.col("label").alias("visibility"), now.alias("ts"),
+        F.col("n").cast("string").alias("value"), now.alias("load_id"))
+    load.write.mode("append").parquet(f"{out}/loads")
+    return _counters(spark, base_dir).unionByName(
+        spark.read.schema(COUNTER_SCHEMA).parquet(f"{out}/loads"))
+
+
+def reader_term_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The term-count job as every reader sees it: after appending this run's labelled
+    cells, the summed counters of each cell visible under each reader's labels."""
+    out = out_dir or job_dir(spark, "reader_term_counts", fresh=True)
+    table = _term_count_table(spark, base_dir, out)
+    return C.reader_view(table, read_table(spark, base_dir, "reader_auths"))
+
+
 def term_count_cells(spark: SparkSession, base_dir: str, auths=READER_AUTHS,
                      out_dir: str | None = None) -> DataFrame:
     """The term-count job: count terms per tag, append them as labelled counter cells
@@ -201,15 +240,7 @@ def term_count_cells(spark: SparkSession, base_dir: str, auths=READER_AUTHS,
     is appended under the job folder.
     """
     out = out_dir or job_dir(spark, "term_count_cells", fresh=True)
-    posts = PS.parse_posts(spread_for_cpu(read_table(spark, base_dir, "post_lines")), "lenient")
-    labelled = T.label_counts(T.term_counts(posts, T.TERMS), read_table(spark, base_dir, "tag_groups"))
-    now = F.unix_millis(F.current_timestamp())
-    load = labelled.select(
-        F.concat_ws("_", "tag", "term").alias("row_key"), F.col("tag").alias("family"),
-        F.col("term").alias("qualifier"), F.col("label").alias("visibility"), now.alias("ts"),
-        F.col("n").cast("string").alias("value"), now.alias("load_id"))
-    load.write.mode("append").parquet(f"{out}/loads")
-    table = _counters(spark, base_dir).unionByName(spark.read.schema(COUNTER_SCHEMA).parquet(f"{out}/loads"))
+    table = _term_count_table(spark, base_dir, out)
     return C.visible(C.sum_counters(table), auths).select(
         "row_key", "family", "qualifier", "visibility", "total")
 

@@ -175,6 +175,16 @@ def arima_auto_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return FC.auto_arima_forecast(_train_test(spark, base_dir), HORIZON)
 
 
+def arima_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ARIMA model chosen per qualifying series: ``symbol, p, d, q, constant, status``.
+
+    The order search of :func:`arima_auto_forecast`, reported once per series so model
+    choices can be compared between runs and between series.
+    """
+    fc = FC.auto_arima_forecast(_train_test(spark, base_dir), HORIZON)
+    return fc.where(F.col("step") == 1).select("symbol", "p", "d", "q", "constant", "status")
+
+
 def forecast_error_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Holdout error totals per series for the drift and trend-plus-season models."""
     out = out_dir or job_dir(spark, "forecast_error_scores")

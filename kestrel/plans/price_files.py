@@ -148,3 +148,38 @@ def volatility_report_from_price_files(spark: SparkSession, base_dir: str, k: in
     report = sinks.stored(R.report_lines(R.extremes(vol, k)), f"{out}/report_rows")
     sinks.write_text(report, f"{out}/report_txt", single_file=True)
     return report.select("line_no", "symbol", "volatility", "line")
+
+
+# Volatility extremes when the symbol is the text before the first dot of the file name.
+VOLATILITY_FIRST_DOT_EXTREMES_SQL = PRICE_LINE_FIELDS_SQL.replace(
+    r"regexp_replace(file_name, '\.[^.]*$', '') AS symbol", "split_part(file_name, '.', 1) AS symbol") + """
+, ends AS (
+  SELECT symbol, year(date) AS y, month(date) AS m,
+         arg_min(adj_close, date) AS s, arg_max(adj_close, date) AS e
+  FROM loaded GROUP BY 1, 2, 3),
+r AS (SELECT symbol, CASE WHEN s = 0 THEN NULL ELSE (e - s) / s END AS xi FROM ends),
+vol AS (
+  SELECT symbol, CASE WHEN count(xi) = count(*) THEN stddev_samp(xi) END AS volatility
+  FROM r GROUP BY symbol),
+ranked AS (SELECT * FROM vol WHERE volatility IS NOT NULL AND NOT isnan(volatility) AND volatility <> 0),
+low AS (
+  SELECT symbol, volatility, CAST(row_number() OVER (ORDER BY volatility, symbol) AS INTEGER) AS rank
+  FROM ranked QUALIFY rank <= 10),
+high AS (
+  SELECT symbol, volatility,
+         CAST(row_number() OVER (ORDER BY volatility DESC, symbol DESC) AS INTEGER) AS rank
+  FROM ranked WHERE symbol NOT IN (SELECT symbol FROM low) QUALIFY rank <= 10)
+SELECT 'low' AS side, rank, symbol, volatility FROM low
+UNION ALL
+SELECT 'high' AS side, rank, symbol, volatility FROM high"""
+
+
+def volatility_first_dot_extremes(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
+    """Volatility extremes from the price files with the symbol taken before the first dot.
+
+    This is how a reader keyed on the first dot sees the files: ``X.A.csv`` and ``X.B.csv``
+    become one series ``X`` (a repeated date keeps its highest close). Comparing it with
+    the default naming shows which rankings the merge changes.
+    """
+    prices = PF.load_prices(_lines(spark, base_dir), symbol_mode="first_dot")
+    return R.extremes(V.volatility(prices), k)

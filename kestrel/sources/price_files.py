@@ -36,15 +36,28 @@ def read_tagged_lines(spark: SparkSession, path: str) -> DataFrame:
         .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def parse_price_lines(lines: DataFrame) -> DataFrame:
+SYMBOL_MODES = ("extension", "first_dot")
+
+
+def _symbol(mode: str):
+    if mode not in SYMBOL_MODES:
+        raise ValueError(f"symbol mode must be one of {SYMBOL_MODES}")
+    return file_stem("file_name") if mode == "extension" else first_dot_stem("file_name")
+
+
+def parse_price_lines(lines: DataFrame, symbol_mode: str = "extension") -> DataFrame:
     """Typed view of every line: ``file_name, line_no, line, symbol, date, open, high, low,
-    close, volume, adj_close, loads``. Fields 2-6 are NULL when not decimals (``000`` is 0)."""
+    close, volume, adj_close, loads``. Fields 2-6 are NULL when not decimals (``000`` is 0).
+
+    ``symbol_mode='extension'`` drops the final extension (``X.A.csv`` -> ``X.A``);
+    ``'first_dot'`` keeps the text before the first dot, merging ``X.A.csv`` and ``X.B.csv``.
+    """
     split = lines.select("file_name", "line_no", "line", fields(strip_cr("line"), ",").alias("_f"))
     fs = F.col("_f")
     num = [decimal_or_null(F.get(fs, i)) for i in range(1, 7)]
     date = strict_ymd_date(F.get(fs, 0))
     typed = split.select(
-        "file_name", "line_no", "line", file_stem("file_name").alias("symbol"),
+        "file_name", "line_no", "line", _symbol(symbol_mode).alias("symbol"),
         date.alias("date"), num[0].alias("open"), num[1].alias("high"), num[2].alias("low"),
         num[3].alias("close"), num[4].alias("volume"), num[5].alias("adj_close"),
         F.size(fs).alias("_n"))
@@ -52,9 +65,9 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("loads", F.coalesce(loads, F.lit(False))).drop("_n")
 
 
-def load_prices(lines: DataFrame) -> DataFrame:
+def load_prices(lines: DataFrame, symbol_mode: str = "extension") -> DataFrame:
     """The typed, de-duplicated price table from raw lines (one row per symbol and date)."""
-    parsed = parse_price_lines(lines).where("loads")
+    parsed = parse_price_lines(lines, symbol_mode).where("loads")
     return dedupe_quotes(parsed.select("symbol", "date", "open", "high", "low", "close",
                                        "volume", "adj_close"))
 

@@ -99,3 +99,16 @@ def test_auto_arima_on_spark(spark):
     series = [(f"S{i}", [float(v) for v in np.cumsum(rng.normal(0, 1, 200)) + 50], [0.0]) for i in range(3)]
     rows = FC.auto_arima_forecast(spark.createDataFrame(series, TT), 4).collect()
     assert len(rows) == 12 and all(r.status == "ok" and r.forecast is not None for r in rows)
+
+
+def test_arima_orders_match_direct_fits(spark, data_root):
+    from kestrel.operators import series as SR
+    from kestrel.plans import forecast as plans
+    from kestrel.tables import read_table
+    base = f"{data_root}/sf0.01"
+    got = {r.symbol: (r.p, r.d, r.q, r.constant) for r in plans.arima_orders(spark, base).collect()}
+    tt = SR.train_test(SR.series_arrays(read_table(spark, base, "quotes")), 10).collect()
+    assert len(got) == len(tt) > 0
+    for r in tt:
+        fit = arima.auto_arima(np.asarray(r.train, dtype=float), 10)
+        assert got[r.symbol] == (fit["p"], fit["d"], fit["q"], fit["constant"])
