@@ -218,5 +218,8 @@ def write_range_files(cells: DataFrame, path: str, sort_cols, mode: str = "appen
     folders. Appending adds files to the table without rewriting what is there.
     """
     sort_cols = list(sort_cols)
-    (cells.repartitionByRange("range_id", *sort_cols).sortWithinPartitions("range_id", *sort_cols)
+    # The salt only spreads exact copies of a cell over several writers; it is not written.
+    salted = cells.withColumn("_salt", F.monotonically_increasing_id())
+    (salted.repartitionByRange("range_id", *sort_cols, "_salt")
+     .sortWithinPartitions("range_id", *sort_cols).drop("_salt")
      .write.mode(mode).partitionBy("range_id").parquet(path))
