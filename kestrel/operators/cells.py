@@ -133,22 +133,35 @@ def reader_view(cells: DataFrame, reader_auths: DataFrame) -> DataFrame:
         "reader", "row_key", "family", "qualifier", "visibility", "total")
 
 
+def range_slices(df: DataFrame, key: str, order_cols, num_slices: int | None = None) -> DataFrame:
+    """Rows range-partitioned on ``(key, *order_cols, salt)``, tagged with their slice.
+
+    Each slice (``_pid``) is one contiguous run of the global order, so a key holding a
+    large share of the rows, copies included (the per-row ``_salt`` breaks their ties),
+    spans many slices. The assignment is stored once (:func:`kestrel.session.cut_lineage`)
+    so every later step, and any retry after a lost executor, sees the same slices.
+
+    Without ``num_slices`` adaptive execution sizes the slices (small inputs may become a
+    single slice); with it the count is fixed.
+    """
+    order_cols = list(order_cols) + ["_salt"]
+    salted = df.withColumn("_salt", F.monotonically_increasing_id())
+    ranged = (salted.repartitionByRange(num_slices, key, *order_cols) if num_slices
+              else salted.repartitionByRange(key, *order_cols))
+    return cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
+
+
 def ordinals_within_key(df: DataFrame, key: str, order_cols, name: str = "ordinal") -> DataFrame:
     """Number each key's rows 0, 1, ... in ``order_cols`` order, exactly and skew-safely.
 
     ``order_cols`` should make the order total (add row identifiers as tie-breakers); a
-    per-row salt breaks any remaining ties between exact copies. The rows are
-    range-partitioned on ``(key, *order_cols)``, so a hot key, even one made of copies, is
-    spread over many contiguous partitions. Each partition numbers its own slice of every key; a small table
-    of per-(partition, key) counts, prefix-summed over partitions, gives each slice its
-    offset. No task ever holds all rows of one key. The partition assignment is stored
-    once (:func:`kestrel.session.cut_lineage`) so the counts and the numbering read the
-    very same slices, also after a lost executor.
+    per-row salt breaks any remaining ties between exact copies. Each slice of
+    :func:`range_slices` numbers its own part of every key; a small table of
+    per-(slice, key) counts, prefix-summed over slices, gives each part its offset. No task
+    ever holds all rows of one key.
     """
     order_cols = list(order_cols) + ["_salt"]
-    salted = df.withColumn("_salt", F.monotonically_increasing_id())
-    ranged = cut_lineage(
-        salted.repartitionByRange(key, *order_cols).withColumn("_pid", F.spark_partition_id()))
+    ranged = range_slices(df, key, order_cols[:-1])
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order_cols)) - 1)
     counts = local.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"))

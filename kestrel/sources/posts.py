@@ -45,6 +45,13 @@ def parse_posts(lines: DataFrame, mode: str = "lenient") -> DataFrame:
                                       stamp.alias("created_at"), text.alias("text"))
 
 
+def read_post_files(spark: SparkSession, path: str, batch_id: int, mode: str = "lenient") -> DataFrame:
+    """Read one collection batch, a folder of ``<tag>.csv`` post files, into typed posts."""
+    from kestrel.sources.price_files import read_tagged_lines
+    lines = read_tagged_lines(spark, path).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    return parse_posts(lines, mode)
+
+
 def post_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot become a dated post: ``no_comma`` (wins) or ``bad_timestamp``."""
     text_line = strip_cr("line")

@@ -98,3 +98,13 @@ def symbols_of_files(lines: DataFrame) -> DataFrame:
     names = lines.select("file_name").distinct()
     return names.select("file_name", file_stem("file_name").alias("symbol"),
                         first_dot_stem("file_name").alias("symbol_first_dot"))
+
+
+def read_price_files(spark: SparkSession, path: str, symbol_mode: str = "extension"):
+    """Read a folder of per-symbol price CSV files into ``(prices, rejects)``.
+
+    ``prices`` is the typed, de-duplicated table; ``rejects`` the lines that did not load,
+    with file name and line number.
+    """
+    lines = read_tagged_lines(spark, path)
+    return load_prices(lines, symbol_mode), price_line_rejects(lines)
