@@ -160,6 +160,11 @@ FROM returns r JOIN m USING (symbol) GROUP BY r.symbol"""
 
 DISTINCT_SYMBOL_MONTHS_SQL = VOLATILITY_STAGES_SQL + "SELECT symbol, year, month FROM ends"
 
+MONTHLY_PRICE_BAGS_SQL = VOLATILITY_STAGES_SQL + """
+SELECT symbol, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       list({'day': CAST(day(date) AS INTEGER), 'adj_close': adj_close} ORDER BY day(date)) AS days
+FROM daily GROUP BY 1, 2, 3"""
+
 DEDUPE_QUOTES_SQL = """
 SELECT symbol, date, open, high, low, close, volume, adj_close FROM (
   SELECT *, row_number() OVER (
