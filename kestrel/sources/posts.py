@@ -7,8 +7,8 @@ file ``<tag>.csv``). Two parsing modes:
   comma, minus trailing padding commas. Quotes stay literal. Posts whose text holds commas
   survive.
 * ``strict``: split on every comma, drop trailing empty fields, keep only lines with
-  exactly two fields. Any comma inside the text loses the post; this reproduces the
-  original reader's behaviour for comparison.
+  exactly two fields. Any comma inside the text loses the post; kept to measure what a
+  two-field reader of these unquoted files loses.
 
 ``created_at`` reads ``EEE MMM dd HH:mm:ss Z yyyy`` (English names, offset applied, weekday
 not checked) and is NULL when it does not read; :func:`post_line_rejects` lists such lines.
@@ -72,7 +72,7 @@ def write_posts_csv(posts: DataFrame, path: str, tag_col: str = "tag",
     """Write ``created_at,text`` as quoted CSV, one folder per tag (``tag=<name>``).
 
     Text holding commas, quotes or line breaks is quoted with doubled quotes, so every
-    post survives a read back, unlike the unquoted files the collector wrote.
+    post survives a read back, unlike unquoted ``created_at,text`` files.
     """
     (posts.select(tag_col, "created_at", "text").write.mode("overwrite")
      .options(**CSV_OPTIONS).option("timestampFormat", timestamp_format)
