@@ -87,32 +87,24 @@ def choose_d(y: np.ndarray, max_d: int = 2) -> int:
     return d
 
 
-def _ma_impulse(theta, length: int) -> np.ndarray:
-    """Impulse response of ``1 / (1 + theta_1 B + ... + theta_q B^q)``, cut once it dies out."""
-    q = len(theta)
-    psi = np.zeros(length)
-    psi[0] = 1.0
-    th = [float(v) for v in theta]
-    quiet = 0
-    for k in range(1, length):
-        v = 0.0
-        for j in range(1, min(k, q) + 1):
-            v -= th[j - 1] * psi[k - j]
-        psi[k] = v
-        if not math.isfinite(v) or abs(v) > 1e12:
-            psi[k:] = np.inf
-            break
-        quiet = quiet + 1 if abs(v) < 1e-13 else 0
-        if quiet >= q:
-            break
-    return psi
+def _min_root_modulus(theta) -> float:
+    """Smallest modulus among the roots of ``1 + theta_1 z + ... + theta_q z^q`` (inf if none)."""
+    coefs = np.trim_zeros(np.concatenate([[1.0], np.asarray(theta, dtype=float)]), "b")
+    if len(coefs) <= 1:
+        return math.inf
+    if not np.all(np.isfinite(coefs)):
+        return 0.0
+    return float(np.min(np.abs(np.roots(coefs[::-1]))))
 
 
 def _residuals(w, c, phi, theta):
     """Conditional residuals of an ARMA(p, q) with intercept ``c``, from ``t = p`` on.
 
-    The AR part is vectorised; the MA part applies ``1 / theta(B)`` (zero start) as a
-    truncated impulse response convolved with the AR residuals.
+    The AR part is vectorised. The MA part solves ``theta(B) e = v`` with a zero start by
+    dividing in the frequency domain: for an invertible ``theta`` the inverse filter decays
+    like ``r^-k`` (``r`` the smallest root modulus), so a transform long enough for that
+    decay to pass 1e-16 makes the wrap-around negligible. A non-invertible ``theta`` gives
+    infinite residuals (callers reject such models).
     """
     n, p = len(w), len(phi)
     v = w[p:] - c
@@ -120,12 +112,13 @@ def _residuals(w, c, phi, theta):
         v = v - phi[i] * w[p - 1 - i:n - 1 - i]
     if len(theta) == 0 or not np.any(theta):
         return v
-    psi = _ma_impulse(theta, len(v))
-    if not np.all(np.isfinite(psi)):
+    r = _min_root_modulus(theta)
+    if not r > 1.0:
         return np.full(len(v), np.inf)
-    nz = np.flatnonzero(psi)
-    psi = psi[:nz[-1] + 1]
-    return np.convolve(v, psi)[:len(v)]
+    decay = 37.0 / math.log(r) if math.isfinite(r) else 0.0
+    size = 1 << int(max(2 * len(v), min(decay, float(1 << 22)))).bit_length()
+    poly = np.concatenate([[1.0], np.asarray(theta, dtype=float)])
+    return np.fft.irfft(np.fft.rfft(v, size) / np.fft.rfft(poly, size), size)[:len(v)]
 
 
 def _lagged(w: np.ndarray, lags: int, start: int) -> np.ndarray:
