@@ -45,8 +45,7 @@ def symbol_volatility(returns: DataFrame, null_returns: str = "drop_symbol") ->
         vol = F.when(F.col("n_valid") == F.col("n_months"), F.col("sd"))
     else:
         sum_sq = F.col("vp") * F.col("n_valid")
-        vol = F.when((F.col("n_months") > 1) & (F.col("n_valid") > 0),
-                     F.sqrt(sum_sq / (F.col("n_months") - 1)))
+        vol = F.when(F.col("n_valid") > 0, stddev_from_totals(sum_sq, F.col("n_months")))
     return stats.select("symbol", "n_months", vol.alias("volatility"))
 
 

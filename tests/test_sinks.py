@@ -71,3 +71,21 @@ def test_read_tagged_lines(spark, tmp_path):
     got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
     assert got == [("X.A.csv", 1, "Date\r"), ("X.A.csv", 2, "2014-01-03\r"),
                    ("a b.csv", 1, "Date,Adj Close"), ("a b.csv", 2, "2014-01-02,1")]
+
+
+def test_folder_readers(spark, tmp_path):
+    from kestrel.sources.posts import read_post_files
+    prices = tmp_path / "prices"
+    prices.mkdir()
+    # Made-up price and post files for the test.
+    (prices / "AAA.csv").write_text("Date,Open,High,Low,Close,Volume,Adj Close\n"
+                                    "2014-01-03,1,2,1,2,000,2.5\n2014-01-02,1,2,1,2,100,2.0\nbad line\n")
+    loaded, rejects = PF.read_price_files(spark, str(prices))
+    assert sorted((r.symbol, r.date.isoformat(), r.adj_close) for r in loaded.collect()) == \
+        [("AAA", "2014-01-02", 2.0), ("AAA", "2014-01-03", 2.5)]
+    assert sorted(r.line_no for r in rejects.collect()) == [1, 4]
+    posts = tmp_path / "posts"
+    posts.mkdir()
+    (posts / "Team.csv").write_text("Thu Mar 12 20:30:21 +0000 2015,we win, again\n")
+    got = read_post_files(spark, str(posts), batch_id=7).collect()
+    assert [(r.batch_id, r.tag, r.text) for r in got] == [(7, "Team", "we win, again")]
