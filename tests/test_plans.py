@@ -36,3 +36,33 @@ def test_hashtag_search_limits_before_shuffle(spark, data_root):
 def test_family_scan_pushes_the_filter(spark, data_root):
     plan = _plan(cells.scan_cell_families(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [In(family" in plan
+
+
+PYTHON_OPERATORS = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                    "PythonMapInArrow", "FlatMapCoGroupsInPandas")
+# Jobs whose per-series model fits run in Arrow-batched Pandas UDFs.
+MODEL_FIT_JOBS = {"ses_forecast_fitted", "arima_auto_forecast", "arima_orders"}
+
+
+def _pure_jobs():
+    import inspect
+    from kestrel.plans import forecast, price_files
+    for module in (volatility, price_files, posts, cells, forecast):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            params = inspect.signature(fn).parameters
+            if list(params)[:2] != ["spark", "base_dir"] or "out_dir" in params:
+                continue
+            yield name, fn
+
+
+def test_no_python_or_pairwise_joins_outside_model_fits(spark, data_root):
+    seen = 0
+    for name, job in _pure_jobs():
+        plan = _plan(job(spark, f"{data_root}/sf0.001"))
+        seen += 1
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        if name not in MODEL_FIT_JOBS:
+            assert not any(op in plan for op in PYTHON_OPERATORS), name
+    assert seen >= 50
