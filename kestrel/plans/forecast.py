@@ -215,6 +215,22 @@ def smoothing_trend_backtest(spark: SparkSession, base_dir: str, k: int = K,
     return best
 
 
+def _backtest_scores(tt: DataFrame) -> DataFrame:
+    arima = FC.auto_arima_forecast(tt, HORIZON).select("symbol", "step", "forecast")
+    return (FC.holdout_scores(arima, tt, "arima")
+            .unionByName(FC.holdout_scores(FC.ses_fitted_forecast(tt, HORIZON).drop("alpha"), tt, "ses"))
+            .unionByName(FC.holdout_scores(FC.trend_season_forecast(tt, 365, HORIZON), tt,
+                                           "trend_season")))
+
+
+def forecast_backtest_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every qualifying series' holdout error totals under the three backtest models
+    (automatic ARIMA, fitted smoothing, trend plus season): ``symbol, model, sae, mae``."""
+    out = out_dir or job_dir(spark, "forecast_backtest_scores")
+    tt = sinks.stored(_train_test(spark, base_dir), f"{out}/series")
+    return _backtest_scores(tt)
+
+
 def forecast_backtest(spark: SparkSession, base_dir: str, k: int = K,
                       out_dir: str | None = None) -> DataFrame:
     """The forecast workload: screen, fit automatic ARIMA, fitted smoothing and
@@ -224,12 +240,7 @@ def forecast_backtest(spark: SparkSession, base_dir: str, k: int = K,
     """
     out = out_dir or job_dir(spark, "forecast_backtest")
     tt = sinks.stored(_train_test(spark, base_dir), f"{out}/series")
-    arima = FC.auto_arima_forecast(tt, HORIZON).select("symbol", "step", "forecast")
-    scores = (FC.holdout_scores(arima, tt, "arima")
-              .unionByName(FC.holdout_scores(FC.ses_fitted_forecast(tt, HORIZON).drop("alpha"), tt, "ses"))
-              .unionByName(FC.holdout_scores(FC.trend_season_forecast(tt, 365, HORIZON), tt,
-                                             "trend_season")))
-    scores = sinks.stored(scores, f"{out}/scores")
+    scores = sinks.stored(_backtest_scores(tt), f"{out}/scores")
     best = sinks.stored(FC.best_k(scores, k), f"{out}/best")
     _write_top_tables(best, ["arima", "ses", "trend_season"], out)
     return best

@@ -112,3 +112,19 @@ def test_arima_orders_match_direct_fits(spark, data_root):
     for r in tt:
         fit = arima.auto_arima(np.asarray(r.train, dtype=float), 10)
         assert got[r.symbol] == (fit["p"], fit["d"], fit["q"], fit["constant"])
+
+
+def test_backtest_best_lists_come_from_the_scores(spark, data_root):
+    from kestrel.plans import forecast as plans
+    base = f"{data_root}/sf0.01"
+    scores = plans.forecast_backtest_scores(spark, base).collect()
+    best = plans.forecast_backtest(spark, base).collect()
+    by_model = {}
+    for r in scores:
+        by_model.setdefault(r.model, []).append((r.sae if r.sae is not None else float("inf"), r.symbol))
+    for model, rows in by_model.items():
+        want = [sym for _, sym in sorted(rows)[:10]]
+        got = [r.symbol for r in sorted((b for b in best if b.model == model), key=lambda b: b.rank)]
+        assert got == want
+    assert {r.model for r in scores} == {"arima", "ses", "trend_season"}
+    assert all(r.mae is None or abs(r.mae - r.sae / 10) < 1e-12 for r in scores)
