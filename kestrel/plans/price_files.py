@@ -8,7 +8,6 @@ report job runs the whole volatility workload from the files to the printed repo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.operators import ranking as R
 from kestrel.operators import volatility as V
