@@ -2,7 +2,7 @@
 
 Under ``spark-submit`` the job uses the submitted session; run with plain ``python`` it
 builds a local one. Without ``--output`` the result is printed (first ``--show`` rows);
-with it, the result is written there (Parquet by default, or CSV / JSON).
+with it, the result is written to that new folder (Parquet by default, or CSV / JSON).
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def main(argv=None) -> int:
         spark = local_session("*")
     result = known[args.job](spark, args.base_dir)
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer = writer.option("header", True)
         writer.format(args.format).save(args.output)

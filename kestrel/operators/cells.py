@@ -40,7 +40,7 @@ def to_cells(rows: DataFrame, row_key: str, mapping, visibility: str = "", ts=No
                     ts_col.alias("ts"), "value"))
 
 
-def write_cells(cells: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_cells(cells: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store cells as Parquet, sorted by cell key within each file."""
     (cells.select(*CELL_COLUMNS).sortWithinPartitions(*CELL_KEY, "ts")
      .write.mode(mode).parquet(path))

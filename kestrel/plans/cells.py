@@ -225,7 +225,7 @@ def _term_count_table(spark: SparkSession, base_dir: str, out: str) -> DataFrame
 def reader_term_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The term-count job as every reader sees it: after appending this run's labelled
     cells, the summed counters of each cell visible under each reader's labels."""
-    out = out_dir or job_dir(spark, "reader_term_counts", fresh=True)
+    out = out_dir or job_dir(spark, "reader_term_counts")
     table = _term_count_table(spark, base_dir, out)
     return C.reader_view(table, read_table(spark, base_dir, "reader_auths"))
 
@@ -239,7 +239,7 @@ def term_count_cells(spark: SparkSession, base_dir: str, auths=READER_AUTHS,
     The counter table is the stored ``counter_cells`` loads plus this run's load, which
     is appended under the job folder.
     """
-    out = out_dir or job_dir(spark, "term_count_cells", fresh=True)
+    out = out_dir or job_dir(spark, "term_count_cells")
     table = _term_count_table(spark, base_dir, out)
     return C.visible(C.sum_counters(table), auths).select(
         "row_key", "family", "qualifier", "visibility", "total")
@@ -247,7 +247,7 @@ def term_count_cells(spark: SparkSession, base_dir: str, auths=READER_AUTHS,
 
 def bulk_load_counter_cells(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counter cells written as sorted per-range files by the counter table's splits."""
-    out = out_dir or job_dir(spark, "bulk_load_counter_cells", fresh=True)
+    out = out_dir or job_dir(spark, "bulk_load_counter_cells")
     splits = read_table(spark, base_dir, "split_points").where(F.col("table_name") == "counters")
     ranged = C.assign_ranges(_counters(spark, base_dir), "row_key", splits,
                              ["family", "qualifier", "visibility", "ts", "value", "load_id"])
@@ -349,8 +349,8 @@ def ingest_key_values(spark: SparkSession, base_dir: str, ts: int = INGEST_TS,
     Rejected lines are written beside the load. Returns this load's cells read back from
     the table folder.
     """
-    out = out_dir or job_dir(spark, "ingest_key_values", fresh=True)
-    KV.key_value_rejects(_ingest_lines(spark, base_dir)).write.mode("overwrite").parquet(f"{out}/rejects")
+    out = out_dir or job_dir(spark, "ingest_key_values")
+    KV.key_value_rejects(_ingest_lines(spark, base_dir)).write.parquet(f"{out}/rejects")
     splits = read_table(spark, base_dir, "split_points").where(F.col("table_name") == "ingest")
     numbered = _numbered(spark, base_dir)
     cells = numbered.select("row_key", F.lit(INGEST_FAMILY).alias("family"),
@@ -367,6 +367,6 @@ def ingest_line_rejects(spark: SparkSession, base_dir: str, out_dir: str | None
     """Key/value lines the load drops (no tab, or an empty key), written beside the load."""
     out = out_dir or job_dir(spark, "ingest_line_rejects")
     rejects = KV.key_value_rejects(_ingest_lines(spark, base_dir))
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    rejects.write.parquet(f"{out}/rejects")
     return spark.read.schema("file_name STRING, line_no INT, reason STRING, line STRING").parquet(
         f"{out}/rejects")

@@ -14,7 +14,7 @@ from kestrel.operators import volatility as V
 from kestrel.session import job_dir
 from kestrel.sources import price_files as PF
 from kestrel.sources import sinks
-from kestrel.tables import SCHEMAS, read_table
+from kestrel.tables import read_table
 
 K = 10
 
@@ -95,17 +95,17 @@ UNION ALL SELECT CAST(nl.n + high.p + 3 AS INTEGER), symbol, volatility,
        CAST(volatility AS VARCHAR) || ',' || symbol FROM high, nl"""
 
 
-def load_price_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_price_files(spark: SparkSession, base_dir: str, table: str = "loaded_prices",
+                     out_dir: str | None = None) -> DataFrame:
     """Load raw price lines into one typed, de-duplicated price table.
 
-    Writes the rejected lines to ``<out>/rejects`` and the table to ``<out>/prices``
-    (replaced on rerun); returns the stored table.
+    Writes the rejected lines to ``<out>/rejects`` and the typed prices to the named table
+    ``table`` (dropped and recreated, so a rerun replaces it); returns that table.
     """
     out = out_dir or job_dir(spark, "load_price_files")
     lines = _lines(spark, base_dir)
-    PF.price_line_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
-    PF.load_prices(lines).write.mode("overwrite").parquet(f"{out}/prices")
-    return spark.read.schema(SCHEMAS["quotes"]).parquet(f"{out}/prices")
+    PF.price_line_rejects(lines).write.parquet(f"{out}/rejects")
+    return sinks.replace_table(PF.load_prices(lines), table, f"{out}/prices")
 
 
 def price_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def volatility_report_from_price_files(spark: SparkSession, base_dir: str, k: in
     """
     out = out_dir or job_dir(spark, "volatility_report_from_price_files")
     lines = _lines(spark, base_dir)
-    PF.price_line_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
+    PF.price_line_rejects(lines).write.parquet(f"{out}/rejects")
     returns = sinks.stored(V.monthly_returns(PF.load_prices(lines)), f"{out}/returns")
     sinks.write_delimited(returns.select("symbol", "xi"), f"{out}/returns_tsv")
     vol = sinks.stored(V.symbol_volatility(returns), f"{out}/volatility")

@@ -348,7 +348,7 @@ def write_tab_separated_volatility(spark: SparkSession, base_dir: str,
 def sequence_file_round_trip(spark: SparkSession, base_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Stores quotes as a SequenceFile of delimited text and reads them back typed."""
-    out = out_dir or job_dir(spark, "sequence_file_round_trip", fresh=True)
+    out = out_dir or job_dir(spark, "sequence_file_round_trip")
     sinks.write_sequence_file(_quotes(spark, base_dir), f"{out}/quotes_seq", key_col="symbol")
     return sinks.read_sequence_file(spark, f"{out}/quotes_seq", SCHEMAS["quotes"])
 

@@ -61,10 +61,13 @@ def shared_dir(spark: SparkSession) -> str:
         "no shared output folder: set spark.checkpoint.dir or kestrel.output.dir on the session")
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """Folder for one job's outputs. ``fresh`` gives a new folder per call (append-style jobs)."""
-    base = f"{shared_dir(spark)}/{job}"
-    return f"{base}/run-{uuid.uuid4().hex[:12]}" if fresh else base
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job, under the shared folder.
+
+    Every run writes into its own folder, so no job ever overwrites or deletes output that
+    an earlier run (or anyone else) left behind.
+    """
+    return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
 def spread_for_cpu(df):

@@ -68,13 +68,14 @@ CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "ignoreLeadingWhi
 
 
 def write_posts_csv(posts: DataFrame, path: str, tag_col: str = "tag",
-                    timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") -> None:
+                    timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                    mode: str = "errorifexists") -> None:
     """Write ``created_at,text`` as quoted CSV, one folder per tag (``tag=<name>``).
 
     Text holding commas, quotes or line breaks is quoted with doubled quotes, so every
     post survives a read back, unlike unquoted ``created_at,text`` files.
     """
-    (posts.select(tag_col, "created_at", "text").write.mode("overwrite")
+    (posts.select(tag_col, "created_at", "text").write.mode(mode)
      .options(**CSV_OPTIONS).option("timestampFormat", timestamp_format)
      .partitionBy(tag_col).csv(path))
 

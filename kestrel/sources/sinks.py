@@ -7,29 +7,37 @@ cluster can see.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Drop ``name``, recreate it at ``path`` and fill it with ``df``; returns the table.
+    """Drop ``name``, recreate it and fill it with ``df``; returns the table.
 
-    A rerun leaves exactly one copy of the rows, so the job is idempotent.
+    The new contents are written first, as a new version folder under ``path``; then the
+    table is dropped and recreated on that folder. A rerun therefore leaves exactly one
+    copy of the rows in the table, readers never see it empty, and no earlier files are
+    deleted (old versions stay on storage until their owner removes them).
     """
     spark = df.sparkSession
+    location = f"{path.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    spark.catalog.createTable(name, path=location, source="parquet")
     return spark.table(name)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False) -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False,
+                    mode: str = "errorifexists") -> None:
     """Write rows as delimited text (tab-separated, no header, by default).
 
     Doubles are written with their full round-trip digits; nothing is quoted unless the
     text holds the separator or a quote.
     """
-    (df.write.mode("overwrite").option("sep", sep).option("header", header)
+    (df.write.mode(mode).option("sep", sep).option("header", header)
      .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
@@ -41,7 +49,8 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = "\t",
             .option("escape", '"').option("mode", "FAILFAST").csv(path))
 
 
-def write_text(lines: DataFrame, path: str, single_file: bool = False) -> None:
+def write_text(lines: DataFrame, path: str, single_file: bool = False,
+               mode: str = "errorifexists") -> None:
     """Write a one-column string DataFrame as text lines.
 
     ``single_file`` is for small reports only (a bounded number of lines): the rows are
@@ -52,9 +61,9 @@ def write_text(lines: DataFrame, path: str, single_file: bool = False) -> None:
         ordered = lines.coalesce(1)
         if "line_no" in lines.columns:
             ordered = lines.repartition(1).sortWithinPartitions("line_no")
-        ordered.select("line").write.mode("overwrite").text(path)
+        ordered.select("line").write.mode(mode).text(path)
     else:
-        lines.select("line").write.mode("overwrite").text(path)
+        lines.select("line").write.mode(mode).text(path)
 
 
 # Delimited text inside sequence files: doubled quotes, and the usual ``\\N`` for NULL so
@@ -89,10 +98,10 @@ def read_sequence_file(spark: SparkSession, path: str, schema: StructType | str)
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored table.
+    """Write ``df`` as Parquet at a new ``path`` and return the stored table.
 
     Used to compute a result once when several outputs are written from it, and to cut
     lineage through a shared folder (safe when executors are lost, unlike local caching).
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,13 +5,17 @@ folder. The stream parses them like the batch job (lenient), counts matching tok
 ``(tag, term)`` and keeps the totals in checkpointed aggregation state. The state is
 ``tags x terms``, so it stays small however many posts arrive and needs no watermark.
 
-Each micro-batch writes the complete totals to ``<output>/epoch=<n>`` (overwriting that
-epoch on replay), so a restart after a stop or a lost executor neither loses nor
-double-counts a batch: Spark replays an uncommitted batch under the same epoch number.
+Each micro-batch writes the complete totals to a new folder ``<output>/epoch=<n>/<attempt>``.
+Spark replays an uncommitted batch under the same epoch number after a stop or a lost
+executor, and a replay recomputes the same complete totals, so a restart neither loses
+nor double-counts a batch; readers take the newest epoch with a finished attempt. Nothing
+already written is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +24,7 @@ from kestrel.sources.posts import parse_posts
 from kestrel.tables import SCHEMAS
 
 EPOCH_PREFIX = "epoch="
+TOTALS_SCHEMA = "tag STRING, term STRING, n BIGINT"
 
 
 def read_post_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -41,7 +46,8 @@ def start(post_lines: DataFrame, checkpoint_dir: str, output_dir: str, terms=TER
     otherwise the query runs continuously with ``processing_time`` triggers.
     """
     def emit(totals: DataFrame, epoch_id: int) -> None:
-        totals.write.mode("overwrite").parquet(f"{output_dir}/{EPOCH_PREFIX}{epoch_id:012d}")
+        attempt = uuid.uuid4().hex[:12]
+        totals.write.parquet(f"{output_dir}/{EPOCH_PREFIX}{epoch_id:012d}/attempt-{attempt}")
 
     writer = (running_counts(post_lines, terms).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(emit))
@@ -53,13 +59,16 @@ def start(post_lines: DataFrame, checkpoint_dir: str, output_dir: str, terms=TER
 
 
 def latest_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The totals written by the most recent completed epoch."""
+    """The totals of the newest epoch that has a finished attempt (attempts of one epoch
+    hold the same totals, so any finished one will do)."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(output_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [st.getPath().getName() for st in fs.listStatus(path)
-            if st.getPath().getName().startswith(EPOCH_PREFIX)
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    if not done:
-        return spark.createDataFrame([], "tag STRING, term STRING, n BIGINT")
-    return spark.read.schema("tag STRING, term STRING, n BIGINT").parquet(f"{output_dir}/{max(done)}")
+    hpath = jvm.org.apache.hadoop.fs.Path
+    root = hpath(output_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    epochs = sorted((st.getPath().getName() for st in fs.listStatus(root)
+                     if st.getPath().getName().startswith(EPOCH_PREFIX)), reverse=True)
+    for epoch in epochs:
+        for st in fs.listStatus(hpath(root, epoch)):
+            if fs.exists(hpath(st.getPath(), "_SUCCESS")):
+                return spark.read.schema(TOTALS_SCHEMA).parquet(st.getPath().toString())
+    return spark.createDataFrame([], TOTALS_SCHEMA)
