@@ -50,11 +50,15 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CELL_SCHEMA).parquet(path)
 
 
-def latest_cells(cells: DataFrame) -> DataFrame:
-    """The current version of each cell: greatest ``ts``, ties to the greatest value."""
+def latest_cells(cells: DataFrame, carry=()) -> DataFrame:
+    """The current version of each cell: greatest ``ts``, ties to the greatest value.
+
+    ``carry`` names columns that are fixed per cell (such as its key range) to keep.
+    """
+    keys = CELL_KEY + list(carry)
     cur = F.max(F.struct("ts", "value")).alias("cur")
-    return (cells.groupBy(*CELL_KEY).agg(cur)
-            .select(*CELL_KEY, F.col("cur.ts").alias("ts"), F.col("cur.value").alias("value")))
+    return (cells.groupBy(*keys).agg(cur)
+            .select(*keys, F.col("cur.ts").alias("ts"), F.col("cur.value").alias("value")))
 
 
 def current_values(cells: DataFrame, wanted, all_families: bool = False) -> DataFrame:

@@ -174,6 +174,9 @@ SELECT CAST((SELECT count(*) FROM s WHERE s.split < n.key) AS INTEGER) AS range_
        CAST(1420070400000 AS BIGINT) AS ts, value
 FROM n"""
 
+INGEST_VERSIONS_SQL = INGEST_KEY_VALUES_SQL.replace(
+    "CAST(1420070400000 AS BIGINT) AS ts", "CAST(1420156800000 AS BIGINT) AS ts")
+
 INGEST_LINE_REJECTS_SQL = r"""
 SELECT file_name, line_no,
        CASE WHEN strpos(regexp_replace(line, '\r$', ''), chr(9)) = 0 THEN 'no_tab' ELSE 'empty_key' END AS reason,
@@ -351,16 +354,35 @@ def ingest_key_values(spark: SparkSession, base_dir: str, ts: int = INGEST_TS,
     """
     out = out_dir or job_dir(spark, "ingest_key_values")
     KV.key_value_rejects(_ingest_lines(spark, base_dir)).write.parquet(f"{out}/rejects")
+    C.write_range_files(_ingest_cells(spark, base_dir, ts), f"{out}/table",
+                        ["row_key", "family", "qualifier"])
+    back = spark.read.schema(C.CELL_SCHEMA + ", range_id INT").parquet(f"{out}/table")
+    return back.where(F.col("ts") == ts).select("range_id", *C.CELL_COLUMNS)
+
+
+def _ingest_cells(spark: SparkSession, base_dir: str, ts: int) -> DataFrame:
     splits = read_table(spark, base_dir, "split_points").where(F.col("table_name") == "ingest")
     numbered = _numbered(spark, base_dir)
     cells = numbered.select("row_key", F.lit(INGEST_FAMILY).alias("family"),
                             F.col("ordinal").cast("string").alias("qualifier"),
                             F.lit("").alias("visibility"), F.lit(ts).cast("bigint").alias("ts"), "value")
-    # (row_key, qualifier) is unique: the ordinal numbers each key's rows.
-    ranged = C.assign_ranges(cells, "row_key", splits, ["qualifier"])
-    C.write_range_files(ranged, f"{out}/table", ["row_key", "family", "qualifier"])
-    back = spark.read.schema(C.CELL_SCHEMA + ", range_id INT").parquet(f"{out}/table")
-    return back.where(F.col("ts") == ts).select("range_id", *C.CELL_COLUMNS)
+    return C.assign_ranges(cells, "row_key", splits, ["qualifier"])
+
+
+def ingest_versions(spark: SparkSession, base_dir: str, first_ts: int = INGEST_TS,
+                    second_ts: int = INGEST_TS + 86_400_000, out_dir: str | None = None) -> DataFrame:
+    """Two bulk loads of the same lines into one table, then its current cells.
+
+    Each load appends its own sorted range files (nothing is rewritten); reading the table
+    keeps the latest version of every cell, so the result is the second load's cells and
+    the table holds both versions. Returns ``range_id`` and the current cell columns.
+    """
+    out = out_dir or job_dir(spark, "ingest_versions")
+    for ts in (first_ts, second_ts):
+        C.write_range_files(_ingest_cells(spark, base_dir, ts), f"{out}/table",
+                            ["row_key", "family", "qualifier"])
+    table = spark.read.schema(C.CELL_SCHEMA + ", range_id INT").parquet(f"{out}/table")
+    return C.latest_cells(table, carry=["range_id"]).select("range_id", *C.CELL_COLUMNS)
 
 
 def ingest_line_rejects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
