@@ -152,15 +152,17 @@ _ses_udf = F.pandas_udf(_fit_ses_batch, T.StructType([
     T.StructField("alpha", T.DoubleType()), T.StructField("level", T.DoubleType())]))
 
 
-def auto_arima_forecast(tt: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def auto_arima_forecast(tt: DataFrame, horizon: int = HORIZON, series_per_task: int = 500) -> DataFrame:
     """Automatic non-seasonal ARIMA per series; returns the order with each forecast.
 
-    The fit is CPU-heavy per series, so the series are first spread over an explicit
-    number of partitions (the session's shuffle partitions) so that adaptive coalescing
-    cannot pack a small but expensive input into a single task.
+    The fit costs milliseconds of CPU per series but the input is only a few kilobytes per
+    series, so size-based partitioning would pack far too many series into one task. The
+    series are spread by symbol over about one task per ``series_per_task`` series (at least
+    the cluster's default parallelism), counted from the series table first.
     """
     spark = tt.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_series = tt.count()
+    parts = max(spark.sparkContext.defaultParallelism, -(-n_series // max(1, series_per_task)))
     spread = tt.select("symbol", "train").repartition(parts, "symbol")
     fitted = spread.select("symbol", _arima_udf(F.col("train"), F.lit(horizon)).alias("fit"))
     return _explode_steps(
