@@ -155,24 +155,43 @@ def range_slices(df: DataFrame, key: str, order_cols, num_slices: int | None = N
     return cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
 
 
-def ordinals_within_key(df: DataFrame, key: str, order_cols, name: str = "ordinal") -> DataFrame:
+def ordinals_within_key(df: DataFrame, key: str, order_cols, name: str = "ordinal",
+                        num_slices: int | None = None) -> DataFrame:
     """Number each key's rows 0, 1, ... in ``order_cols`` order, exactly and skew-safely.
 
     ``order_cols`` should make the order total (add row identifiers as tie-breakers); a
-    per-row salt breaks any remaining ties between exact copies. Each slice of
-    :func:`range_slices` numbers its own part of every key; a small table of
-    per-(slice, key) counts, prefix-summed over slices, gives each part its offset. No task
-    ever holds all rows of one key.
+    per-row salt breaks any remaining ties between exact copies.
+
+    The rows are cut into contiguous slices of the global order (:func:`range_slices`),
+    so a key holding a large share of the rows spans many slices. Each slice goes whole to
+    one task, where two windows over the slice number the rows of every key locally
+    (position in the slice minus the position of the key's first row). Only a slice's
+    first key can continue from earlier slices, so the cross-slice offsets form a table of
+    at most two rows per slice, which is broadcast. No task ever holds all rows of one key,
+    and no shuffle pairs every row with a per-key table.
     """
-    order_cols = list(order_cols) + ["_salt"]
-    ranged = range_slices(df, key, order_cols[:-1])
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order_cols)) - 1)
-    counts = local.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"))
+    order = list(order_cols) + ["_salt"]
+    ranged = range_slices(df, key, order_cols, num_slices)
+    n_slices = max(1, ranged.rdd.getNumPartitions())
+    # One task per slice: a range exchange on the slice id keeps every slice whole.
+    by_slice = ranged.repartitionByRange(n_slices, "_pid")
+    in_slice = Window.partitionBy("_pid")
+    local = by_slice.withColumn(
+        "_local",
+        F.row_number().over(in_slice.orderBy(key, *order)) - F.rank().over(in_slice.orderBy(key)))
+    # Keys at the slice edges and their row counts per slice, aggregated map-side from the
+    # stored slices (one row per slice, at most two per slice for the counts).
+    edges = ranged.groupBy("_pid").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    edge_counts = (ranged.join(F.broadcast(edges), "_pid", "inner")
+                   .where((F.col(key) == F.col("_first")) | (F.col(key) == F.col("_last")))
+                   .groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.join(offsets, ["_pid", key], "inner")
-            .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
+    offsets = (edge_counts.select("_pid", key, F.sum("_n").over(before).alias("_off"))
+               .where(F.col("_off") > 0))
+    # One row per slice at most (the edges table is one row per slice), so the broadcasts
+    # are bounded by the slice count.
+    return (local.join(F.broadcast(offsets), ["_pid", key], "left")
+            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int"))
             .drop("_pid", "_local", "_off", "_salt"))
 
 
