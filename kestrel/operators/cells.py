@@ -197,16 +197,22 @@ def ordinals_within_key(df: DataFrame, key: str, order_cols, name: str = "ordina
 
 def _count_splits_below(marks: DataFrame, order_cols) -> DataFrame:
     """Running count of split markers before each row in the global order of ``_v``
-    (splits after equal keys), computed per range partition plus per-partition offsets."""
+    (splits after equal keys), computed per range slice plus per-slice offsets.
+
+    Slice totals are aggregated map-side from the stored slices (one row per slice, a
+    bounded broadcast); the rows move once, each slice whole to one task.
+    """
     ranged = cut_lineage(marks.repartitionByRange("_v", "_is_split", *order_cols).withColumn(
         "_pid", F.spark_partition_id()))
-    upto = Window.partitionBy("_pid").orderBy("_v", "_is_split", *order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_seen", F.sum("_is_split").over(upto))
-    totals = local.groupBy("_pid").agg(F.sum("_is_split").alias("_n"))
+    totals = ranged.groupBy("_pid").agg(F.sum("_is_split").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: a broadcast whose size is bounded by the partition count.
+    # One row per slice: a broadcast whose size is bounded by the slice count.
     offsets = totals.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    n_slices = max(1, ranged.rdd.getNumPartitions())
+    upto = Window.partitionBy("_pid").orderBy("_v", "_is_split", *order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ranged.repartitionByRange(n_slices, "_pid").withColumn(
+        "_seen", F.sum("_is_split").over(upto))
     return (local.where(F.col("_is_split") == 0)
             .join(F.broadcast(offsets), "_pid", "inner")
             .withColumn("_range", (F.col("_off") + F.col("_seen")).cast("int")))
