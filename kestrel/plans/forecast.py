@@ -194,24 +194,30 @@ def forecast_error_scores(spark: SparkSession, base_dir: str, out_dir: str | Non
     return drift.unionByName(trend)
 
 
-def _write_top_tables(best: DataFrame, models, out: str) -> None:
-    for model in models:
-        sinks.write_delimited(best.where(F.col("model") == model).orderBy("rank"),
-                              f"{out}/top_{model}", sep="\t", header=True)
+def _write_top_tables(best: DataFrame, out: str) -> None:
+    """One tab-separated table with a header per model, in folders ``model=<name>``.
+
+    The best lists hold at most ``k`` rows per model, so they are written from a single
+    ordered partition in one job.
+    """
+    ordered = best.orderBy("model", "rank").coalesce(1)
+    (ordered.write.option("sep", "\t").option("header", True).partitionBy("model")
+     .csv(f"{out}/top_tables"))
 
 
 def smoothing_trend_backtest(spark: SparkSession, base_dir: str, k: int = K,
                              out_dir: str | None = None) -> DataFrame:
     """The ten series that fitted smoothing and trend-plus-season each predict best.
 
-    Writes one tab-separated top-k table per model (with header) under the job folder.
+    Writes one tab-separated top-k table per model (with header) under the job folder,
+    in ``top_tables/model=<name>``.
     """
     out = out_dir or job_dir(spark, "smoothing_trend_backtest")
     tt = sinks.stored(_train_test(spark, base_dir), f"{out}/series")
     scores = FC.holdout_scores(FC.ses_fitted_forecast(tt, HORIZON).drop("alpha"), tt, "ses").unionByName(
         FC.holdout_scores(FC.trend_season_forecast(tt, 365, HORIZON), tt, "trend_season"))
     best = sinks.stored(FC.best_k(scores, k), f"{out}/best")
-    _write_top_tables(best, ["ses", "trend_season"], out)
+    _write_top_tables(best, out)
     return best
 
 
@@ -242,5 +248,5 @@ def forecast_backtest(spark: SparkSession, base_dir: str, k: int = K,
     tt = sinks.stored(_train_test(spark, base_dir), f"{out}/series")
     scores = sinks.stored(_backtest_scores(tt), f"{out}/scores")
     best = sinks.stored(FC.best_k(scores, k), f"{out}/best")
-    _write_top_tables(best, ["arima", "ses", "trend_season"], out)
+    _write_top_tables(best, out)
     return best
