@@ -89,3 +89,16 @@ def test_folder_readers(spark, tmp_path):
     (posts / "Team.csv").write_text("Thu Mar 12 20:30:21 +0000 2015,we win, again\n")
     got = read_post_files(spark, str(posts), batch_id=7).collect()
     assert [(r.batch_id, r.tag, r.text) for r in got] == [(7, "Team", "we win, again")]
+
+
+def test_staged_tables_rerun_keeps_one_copy(spark, data_root):
+    from kestrel.plans import volatility
+    base = f"{data_root}/sf0.01"
+    first = sorted(tuple(r) for r in volatility.volatility_staged_tables(spark, base).collect())
+    second = sorted(tuple(r) for r in volatility.volatility_staged_tables(spark, base).collect())
+    assert first == second
+    vol = spark.table("kestrel_vol_volatility")
+    assert vol.count() == vol.select("symbol").distinct().count()
+    assert vol.count() == volatility.volatility_min_two_months(spark, base).count()
+    points = spark.table("kestrel_vol_points")
+    assert points.count() == points.select("symbol", "year", "month", "day").distinct().count()
