@@ -38,6 +38,9 @@ def main(argv=None) -> int:
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=50, help="rows to print without --output")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan instead of running the job "
+                             "(jobs that write outputs still write them while being built)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.getActiveSession()
@@ -45,7 +48,9 @@ def main(argv=None) -> int:
         from kestrel.session import local_session
         spark = local_session("*")
     result = known[args.job](spark, args.base_dir)
-    if args.output:
+    if args.explain:
+        result.explain("formatted")
+    elif args.output:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer = writer.option("header", True)

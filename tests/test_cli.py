@@ -15,3 +15,8 @@ def test_runs_a_job_to_a_folder(spark, data_root, tmp_path):
     out = str(tmp_path / "result")
     assert main(["symbol_volatility", f"{data_root}/sf0.001", "--output", out]) == 0
     assert spark.read.parquet(out).columns == ["symbol", "n_months", "volatility"]
+
+
+def test_explain_prints_the_plan(spark, data_root, capsys):
+    assert main(["term_counts", f"{data_root}/sf0.001", "--explain"]) == 0
+    assert "HashAggregate" in capsys.readouterr().out
