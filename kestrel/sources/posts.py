@@ -69,13 +69,25 @@ CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "ignoreLeadingWhi
 
 def write_posts_csv(posts: DataFrame, path: str, tag_col: str = "tag",
                     timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-                    mode: str = "errorifexists") -> None:
+                    mode: str = "errorifexists", files_per_tag: int | None = 8) -> None:
     """Write ``created_at,text`` as quoted CSV, one folder per tag (``tag=<name>``).
 
     Text holding commas, quotes or line breaks is quoted with doubled quotes, so every
     post survives a read back, unlike unquoted ``created_at,text`` files.
+
+    Rows are first clustered by tag and a hash bucket of the whole input row (``files_per_tag``
+    buckets), so each tag's folder gets a bounded number of files instead of one per
+    writing task, and a tag holding a large share of the posts is still written by several
+    tasks. Pass the posts with their source position columns (batch, file, line or
+    response, position) so that repeated posts hash apart too; only ``tag, created_at,
+    text`` are written. ``files_per_tag=None`` writes straight from the current partitions.
     """
-    (posts.select(tag_col, "created_at", "text").write.mode(mode)
+    cols = [tag_col, "created_at", "text"]
+    frame = posts
+    if files_per_tag:
+        bucket = F.pmod(F.xxhash64(*posts.columns), F.lit(files_per_tag))
+        frame = frame.repartition(F.col(tag_col), bucket)
+    (frame.select(*cols).write.mode(mode)
      .options(**CSV_OPTIONS).option("timestampFormat", timestamp_format)
      .partitionBy(tag_col).csv(path))
 
