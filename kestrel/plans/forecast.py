@@ -170,18 +170,24 @@ def arima_110_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return FC.arima_110_forecast(_train_test(spark, base_dir), HORIZON)
 
 
-def arima_auto_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+def _stored_series(spark: SparkSession, base_dir: str, job: str, out_dir: str | None) -> DataFrame:
+    """The qualifying series' train/test arrays, computed once and stored for reuse."""
+    out = out_dir or job_dir(spark, job)
+    return sinks.stored(_train_test(spark, base_dir), f"{out}/series")
+
+
+def arima_auto_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Automatic non-seasonal ARIMA per series, ten steps past training."""
-    return FC.auto_arima_forecast(_train_test(spark, base_dir), HORIZON)
+    return FC.auto_arima_forecast(_stored_series(spark, base_dir, "arima_auto_forecast", out_dir), HORIZON)
 
 
-def arima_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def arima_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ARIMA model chosen per qualifying series: ``symbol, p, d, q, constant, status``.
 
     The order search of :func:`arima_auto_forecast`, reported once per series so model
     choices can be compared between runs and between series.
     """
-    fc = FC.auto_arima_forecast(_train_test(spark, base_dir), HORIZON)
+    fc = FC.auto_arima_forecast(_stored_series(spark, base_dir, "arima_orders", out_dir), HORIZON)
     return fc.where(F.col("step") == 1).select("symbol", "p", "d", "q", "constant", "status")
 
 
