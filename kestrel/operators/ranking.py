@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.volatility import rankable
 
+# Heading, spacer and heading lines of the printed extremes report.
 LOW_HEADING = "  Top10 with LOW Volatility  "
 SPACER = "  "
 HIGH_HEADING = " Top10 with HIGH Volatility "

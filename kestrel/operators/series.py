@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.cells import ordinals_within_key
 from kestrel.operators.prices import daily_closes
 
+# A complete series has 754 daily rows; the last 10 are held out; seasons repeat every 365 rows.
 N_OBS = 754
 HORIZON = 10
 PERIOD = 365

@@ -25,9 +25,12 @@ from kestrel.sources import posts as PS
 from kestrel.tables import SCHEMAS, read_table
 
 K = 10
+# Labels held by the reader of the term-count job.
 READER_AUTHS = ("east",)
+# Price-cell layout: (family, qualifier, column) of each cell of a price row.
 PRICE_CELL_MAP = [("stock", "name", "symbol"), ("time", "yr", "yr"), ("time", "mm", "mm"),
                   ("time", "dd", "dd"), ("price", "price", "price")]
+# Column family and timestamp (2015-01-01T00:00:00Z in epoch milliseconds) of bulk-loaded cells.
 INGEST_FAMILY = "foo"
 INGEST_TS = 1420070400000
 
