@@ -248,6 +248,13 @@ def auto_arima(y: np.ndarray, horizon: int = 10, max_p: int = 5, max_q: int = 5,
     d = choose_d(y)
     w = np.diff(y, d) if d else y
     allow_const = d <= 1
+    if len(w) and np.ptp(w) == 0:
+        # Exactly constant (after differencing): the level, or the drift, is the whole model.
+        const = d == 0 or (allow_const and w[0] != 0)
+        c = float(w[0]) if const else 0.0
+        f = _forecast(y, d, w, c, np.empty(0), np.empty(0), horizon)
+        return {"p": 0, "d": d, "q": 0, "constant": bool(const), "aicc": None,
+                "forecast": [float(v) for v in f], "status": "ok"}
     fitted: dict = {}
 
     def score(p, q, c):

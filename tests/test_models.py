@@ -128,3 +128,12 @@ def test_backtest_best_lists_come_from_the_scores(spark, data_root):
         assert got == want
     assert {r.model for r in scores} == {"arima", "ses", "trend_season"}
     assert all(r.mae is None or abs(r.mae - r.sae / 10) < 1e-12 for r in scores)
+
+
+def test_auto_arima_exact_series():
+    flat = arima.auto_arima(np.full(100, 8.0), horizon=3)
+    assert (flat["p"], flat["d"], flat["q"], flat["constant"]) == (0, 0, 0, True)
+    assert flat["forecast"] == [8.0, 8.0, 8.0]
+    line = arima.auto_arima(np.arange(100, dtype=float) * 2.0 + 5.0, horizon=3)
+    assert (line["p"], line["q"], line["constant"]) == (0, 0, True) and line["d"] >= 1
+    assert line["forecast"] == pytest.approx([205.0, 207.0, 209.0])
