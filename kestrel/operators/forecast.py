@@ -119,7 +119,7 @@ def trend_season_forecast(tt: DataFrame, period: int = PERIOD, horizon: int = HO
     t_new = F.col("n") + F.col("step")
     season = F.pmod(t_new - 1, F.lit(period)) + 1
     match = F.filter("seasons", lambda s: s["season"] == season)
-    st = F.element_at(match, 1)
+    st = F.try_element_at(match, F.lit(1))
     forecast = F.when(F.col("b").isNotNull() & ~F.isnan("b"),
                       st["my"] - F.col("b") * st["mt"] + F.col("b") * t_new)
     return steps.select("symbol", F.col("step").cast("int").alias("step"), t_new.cast("int").alias("t"),
@@ -202,7 +202,7 @@ def holdout_scores(forecasts: DataFrame, tt: DataFrame, model: str | None = None
     if model is not None:
         forecasts = forecasts.withColumn("model", F.lit(model))
     joined = forecasts.join(tt.select("symbol", "test"), "symbol", "inner")
-    err = F.abs(F.col("forecast") - F.element_at("test", F.col("step")))
+    err = F.abs(F.col("forecast") - F.try_element_at("test", F.col("step")))
     return (joined.groupBy("symbol", "model")
             .agg(F.sum(err).alias("sae"), F.count(F.lit(1)).alias("n"),
                  F.count(err).alias("n_valid"))
