@@ -112,7 +112,7 @@ def trend_season_forecast(tt: DataFrame, period: int = PERIOD, horizon: int = HO
         F.first("n").alias("n"), F.avg(t_d).alias("mt"), F.avg("y").alias("my"),
         F.regr_sxy("y", t_d).alias("sxy"), F.regr_sxx("y", t_d).alias("sxx"))
     per_symbol = by_season.groupBy("symbol").agg(
-        (F.sum("sxy") / F.sum("sxx")).alias("b"), F.first("n").alias("n"),
+        F.try_divide(F.sum("sxy"), F.sum("sxx")).alias("b"), F.first("n").alias("n"),
         F.collect_list(F.struct("season", "mt", "my")).alias("seasons"))
     steps = per_symbol.select("symbol", "b", "n", "seasons",
                               F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))

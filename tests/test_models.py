@@ -137,3 +137,9 @@ def test_auto_arima_exact_series():
     line = arima.auto_arima(np.arange(100, dtype=float) * 2.0 + 5.0, horizon=3)
     assert (line["p"], line["q"], line["constant"]) == (0, 0, True) and line["d"] >= 1
     assert line["forecast"] == pytest.approx([205.0, 207.0, 209.0])
+
+
+def test_trend_season_short_series_gives_null(spark):
+    df = spark.createDataFrame([("S", [1.0, 2.0, 3.0], [0.0])], TT)
+    rows = FC.trend_season_forecast(df, 5, 3).collect()
+    assert len(rows) == 3 and all(r.forecast is None for r in rows)
