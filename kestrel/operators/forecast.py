@@ -37,7 +37,7 @@ def drift_forecast(tt: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Random walk with drift: ``y_n + h (y_n - y_1) / (n - 1)``."""
     n = F.size("train")
     first, last = F.element_at("train", 1), F.element_at("train", n)
-    drift = (last - first) / (n - 1)
+    drift = F.try_divide(last - first, n - 1)
     f = F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda h: last + h * drift)
     return _explode_steps(tt, ["symbol"], f).select("symbol", "step", "forecast")
 
@@ -68,23 +68,25 @@ def arima_110_forecast(tt: DataFrame, horizon: int = HORIZON) -> DataFrame:
     recursion from ``d_n`` and are summed onto ``y_n``.
     """
     n = F.size("train")
-    d = F.transform(F.sequence(F.lit(2), n),
+    # Differences d_2..d_n (none for a one-point series; sequence() would count down).
+    positions = F.when(n >= 2, F.sequence(F.lit(2), n)).otherwise(F.array().cast("array<int>"))
+    d = F.transform(positions,
                     lambda i: F.element_at("train", i) - F.element_at("train", i - 1))
     base = tt.select("symbol", "train", d.alias("d"), n.alias("n"))
-    x = F.slice("d", 1, F.col("n") - 2)
-    yv = F.slice("d", 2, F.col("n") - 2)
-    m = F.col("n") - 2
+    m = F.greatest(F.col("n") - 2, F.lit(0))
+    x = F.slice("d", 1, m)
+    yv = F.slice("d", 2, m)
     stats = base.select("symbol", "train", "d", x.alias("x"), yv.alias("yv"), m.alias("m"))
-    stats = stats.withColumn("mx", _sum(F.col("x")) / F.col("m")).withColumn(
-        "my", _sum(F.col("yv")) / F.col("m"))
+    stats = stats.withColumn("mx", F.try_divide(_sum(F.col("x")), F.col("m"))).withColumn(
+        "my", F.try_divide(_sum(F.col("yv")), F.col("m")))
     sxx = F.aggregate("x", F.lit(0.0), lambda a, v: a + (v - F.col("mx")) * (v - F.col("mx")))
     sxy = _sum(F.zip_with("x", "yv", lambda a, b: (a - F.col("mx")) * (b - F.col("my"))))
     flat = F.array_min("x") == F.array_max("x")
-    phi = F.when(flat, F.lit(0.0)).otherwise(sxy / sxx)
+    phi = F.when(flat, F.lit(0.0)).otherwise(F.try_divide(sxy, sxx))
     fit = stats.select("symbol", "train", "d", "mx", "my", phi.alias("phi"))
     fit = fit.withColumn("c", F.col("my") - F.col("phi") * F.col("mx"))
     last_y = F.element_at("train", F.size("train"))
-    last_d = F.element_at("d", F.size("d"))
+    last_d = F.when(F.size("d") > 0, F.element_at("d", F.greatest(F.size("d"), F.lit(1))))
     init = F.struct(last_d.alias("e"), last_y.alias("f"), F.array().cast("array<double>").alias("out"))
 
     def step(acc, _h):

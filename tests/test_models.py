@@ -143,3 +143,10 @@ def test_trend_season_short_series_gives_null(spark):
     df = spark.createDataFrame([("S", [1.0, 2.0, 3.0], [0.0])], TT)
     rows = FC.trend_season_forecast(df, 5, 3).collect()
     assert len(rows) == 3 and all(r.forecast is None for r in rows)
+
+
+def test_closed_forms_tolerate_tiny_series(spark):
+    df = spark.createDataFrame([("S", [5.0], [0.0]), ("T", [1.0, 2.0], [0.0])], TT)
+    drift = {(r.symbol, r.step): r.forecast for r in FC.drift_forecast(df, 1).collect()}
+    assert drift[("S", 1)] is None and drift[("T", 1)] == 3.0
+    assert len(FC.arima_110_forecast(df, 2).collect()) == 4
