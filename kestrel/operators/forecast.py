@@ -45,7 +45,7 @@ def drift_forecast(tt: DataFrame, horizon: int = HORIZON) -> DataFrame:
 def ses_level(train: Column, alpha: float) -> Column:
     """Final smoothed level: ``l_1 = y_1``, ``l_t = alpha y_t + (1 - alpha) l_(t-1)``."""
     n = F.size(train)
-    return F.aggregate(F.slice(train, 2, n - 1), F.element_at(train, 1),
+    return F.aggregate(F.slice(train, 2, F.greatest(n - 1, F.lit(0))), F.try_element_at(train, F.lit(1)),
                        lambda acc, y: F.lit(alpha) * y + F.lit(1.0 - alpha) * acc)
 
 

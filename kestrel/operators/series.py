@@ -72,5 +72,6 @@ def holdout_split(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
 def train_test(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """``symbol, train, test``: the arrays split at ``n - horizon``."""
     n = F.size("y")
-    return series.select("symbol", F.slice("y", 1, n - horizon).alias("train"),
-                         F.slice("y", n - horizon + 1, horizon).alias("test"))
+    cut = F.greatest(n - horizon, F.lit(0))
+    return series.select("symbol", F.slice("y", 1, cut).alias("train"),
+                         F.slice("y", cut + 1, horizon).alias("test"))
