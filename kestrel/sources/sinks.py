@@ -83,7 +83,11 @@ def write_sequence_file(df: DataFrame, path: str, key_col: str | None = None) ->
     pairs = df.select(F.coalesce(key, F.lit("")).alias("k"),
                       F.to_csv(F.struct(*[F.col(c) for c in df.columns]),
                                SEQUENCE_CSV_OPTIONS).alias("v"))
-    pairs.rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
+    # Writable classes are named explicitly, so an empty frame writes an empty file set
+    # instead of failing on class inference.
+    pairs.rdd.map(lambda r: (r[0], r[1])).saveAsNewAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        keyClass="org.apache.hadoop.io.Text", valueClass="org.apache.hadoop.io.Text")
 
 
 def read_sequence_file(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
