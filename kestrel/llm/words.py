@@ -7,7 +7,7 @@ a chance of about 1 in 10^19.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -103,9 +103,14 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool
     closes = inside
     closes[:-1] &= ~inside[1:] | cut[1:n]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _power_tables(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up, out=sums[1:])
+    return hashed_words(data, text_starts, starts, ends)
+
+
+def hashed_words(data: np.ndarray, text_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Words:
+    """Words at given places of flat texts."""
+    up, down = _power_tables(max(len(data), 1))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return Words(data, starts, ends, np.searchsorted(starts, text_starts), hashes)
 
@@ -132,14 +137,32 @@ def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
             yield hashes[:0]
 
 
+class Ragged(NamedTuple):
+    """Rows of different lengths: row ``i`` is ``values[starts[i]:starts[i] + lengths[i]]``."""
+
+    values: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def take(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the chosen rows in a row, and where each row ends there."""
+        lengths = self.lengths[which]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.starts[which] - ends + lengths, lengths)
+        places += np.arange(len(places))
+        return self.values[places], ends
+
+
+def ragged(values: np.ndarray, lengths: np.ndarray) -> Ragged:
+    """Rows that follow one another in ``values``."""
+    return Ragged(values, np.cumsum(lengths) - lengths, lengths)
+
+
 def word_strings(words: Words, which: np.ndarray) -> pa.Array:
     """The chosen words as an Arrow string column."""
-    lengths = (words.ends - words.starts)[which]
-    offsets = np.zeros(len(which) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
-    places = np.arange(offsets[-1]) + np.repeat(words.starts[which] - offsets[:-1], lengths)
+    data, ends = Ragged(words.data, words.starts, words.ends - words.starts).take(which)
     return pa.LargeStringArray.from_buffers(
-        len(which), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(words.data[places])))
+        len(which), pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), pa.py_buffer(data))
 
 
 def sum_per_text(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -156,3 +179,39 @@ def distinct_words(words: Words) -> tuple[pa.Array, np.ndarray]:
     """
     _, which, numbers = np.unique(words.hashes, return_index=True, return_inverse=True)
     return word_strings(words, which), numbers
+
+
+class WordMemo:
+    """Remembers what ``encode`` made of each word, so that a task encodes most words only once.
+
+    ``encode`` turns strings into rows of numbers. Past ``most`` words the memory starts afresh,
+    which costs time but changes no result.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], Ragged], most: int = 1_500_000):
+        self.encode, self.most = encode, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.rows = None
+
+    def __call__(self, words: Words) -> tuple[Ragged, np.ndarray]:
+        """All remembered rows, and for every word the number of its row."""
+        hashes, which, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > self.most:
+            self._forget()
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        if self.rows is None or not known.all():
+            new = self.encode(word_strings(words, which[~known]))
+            old = self.rows or ragged(new.values[:0], new.lengths[:0])
+            self.rows = Ragged(np.concatenate([old.values, new.values]),
+                               np.concatenate([old.starts, new.starts + len(old.values)]),
+                               np.concatenate([old.lengths, new.lengths]))
+            numbers = np.arange(len(old.lengths), len(self.rows.lengths))
+            self.numbers = np.insert(self.numbers, at[~known], numbers)
+            self.hashes = np.insert(self.hashes, at[~known], hashes[~known])
+            at = np.searchsorted(self.hashes, hashes)
+        return self.rows, self.numbers[at][inverse]
