@@ -193,7 +193,13 @@ class LicenseScanner:
                         chains[number] = (place - length + 1, place, end, length)
         for number in list(chains):
             close(number)
-        return found
+        # Notices that differ in a word or two cover the same place; the best covered one counts.
+        kept = [one for one in found if one.phrase]
+        for one in sorted(found, key=lambda one: -one.covered):
+            if not one.phrase and all(one.last < other.first or other.last < one.first
+                                      for other in kept if not other.phrase):
+                kept.append(one)
+        return sorted(kept, key=lambda one: (one.first, one.last, one.label))
 
 
 def with_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
