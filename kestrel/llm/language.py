@@ -205,7 +205,8 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
 def drop_unknown_language(docs: DataFrame) -> DataFrame:
     """Keep the documents whose language is recognised; columns stay as they are."""
     models = learn_languages(docs.select("doc_id", "text", "lang"))
-    return with_language(docs, models).where("lang_accepted").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("_row"), "text")
+    return with_language(rows, models).where("lang_accepted").select("_row.*")
 
 
 def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:

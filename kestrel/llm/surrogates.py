@@ -19,6 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.llm.texts import with_text_columns
 
@@ -226,12 +227,10 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
 def hide_personal_data(docs: DataFrame, key: str = "kestrel") -> DataFrame:
     """Documents with surrogates in their texts; columns stay as they are, ``n_chars`` follows the text."""
-    hidden = with_surrogates(docs, key).drop("entities")
-    if "n_chars" in docs.columns:
-        hidden = hidden.selectExpr(*(
-            "cast(if(n_chars is null, null, length(text)) as long) as n_chars" if name == "n_chars" else f"`{name}`"
-            for name in docs.columns))
-    return hidden.to(docs.schema) if hidden.columns == docs.columns else hidden.select(docs.columns)
+    hidden = with_surrogates(docs.select(F.struct("*").alias("_row"), "text"), key)
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return hidden.select(*(
+        new.get(field.name, F.col("_row")[field.name]).cast(field.dataType).alias(field.name) for field in docs.schema))
 
 
 def anonymous_documents(spark: SparkSession, base_dir: str, key: str = "kestrel") -> DataFrame:

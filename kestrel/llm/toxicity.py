@@ -22,7 +22,7 @@ from kestrel.llm.words import ALPHANUMERIC, Words, find_words
 
 NEIGHBOURS = 15
 BLOCK = 64            # examples per block of postings
-LEAST_CONTRAST = 4.0  # standard errors by which a word must be more frequent in toxic examples
+LEAST_CONTRAST = 6.0  # standard errors by which a word must be more frequent in toxic examples
 LEAST_RATIO = 4.0     # and how many times as frequent; long texts hold more of all common words
 DOUBT = 0.5           # weight of the base rate against the votes
 
