@@ -100,13 +100,15 @@ def vote(rule: str) -> Column:
 def fit_rules(signals: DataFrame, rounds: int = 100) -> RuleModel:
     """Estimate how the rules vote on good and on bad documents from how they agree over all rows.
 
-    Rows that fail the base checks are settled already and left out. Starts from the belief that documents with a bad vote are mostly bad. A bad vote never
-    becomes evidence for a good document, nor a good vote for a bad one. Without rows all votes
-    count for nothing and every document is likely good.
+    Rows that fail the base checks are settled already and left out. Starts from the belief that
+    documents with a bad vote are mostly bad. A bad vote never becomes evidence for a good
+    document, nor a good vote for a bad one. Without rows all votes count for nothing and every
+    document is likely good.
     """
     names = list(RULES)
-    patterns = [(row[:-1], row[-1]) for row in signals.where(~base_failed()).select(
-        *(vote(rule).alias(rule) for rule in names)).groupBy(*names).count().collect()]
+    patterns = [(row[:-2], row[-1]) for row in signals.select(
+        *(vote(rule).alias(rule) for rule in names), base_failed().alias("failed")).groupBy(
+        *names, "failed").count().collect() if not row["failed"]]
     chances = [0.1 if -1 in pattern else 0.95 for pattern, _ in patterns]
     model = RuleModel(0.9, {})
     for _ in range(rounds if patterns else 0):
@@ -159,9 +161,9 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
 
     A document with a null or empty text goes.
     """
-    row = docs.select(F.struct("*").alias("_row"), "text")
-    model = fit_rules(with_signals(row))
-    return with_verdict(with_signals(row), model).where("kept").select("_row.*")
+    # Stored, because the signals are read twice and cost more than reading the documents again.
+    signals = stored(with_signals(docs.select(F.struct("*").alias("_row"), "text")).drop("text"), "quality")
+    return with_verdict(signals, fit_rules(signals)).where("kept").select("_row.*")
 
 
 def rated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
