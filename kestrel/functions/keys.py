@@ -10,11 +10,6 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def compose_key(cols, sep: str) -> Column:
-    """Join columns into one key with a separator, e.g. ``tag_term``."""
-    return F.concat_ws(sep, *[_c(c) for c in cols])
-
-
 def month_key(symbol, year, month) -> Column:
     """``symbol#yyyy#MM``: the key of a monthly-return cell."""
     return F.concat_ws("#", _c(symbol), F.lpad(_c(year).cast("string"), 4, "0"),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_RE = r"^[+-]?[0-9]+$"
-COUNTER_RE = r"^-?[0-9]+$"
-YMD_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
+COUNTER_RE = r"^-?[0-9]+\z"
+YMD_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Post timestamps look like 'Thu Mar 12 20:30:21 +0000 2015'. Spark formats but cannot parse
 # the day-of-week field, so it is skipped (not checked) and the rest parsed with its offset.
@@ -20,9 +20,19 @@ def _c(c) -> Column:
 
 
 def decimal_or_null(s) -> Column:
-    """A plain decimal number as DOUBLE (``000`` is 0); NULL for anything else (``null``, ``-``, NaN)."""
+    """A plain decimal number as DOUBLE (``000`` is 0); NULL for anything else (``null``, ``-``, NaN).
+
+    A number too large for a double is NULL too, not infinite.
+    """
     s = _c(s)
-    return F.when(s.rlike(DECIMAL_RE), s.try_cast("double"))
+    return F.when(s.rlike(DECIMAL_RE) & (F.abs(s.try_cast("double")) < float("inf")), s.try_cast("double"))
+
+
+def decimal_text(x) -> Column:
+    """A double as plain decimal text, without exponent, that reads back as the same double."""
+    x = _c(x)
+    plain = F.regexp_replace(F.format_string("%.40f", x), r"\.?0+\z", "")
+    return F.when(x.cast("string").contains("E"), plain).otherwise(x.cast("string"))
 
 
 def integer_or_null(s) -> Column:
@@ -47,16 +57,10 @@ def post_timestamp(s) -> Column:
     """Parse ``EEE MMM dd HH:mm:ss Z yyyy`` (English names, offset applied); NULL if it does not read."""
     s = _c(s)
     return F.when(s.rlike(r"^[A-Za-z]{3} "),
-                  F.try_to_timestamp(F.substring(s, 5, 1 << 20), F.lit(POST_TIME_FORMAT)))
+                  F.try_to_timestamp(F.substr(s, F.lit(5)), F.lit(POST_TIME_FORMAT)))
 
 
 def simple_return(start, end) -> Column:
     """Relative change ``(end - start) / start``; NULL when start is 0."""
     start, end = _c(start), _c(end)
     return F.try_divide(end - start, start)
-
-
-def finite(x) -> Column:
-    """True for a non-NULL, non-NaN, non-infinite double."""
-    x = _c(x)
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))

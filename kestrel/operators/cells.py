@@ -97,12 +97,13 @@ def sum_counters(cells: DataFrame) -> DataFrame:
 
     A value counts when it is an optional ``-`` and decimal digits; others are skipped.
     Every row counts, repeats included. NULL visibility is treated as unlabelled (empty).
-    Returns ``row_key, family, qualifier, visibility, total, ts`` (greatest ts).
+    Returns ``row_key, family, qualifier, visibility, total, ts``: the greatest ts of all the
+    cell's rows, also of those that don't count. A cell without any counting value gives no row.
     """
     vals = cells.select("row_key", "family", "qualifier",
                         F.coalesce(F.col("visibility"), F.lit("")).alias("visibility"),
-                        "ts", counter_value("value").alias("v")).where(F.col("v").isNotNull())
-    return vals.groupBy(*CELL_KEY).agg(F.sum("v").alias("total"), F.max("ts").alias("ts"))
+                        "ts", counter_value("value").alias("v"))
+    return vals.groupBy(*CELL_KEY).agg(F.sum("v").alias("total"), F.max("ts").alias("ts")).where("total is not null")
 
 
 def visible(cells: DataFrame, auths) -> DataFrame:

@@ -10,8 +10,9 @@ forecast from the end of training.
   from per-season centred sums, computed with grouped aggregates. The series arrays are
   already partitioned by symbol, so the per-season and per-symbol aggregations reuse that
   partitioning instead of shuffling again.
-* Fitted smoothing and automatic ARIMA need a numerical search per series; they run in
-  Arrow-batched Pandas UDFs on the bounded training arrays.
+* Automatic ARIMA compares least-squares fits that follow from grouped covariances.
+* Fitted smoothing needs a numerical search per series; it runs in an Arrow-batched Pandas UDF
+  on the bounded training arrays.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators import arima
+from kestrel.operators import smoothing
 
 HORIZON = 10
 PERIOD = 365
@@ -145,7 +146,7 @@ def _fit_ses_batch(train: pd.Series) -> pd.DataFrame:
         if n == 0:
             continue
         y = np.vstack([np.asarray(train.iloc[i], dtype=float) for i in idx])
-        a, lv = arima.fit_ses(y)
+        a, lv = smoothing.fit_ses(y)
         alpha[idx], level[idx] = a, lv
     return pd.DataFrame({"alpha": alpha, "level": level})
 
@@ -154,45 +155,72 @@ _ses_udf = F.pandas_udf(_fit_ses_batch, T.StructType([
     T.StructField("alpha", T.DoubleType()), T.StructField("level", T.DoubleType())]))
 
 
-def auto_arima_forecast(tt: DataFrame, horizon: int = HORIZON, series_per_task: int = 500) -> DataFrame:
-    """Automatic non-seasonal ARIMA per series; returns the order with each forecast.
+def _orders(n: Column) -> Column:
+    """The autoregressive model of smallest AICc for a row of moments over ``n`` observations.
 
-    The fit costs milliseconds of CPU per series but the input is only a few kilobytes per
-    series, so size-based partitioning would pack far too many series into one task. The
-    series are spread by symbol over about one task per ``series_per_task`` series (at least
-    the cluster's default parallelism), counted from the series table first.
+    ``edk`` is the mean of the series (``d`` times differenced) ``k`` steps back, and ``cdab`` the
+    covariance of its values ``a`` and ``b`` steps back. Models without a constant use raw products.
     """
-    spark = tt.sparkSession
-    n_series = tt.count()
-    parts = max(spark.sparkContext.defaultParallelism, -(-n_series // max(1, series_per_task)))
-    spread = tt.select("symbol", "train").repartition(parts, "symbol")
-    fitted = spread.select("symbol", _arima_udf(F.col("train"), F.lit(horizon)).alias("fit"))
+    models = []
+    for d in (0, 1):
+        for constant in (True, False) if d else (True,):
+            def product(a: int, b: int, d: int = d, constant: bool = constant) -> Column:
+                central = F.col(f"c{d}{a}{b}")
+                return central if constant else central + F.col(f"e{d}{a}") * F.col(f"e{d}{b}")
+            one = F.try_divide(product(0, 1), product(1, 1))
+            det = product(1, 1) * product(2, 2) - product(1, 2) * product(1, 2)
+            phi1 = F.try_divide(product(0, 1) * product(2, 2) - product(0, 2) * product(1, 2), det)
+            phi2 = F.try_divide(product(0, 2) * product(1, 1) - product(0, 1) * product(1, 2), det)
+            zero = F.lit(0.0)
+            for p, first, second in ((0, zero, zero), (1, one, zero), (2, phi1, phi2)):
+                error = product(0, 0) - first * product(0, 1) - second * product(0, 2)
+                stable = (F.abs(second) < 1) & (first + second < 1) & (second - first < 1)
+                k = p + constant + 1
+                aicc = n * F.log(F.greatest(error, F.lit(1e-300))) + 2 * k + F.try_divide(F.lit(2.0 * k * (k + 1)), n - k - 1)
+                level = F.col(f"e{d}0") - first * F.col(f"e{d}1") - second * F.col(f"e{d}2") if constant else zero
+                models.append(F.when(stable & (n > k + 1), F.struct(
+                    aicc.alias("aicc"), F.lit(p).alias("p"), F.lit(d).alias("d"), F.lit(constant).alias("constant"),
+                    level.alias("level"), first.alias("first"), second.alias("second"))))
+    return F.array_min(F.array_compact(F.array(*models)))
+
+
+def auto_arima_forecast(tt: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """ARIMA(p, d, 0) with ``p`` up to 2 and ``d`` up to 1, the order chosen per series by AICc.
+
+    All candidates are least-squares fits, so they follow from the means and covariances of
+    neighbouring values, which one grouped aggregation gives. They are compared on the same
+    observations. Returns ``symbol, step, p, d, q, constant, status, forecast``; a series too
+    short for any candidate has status ``failed`` and NULL forecasts.
+    """
+    def back(name: str, by: int) -> Column:
+        return F.get(name, F.col("i") - by)
+
+    points = tt.select("symbol", "train", F.explode_outer(F.when(
+        F.size("train") > 3, F.sequence(F.lit(3), F.size("train") - 1))).alias("i")).select(
+        "symbol", *(back("train", k).alias(f"z0{k}") for k in range(3)),
+        *((back("train", k) - back("train", k + 1)).alias(f"z1{k}") for k in range(3)))
+    moments = points.groupBy("symbol").agg(
+        F.count("z00").cast("double").alias("n"),
+        *(F.avg(f"z{d}{k}").alias(f"e{d}{k}") for d in (0, 1) for k in range(3)),
+        *(F.covar_pop(f"z{d}{a}", f"z{d}{b}").alias(f"c{d}{a}{b}") for d in (0, 1) for a in range(3) for b in range(a, 3)))
+    chosen = moments.select("symbol", _orders(F.col("n")).alias("m")).join(tt.select("symbol", "train"), "symbol")
+    last = [F.try_element_at("train", F.lit(-1 - k)) for k in range(3)]
+    differenced = F.col("m.d") == 1
+    start = F.struct(F.when(differenced, last[0] - last[1]).otherwise(last[0]).alias("one"),
+                     F.when(differenced, last[1] - last[2]).otherwise(last[1]).alias("two"),
+                     last[0].alias("y"), F.array().cast("array<double>").alias("path"))
+
+    def step(state: Column, _: Column) -> Column:
+        new = F.col("m.level") + F.col("m.first") * state["one"] + F.col("m.second") * state["two"]
+        y = F.when(differenced, state["y"] + new).otherwise(new)
+        return F.struct(new.alias("one"), state["one"].alias("two"), y.alias("y"),
+                        F.concat(state["path"], F.array(y)).alias("path"))
+
+    path = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step, lambda state: state["path"])
+    status = F.when(F.col("m").isNull(), "failed").otherwise("ok")
     return _explode_steps(
-        fitted, ["symbol", F.col("fit.p").alias("p"), F.col("fit.d").alias("d"),
-                 F.col("fit.q").alias("q"), F.col("fit.constant").alias("constant"),
-                 F.col("fit.status").alias("status")], F.col("fit.forecast")).select(
-        "symbol", "step", "p", "d", "q", "constant", "status", "forecast")
-
-
-ARIMA_FIT_SCHEMA = T.StructType([
-    T.StructField("p", T.IntegerType()), T.StructField("d", T.IntegerType()),
-    T.StructField("q", T.IntegerType()), T.StructField("constant", T.BooleanType()),
-    T.StructField("aicc", T.DoubleType()), T.StructField("forecast", T.ArrayType(T.DoubleType())),
-    T.StructField("status", T.StringType())])
-
-
-def _fit_arima_batch(train: pd.Series, horizon: pd.Series) -> pd.DataFrame:
-    rows = []
-    for values, h in zip(train, horizon):
-        try:
-            rows.append(arima.auto_arima(np.asarray(values, dtype=float), int(h)))
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError, OverflowError):
-            rows.append({"p": None, "d": None, "q": None, "constant": None, "aicc": None,
-                         "forecast": [None] * int(h), "status": "failed"})
-    return pd.DataFrame(rows, columns=["p", "d", "q", "constant", "aicc", "forecast", "status"])
-
-
-_arima_udf = F.pandas_udf(_fit_arima_batch, ARIMA_FIT_SCHEMA)
+        chosen, ["symbol", "m.p", "m.d", F.when(F.col("m").isNotNull(), 0).alias("q"), "m.constant", status.alias("status")],
+        path).select("symbol", "step", "p", "d", "q", "constant", "status", "forecast")
 
 
 def holdout_scores(forecasts: DataFrame, tt: DataFrame, model: str | None = None) -> DataFrame:

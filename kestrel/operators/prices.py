@@ -98,21 +98,6 @@ def month_boundary_rows(prices: DataFrame) -> DataFrame:
                      F.col("end_price").alias("adj_close")))))
 
 
-def boundary_rows(points: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Join-back form: the point rows that fall on a month's first or last day.
-
-    ``points`` has ``symbol, year, month, day, adj_close``; ``bounds`` has
-    ``symbol, year, month, min_day, max_day``. Kept for the staged SQL job, which
-    materialises each stage; :func:`month_start_end` answers the same question in one pass.
-    """
-    joined = points.join(bounds, ["symbol", "year", "month"], "inner")
-    first = joined.where(F.col("day") == F.col("min_day")).select(
-        "symbol", "year", "month", F.lit("first").alias("side"), "day", "adj_close")
-    last = joined.where(F.col("day") == F.col("max_day")).select(
-        "symbol", "year", "month", F.lit("last").alias("side"), "day", "adj_close")
-    return first.unionByName(last)
-
-
 def monthly_price_bags(prices: DataFrame) -> DataFrame:
     """Each symbol-month's counted days as one list of ``(day, adj_close)`` sorted by day.
 

@@ -12,10 +12,9 @@ matter how large the table or any symbol in it grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.cells import ordinals_within_key
 from kestrel.operators.prices import daily_closes
 
 # A complete series has 754 daily rows; the last 10 are held out; seasons repeat every 365 rows.
@@ -42,12 +41,12 @@ def complete_series(prices: DataFrame, n_obs: int = N_OBS) -> DataFrame:
 
 def index_series(prices: DataFrame, period: int = PERIOD) -> DataFrame:
     """``symbol, date, t, season, y``: counted rows in date order, ``t`` from 1 and
-    ``season = (t - 1) mod period + 1``. Numbering is skew-safe (see
-    :func:`kestrel.operators.cells.ordinals_within_key`)."""
+    ``season = (t - 1) mod period + 1``. A series has one row per trading day at most, so each is
+    numbered in one window."""
     daily = daily_closes(prices)
-    numbered = ordinals_within_key(daily, "symbol", ["date"], name="pos")
-    t = (F.col("pos") + 1).cast("int")
-    return numbered.select("symbol", "date", t.alias("t"),
+    numbered = daily.withColumn("t", F.row_number().over(Window.partitionBy("symbol").orderBy("date")))
+    t = F.col("t")
+    return numbered.select("symbol", "date", "t",
                            (F.pmod(t - 1, F.lit(period)) + 1).cast("int").alias("season"),
                            F.col("adj_close").alias("y"))
 

@@ -19,7 +19,7 @@ from kestrel.operators import ranking as R
 from kestrel.operators import terms as T
 from kestrel.operators import volatility as V
 from kestrel.plans.posts import POSTS_SQL
-from kestrel.session import job_dir, spread_for_cpu
+from kestrel.session import cut_lineage, job_dir
 from kestrel.sources import key_values as KV
 from kestrel.sources import posts as PS
 from kestrel.tables import SCHEMAS, read_table
@@ -41,10 +41,11 @@ COUNTER_SCHEMA = SCHEMAS["counter_cells"]
 
 SUM_COUNTERS_SQL = r"""
 SELECT row_key, family, qualifier, coalesce(visibility, '') AS visibility,
-       CAST(sum(TRY_CAST(value AS BIGINT)) AS BIGINT) AS total, max(ts) AS ts
+       CAST(sum(CASE WHEN regexp_full_match(value, '-?[0-9]+') THEN TRY_CAST(value AS BIGINT) END) AS BIGINT) AS total,
+       max(ts) AS ts
 FROM counter_cells
-WHERE regexp_matches(value, '^-?[0-9]+$') AND TRY_CAST(value AS BIGINT) IS NOT NULL
-GROUP BY 1, 2, 3, 4"""
+GROUP BY 1, 2, 3, 4
+HAVING total IS NOT NULL"""
 
 VISIBLE_COUNTER_CELLS_SQL = """
 SELECT * FROM counter_cells WHERE visibility IS NULL OR visibility = '' OR visibility IN ('east')"""
@@ -216,7 +217,7 @@ def reader_counter_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _term_count_table(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     """Append this run's labelled term-count cells and return the whole counter table."""
-    posts = PS.parse_posts(spread_for_cpu(read_table(spark, base_dir, "post_lines")), "lenient")
+    posts = PS.parse_posts(read_table(spark, base_dir, "post_lines"), "lenient")
     labelled = T.label_counts(T.term_counts(posts, T.TERMS), read_table(spark, base_dir, "tag_groups"))
     now = F.unix_millis(F.current_timestamp())
     load = labelled.select(
@@ -305,7 +306,7 @@ def volatility_from_price_cells(spark: SparkSession, base_dir: str, k: int = K,
     prices = (rows.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
               .select("symbol", date.alias("date"), F.col("price").alias("adj_close"))
               .where(F.col("date").isNotNull()))
-    returns = V.monthly_returns(prices)
+    returns = cut_lineage(V.monthly_returns(prices))  # both tables below are made of it
     C.store_name_price(V.return_cells_frame(returns), "xi", f"{out}/xi_table")
     vol = V.symbol_volatility(returns)
     vol_frame = vol.where(F.col("volatility").isNotNull()).select(
@@ -356,7 +357,7 @@ def ingest_key_values(spark: SparkSession, base_dir: str, ts: int = INGEST_TS,
     the table folder.
     """
     out = out_dir or job_dir(spark, "ingest_key_values")
-    KV.key_value_rejects(_ingest_lines(spark, base_dir)).write.parquet(f"{out}/rejects")
+    KV.key_value_rejects(_ingest_lines(spark, base_dir)).write.mode("append").parquet(f"{out}/rejects")
     C.write_range_files(_ingest_cells(spark, base_dir, ts), f"{out}/table",
                         ["row_key", "family", "qualifier"])
     back = spark.read.schema(C.CELL_SCHEMA + ", range_id INT").parquet(f"{out}/table")

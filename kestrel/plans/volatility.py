@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions import date_key
+from kestrel.functions import date_key, decimal_text
 from kestrel.operators import prices as P
 from kestrel.operators import ranking as R
 from kestrel.operators import volatility as V
@@ -363,7 +363,7 @@ def price_rows_to_cells(spark: SparkSession, base_dir: str, out_dir: str | None
     rows = daily.select(
         date_key("symbol", "date").alias("row_key"), "symbol",
         F.date_format("date", "yyyy").alias("yr"), F.date_format("date", "MM").alias("mm"),
-        F.date_format("date", "dd").alias("dd"), F.col("adj_close").cast("string").alias("price"))
+        F.date_format("date", "dd").alias("dd"), decimal_text("adj_close").alias("price"))
     cells = C.to_cells(rows, "row_key", [("stock", "name", "symbol"), ("time", "yr", "yr"),
                                          ("time", "mm", "mm"), ("time", "dd", "dd"),
                                          ("price", "price", "price")])
@@ -416,11 +416,14 @@ VOLATILITY_STAGE_STATEMENTS = [
         SELECT r.symbol, r.year, r.month, r.xi, pow(r.xi - m.mean_xi, 2) AS sq
         FROM {returns} r JOIN {means} m ON r.symbol = m.symbol"""),
     ("totals", """
-        SELECT symbol, sum(sq) AS sum_sq, count(*) AS n_months, count(xi) AS n_valid
+        SELECT symbol, sum(sq) AS sum_sq, count(*) AS n_months, count(xi) AS n_valid,
+               min(xi) AS min_xi, max(xi) AS max_xi
         FROM {sq_devs} GROUP BY symbol"""),
     ("volatility", """
         SELECT symbol, n_months,
-               CASE WHEN n_valid = n_months THEN sqrt(sum_sq / (n_months - 1)) END AS volatility
+               -- Equal returns have no spread, whatever rounding left in their deviations.
+               CASE WHEN n_valid = n_months AND min_xi = max_xi THEN 0D
+                    WHEN n_valid = n_months THEN sqrt(sum_sq / (n_months - 1)) END AS volatility
         FROM {totals} WHERE n_months >= 2"""),
 ]
 

@@ -70,21 +70,6 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def spread_for_cpu(df):
-    """Spread CPU-heavy row work over the session's cores when the input is too coarse.
-
-    A table stored as one large row group scans as a single task, so per-row work such
-    as regular expressions over long texts would run on one core. When the scan yields
-    fewer partitions than the session's default parallelism, rows are dealt round-robin
-    over that many partitions; large inputs, which already split into many scan tasks,
-    pass through untouched (no shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def cut_lineage(df):
     """Materialise ``df`` once in the shared folder and continue from the stored copy.
 

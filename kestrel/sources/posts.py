@@ -69,24 +69,20 @@ CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "ignoreLeadingWhi
 
 def write_posts_csv(posts: DataFrame, path: str, tag_col: str = "tag",
                     timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-                    mode: str = "errorifexists", files_per_tag: int | None = 8) -> None:
+                    mode: str = "errorifexists") -> None:
     """Write ``created_at,text`` as quoted CSV, one folder per tag (``tag=<name>``).
 
     Text holding commas, quotes or line breaks is quoted with doubled quotes, so every
     post survives a read back, unlike unquoted ``created_at,text`` files.
 
-    Rows are first clustered by tag and a hash bucket of the whole input row (``files_per_tag``
-    buckets), so each tag's folder gets a bounded number of files instead of one per
-    writing task, and a tag holding a large share of the posts is still written by several
-    tasks. Pass the posts with their source position columns (batch, file, line or
-    response, position) so that repeated posts hash apart too; only ``tag, created_at,
-    text`` are written. ``files_per_tag=None`` writes straight from the current partitions.
+    Rows are first put in order of tag and of a hash of the whole input row, and that order is
+    cut into equal ranges. So a tag gets as many files as its share of the posts asks for: a
+    small one shares a task with others, and a very large one is written by many. Pass the
+    posts with their source position columns (batch, file, line or response, position) so
+    that repeated posts hash apart too; only ``tag, created_at, text`` are written.
     """
     cols = [tag_col, "created_at", "text"]
-    frame = posts
-    if files_per_tag:
-        bucket = F.pmod(F.xxhash64(*posts.columns), F.lit(files_per_tag))
-        frame = frame.repartition(F.col(tag_col), bucket)
+    frame = posts.repartitionByRange(F.col(tag_col), F.xxhash64(*posts.columns))
     (frame.select(*cols).write.mode(mode)
      .options(**CSV_OPTIONS).option("timestampFormat", timestamp_format)
      .partitionBy(tag_col).csv(path))
@@ -105,7 +101,8 @@ def read_posts_csv(spark: SparkSession, path: str, created_at_type: str = "TIMES
     stamp = F.when(F.col("created_at") != "", F.col("created_at"))
     if created_at_type.upper() == "TIMESTAMP":
         stamp = F.to_timestamp(stamp, timestamp_format)
-    return raw.select("tag", stamp.alias("created_at"), "text")
+    # A folder name can't be empty, so Spark writes an empty tag as one of no value.
+    return raw.select(F.coalesce("tag", F.lit("")).alias("tag"), stamp.alias("created_at"), "text")
 
 
 # A null marker no field can equal, so empty fields read as empty strings.

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from kestrel.operators import arima
 from kestrel.operators import forecast as FC
+from kestrel.operators import smoothing
 
 TT = "symbol STRING, train ARRAY<DOUBLE>, test ARRAY<DOUBLE>"
 
@@ -23,7 +23,7 @@ def _ses_sse(y, a):
 def test_ses_fit_reaches_grid_minimum(seed):
     rng = np.random.default_rng(seed)
     y = np.cumsum(rng.normal(0, 1, 300)) + rng.normal(0, 2, 300) + 50
-    alpha, level = arima.fit_ses(y[None, :])
+    alpha, level = smoothing.fit_ses(y[None, :])
     grid = np.linspace(0, 1, 2001)
     sses = [_ses_sse(y, a)[0] for a in grid]
     best = grid[int(np.argmin(sses))]
@@ -72,46 +72,37 @@ def test_arima_110_matches_least_squares(spark):
     assert [r.forecast for r in rows] == pytest.approx(want, rel=1e-9)
 
 
-def test_auto_arima_recovers_ar1():
-    rng = np.random.default_rng(11)
-    e = rng.normal(0, 1, 800)
-    x = np.zeros(800)
-    for t in range(1, 800):
-        x[t] = 0.7 * x[t - 1] + e[t]
-    fit = arima.auto_arima(x + 20, horizon=5)
-    assert fit["d"] == 0 and fit["status"] == "ok"
-    c, phi, theta, _, _ = arima._fit_css(x + 20, 1, 0, True)
-    assert phi[0] == pytest.approx(0.7, abs=0.08)
-    assert len(fit["forecast"]) == 5
-
-
-def test_auto_arima_random_walk_with_drift():
-    rng = np.random.default_rng(2)
-    y = np.cumsum(rng.normal(0.5, 1, 744)) + 100
-    fit = arima.auto_arima(y, horizon=10)
-    assert fit["d"] == 1
-    steps = np.diff([y[-1]] + fit["forecast"])
-    assert np.all(steps > 0)
+def _fit(spark, values, horizon=5):
+    df = spark.createDataFrame([("S", [float(v) for v in values], [0.0])], TT)
+    return FC.auto_arima_forecast(df, horizon).orderBy("step").collect()
 
 
-def test_auto_arima_on_spark(spark):
-    rng = np.random.default_rng(9)
-    series = [(f"S{i}", [float(v) for v in np.cumsum(rng.normal(0, 1, 200)) + 50], [0.0]) for i in range(3)]
-    rows = FC.auto_arima_forecast(spark.createDataFrame(series, TT), 4).collect()
-    assert len(rows) == 12 and all(r.status == "ok" and r.forecast is not None for r in rows)
+@pytest.mark.parametrize("phi", [(0.7,), (0.5, 0.3)])
+def test_auto_arima_recovers_the_order(spark, phi):
+    rng = np.random.default_rng(11)
+    x = np.zeros(2000)
+    for t in range(2, 2000):
+        x[t] = sum(c * x[t - 1 - k] for k, c in enumerate(phi)) + rng.normal()
+    fit = _fit(spark, x + 20)
+    assert (fit[0].p, fit[0].d, fit[0].q, fit[0].constant) == (len(phi), 0, 0, True)
+    back = np.stack([x[2 - k:len(x) - k] for k in range(1, len(phi) + 1)] + [np.ones(len(x) - 2)], axis=1)
+    c = np.linalg.lstsq(back, x[2:], rcond=None)[0]
+    want = sum(c[k] * x[-1 - k] for k in range(len(phi))) + c[-1] + 20
+    assert fit[0].forecast == pytest.approx(want, abs=0.02)
+
+
+def test_auto_arima_random_walk_with_drift(spark):
+    rng = np.random.default_rng(2)
+    fit = _fit(spark, np.cumsum(rng.normal(0.5, 0.3, 744)) + 100)
+    assert fit[0].d == 1 and fit[0].constant
+    assert all(b.forecast > a.forecast for a, b in zip(fit, fit[1:]))
 
 
-def test_arima_orders_match_direct_fits(spark, data_root):
-    from kestrel.operators import series as SR
-    from kestrel.plans import forecast as plans
-    from kestrel.tables import read_table
-    base = f"{data_root}/sf0.01"
-    got = {r.symbol: (r.p, r.d, r.q, r.constant) for r in plans.arima_orders(spark, base).collect()}
-    tt = SR.train_test(SR.series_arrays(read_table(spark, base, "quotes")), 10).collect()
-    assert len(got) == len(tt) > 0
-    for r in tt:
-        fit = arima.auto_arima(np.asarray(r.train, dtype=float), 10)
-        assert got[r.symbol] == (fit["p"], fit["d"], fit["q"], fit["constant"])
+def test_auto_arima_exact_and_short_series(spark):
+    assert [r.forecast for r in _fit(spark, [8.0] * 50, 3)] == [8.0, 8.0, 8.0]
+    assert [r.forecast for r in _fit(spark, np.arange(100) * 2.0 + 5, 3)] == pytest.approx([205.0, 207.0, 209.0])
+    short = _fit(spark, [1.0, 2.0], 2)
+    assert [(r.status, r.forecast) for r in short] == [("failed", None)] * 2
 
 
 def test_backtest_best_lists_come_from_the_scores(spark, data_root):
@@ -130,15 +121,6 @@ def test_backtest_best_lists_come_from_the_scores(spark, data_root):
     assert all(r.mae is None or abs(r.mae - r.sae / 10) < 1e-12 for r in scores)
 
 
-def test_auto_arima_exact_series():
-    flat = arima.auto_arima(np.full(100, 8.0), horizon=3)
-    assert (flat["p"], flat["d"], flat["q"], flat["constant"]) == (0, 0, 0, True)
-    assert flat["forecast"] == [8.0, 8.0, 8.0]
-    line = arima.auto_arima(np.arange(100, dtype=float) * 2.0 + 5.0, horizon=3)
-    assert (line["p"], line["q"], line["constant"]) == (0, 0, True) and line["d"] >= 1
-    assert line["forecast"] == pytest.approx([205.0, 207.0, 209.0])
-
-
 def test_trend_season_short_series_gives_null(spark):
     df = spark.createDataFrame([("S", [1.0, 2.0, 3.0], [0.0])], TT)
     rows = FC.trend_season_forecast(df, 5, 3).collect()

@@ -41,7 +41,7 @@ def test_family_scan_pushes_the_filter(spark, data_root):
 PYTHON_OPERATORS = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                     "PythonMapInArrow", "FlatMapCoGroupsInPandas")
 # Jobs whose per-series model fits run in Arrow-batched Pandas UDFs.
-MODEL_FIT_JOBS = {"ses_forecast_fitted", "arima_auto_forecast", "arima_orders"}
+MODEL_FIT_JOBS = {"ses_forecast_fitted"}
 
 
 def _pure_jobs():
