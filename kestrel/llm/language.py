@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import is_held_out, with_text_columns
+from kestrel.llm.texts import is_held_out, sample_ids, with_text_columns
 from kestrel.llm.words import distinct_words, find_words, sum_per_text
 
 ORDER = 5
@@ -141,10 +141,8 @@ def learn_languages(examples: DataFrame, per_language: int = 400) -> LanguageMod
     without text or language are left out. Every fifth document of the sample isn't learned from
     but sets the language's limit for rejection.
     """
-    order = F.expr("row_number() over (partition by lang order by xxhash64(doc_id), doc_id)")
-    examples = examples.where("lang is not null and text is not null")
-    chosen = examples.select("doc_id", "lang").withColumn("place", order).where(F.col("place") <= per_language)
-    rows = examples.join(F.broadcast(chosen.select("doc_id", "lang", "place")), ["doc_id", "lang"]).select(
+    examples = examples.where("lang is not null and text is not null and doc_id is not null")
+    rows = examples.join(F.broadcast(sample_ids(examples, "lang", per_language)), ["doc_id", "lang"]).select(
         "lang", "place", "text").toPandas()
     languages, models, limits = [], [], []
     for language, texts in rows.sort_values(["lang", "place", "text"]).groupby("lang"):

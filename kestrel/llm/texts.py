@@ -35,3 +35,16 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], list], adde
 def is_held_out(parts: int, part: int) -> Column:
     """Whether a document belongs to the ``part`` of ``parts`` that nothing is learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def sample_ids(examples: DataFrame, label: str, most: int) -> DataFrame:
+    """``doc_id, label, place``: at most ``most`` documents of each label, those of smallest hashed ``doc_id``.
+
+    Documents are ranked within parts of a label first, so that a very common label isn't ranked
+    by one task.
+    """
+    ids = examples.select("doc_id", label).distinct().withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
+    order = "order by xxhash64(doc_id), doc_id"
+    ids = ids.withColumn("place", F.expr(f"row_number() over (partition by {label}, _part {order})"))
+    ids = ids.where(F.col("place") <= most).drop("place", "_part")
+    return ids.withColumn("place", F.expr(f"row_number() over (partition by {label} {order})")).where(F.col("place") <= most)

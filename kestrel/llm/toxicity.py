@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import is_held_out, with_text_columns
+from kestrel.llm.texts import is_held_out, sample_ids, with_text_columns
 from kestrel.llm.words import ALPHANUMERIC, Words, find_words
 
 NEIGHBOURS = 15
@@ -120,9 +120,8 @@ def learn_toxicity(examples: DataFrame, per_label: int = 2000) -> ToxicExamples:
     """
     examples = examples.where("text is not null and toxic in (0, 1) and doc_id is not null")
     base_rate = examples.agg(F.avg("toxic")).first()[0]
-    order = F.expr("row_number() over (partition by toxic order by xxhash64(doc_id), doc_id)")
-    chosen = examples.select("doc_id", "toxic").distinct().withColumn("place", order).where(F.col("place") <= per_label)
-    rows = examples.join(F.broadcast(chosen.select("doc_id", "toxic")), ["doc_id", "toxic"]).toPandas()
+    rows = examples.join(F.broadcast(sample_ids(examples, "toxic", per_label)), ["doc_id", "toxic"]).select(
+        "doc_id", "toxic", "text").toPandas()
     rows = rows.sort_values(["doc_id", "toxic", "text"])
     return ToxicExamples(rows["doc_id"].to_numpy(np.int64), pa.array(rows["text"], pa.string()),
                          rows["toxic"].to_numpy(np.int64), base_rate or 0.0)

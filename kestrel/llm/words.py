@@ -124,7 +124,7 @@ def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
     folded = mix(hashes + np.uint64(size))
     rolled = folded.copy()
     for k in range(1, size):
-        rolled[:n - k] = mix(rolled[:n - k] * np.uint64(3) + hashes[k:])
+        rolled[:max(n - k, 0)] = mix(rolled[:max(n - k, 0)] * np.uint64(3) + hashes[k:])
     for first, last in zip(words.firsts[:-1].tolist(), words.firsts[1:].tolist()):
         if last - first >= size:
             yield np.unique(rolled[first:last - size + 1])
@@ -188,7 +188,7 @@ class WordMemo:
     which costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], Ragged], most: int = 1_500_000):
+    def __init__(self, encode: Callable[[pa.Array], Ragged], most: int = 700_000):
         self.encode, self.most = encode, most
         self._forget()
 
