@@ -10,7 +10,9 @@ How a link is found:
 3. Sets that share such a shingle and lie in the same or the next size band form a tile.
    Inside a tile, 512-bit parity signatures are compared: every differing bit stands for at
    least one shingle that only one of the two sets has, which bounds the overlap from above.
-4. Pairs that the bound can't rule out are settled by intersecting the sorted hash arrays.
+4. Pairs left over are compared by longer signatures, of at least one bit per shingle, which
+   also tell long texts apart. Only what these can't rule out is settled by intersecting the
+   sorted hash arrays, which are 64 times as large.
 
 A large group of near copies would make nearly all pairs of a tile survive. So each tile first
 links its sets to the tile's smallest member only; after that, only pairs whose ends are still
@@ -51,26 +53,27 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     spread = _shingle_spread(docs, shingle_words)
     sets = stored(docs.mapInArrow(
         _signer(spread, shingle_words, percent),
-        "doc_id long, n_shingles long, digest long, digest2 long, bits array<long>, rare array<long>"),
+        "doc_id long, n_shingles long, digest long, digest2 long, bits array<long>, "
+        "long_bits binary, rare array<long>"),
         "near-duplicates")
     nodes = stored(sets.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "digest2").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
-        F.first("bits").alias("bits"), F.first("rare").alias("rare")), "near-duplicates")
+        F.first("bits").alias("bits"), F.first("long_bits").alias("long_bits"), F.first("rare").alias("rare")), "near-duplicates")
 
     entries = nodes.select("node", "n", F.explode("rare").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) if percent < 100 else F.col("n"))
     entries = stored(entries.join(shared, "shingle").withColumn("band", band.cast("long")), "near-duplicates")
 
-    signatures = nodes.select("node", "n", "bits")
+    signatures = nodes.select("node", "n", "bits", "long_bits")
     first = entries.groupBy("shingle", "band").agg(F.min("node").alias("a"))
     spokes = (entries.join(first, ["shingle", "band"]).where("node != a")
               .select("a", F.col("node").alias("b")).distinct())
-    links = stored(_settled(docs, _bounded(spokes, signatures, percent), shingle_words, percent), "near-duplicates")
+    links = stored(_settled(docs, _bounded(spokes, signatures, percent), signatures, shingle_words, percent), "near-duplicates")
     found = connected_components(links)
 
     rest = _tile_pairs(entries, found, signatures, percent)
-    more = _settled(docs, rest, shingle_words, percent)
+    more = _settled(docs, rest, signatures, shingle_words, percent)
     found = connected_components(links.unionByName(more))
 
     same_set = nodes.select("digest", "digest2", "node").join(found, "node", "left").select(
@@ -123,7 +126,7 @@ def _signer(spread: np.ndarray, shingle_words: int, percent: int):
         for batch in batches:
             ids, done = batch.column("doc_id"), 0
             for texts in slices(batch.column("text")):
-                sizes, digests, bits, rare = [], [], [], []
+                sizes, digests, bits, long_bits, rare = [], [], [], [], []
                 for found in shingle_sets(find_words(texts, lower=True), shingle_words):
                     n = len(found)
                     must_share = -(-percent * n // 100)
@@ -133,13 +136,16 @@ def _signer(spread: np.ndarray, shingle_words: int, percent: int):
                     sizes.append(n)
                     digests.append((found.sum(dtype=np.uint64), np.bitwise_xor.reduce(found * found)))
                     bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    length = max(512, 1 << n.bit_length())
+                    odd = np.bincount((found % np.uint64(length)).astype(np.int64), minlength=length) & 1
+                    long_bits.append(np.packbits(odd.astype(np.uint8)).tobytes())
                     rare.append(found[order].view(np.int64))
                 digests = np.array(digests, np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(done, len(texts)), pa.array(sizes, pa.int64()),
                     pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-                    _lists(bits), _lists(rare)],
-                    ["doc_id", "n_shingles", "digest", "digest2", "bits", "rare"])
+                    _lists(bits), pa.array(long_bits, pa.binary()), _lists(rare)],
+                    ["doc_id", "n_shingles", "digest", "digest2", "bits", "long_bits", "rare"])
                 done += len(texts)
 
     return sign
@@ -184,9 +190,24 @@ def _tile_pairs(entries: DataFrame, found: DataFrame, signatures: DataFrame, per
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
 
 
-def _settled(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _settled(docs: DataFrame, pairs: DataFrame, signatures: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs of documents whose shingle sets overlap enough, by exact intersection."""
-    pairs = stored(pairs, "near-duplicates")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a_n, b_n, left, right in zip(*(batch.column(name).to_pylist() for name in ("a_n", "b_n", "a_long", "b_long"))):
+                left, right = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+                # The parities of a longer signature add up to those of a shorter one.
+                right = np.bitwise_xor.reduce(right.reshape(-1, len(left)), axis=0)
+                differing = int(np.bitwise_count(left ^ right).sum())
+                keep.append(100 * (a_n + b_n - differing) >= percent * (a_n + b_n + differing))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    for side in ("a", "b"):
+        pairs = pairs.join(signatures.select(
+            F.col("node").alias(side), F.col("n").alias(f"{side}_n"), F.col("long_bits").alias(f"{side}_long")), side)
+    pairs = stored(pairs.mapInArrow(compare, "a long, b long"), "near-duplicates")
     ends = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
