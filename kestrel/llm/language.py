@@ -137,7 +137,7 @@ def _bits(model: CharacterModel, symbols: Symbols) -> np.ndarray:
 def learn_languages(examples: DataFrame, per_language: int = 400) -> LanguageModels:
     """Learn from ``examples (doc_id, text, lang)``, at most ``per_language`` documents of each language.
 
-    The sample is the same in every run: the documents whose hashed ``doc_id`` is smallest. Rows
+    The sample is the same in every run. Rows
     without text or language are left out. Every fifth document of the sample isn't learned from
     but sets the language's limit for rejection.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,14 +37,13 @@ def is_held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
-def sample_ids(examples: DataFrame, label: str, most: int) -> DataFrame:
-    """``doc_id, label, place``: at most ``most`` documents of each label, those of smallest hashed ``doc_id``.
+def sample_ids(examples: DataFrame, label: str, most: int, parts: int = 20) -> DataFrame:
+    """``doc_id, label, place``: a sample of at most ``most`` documents of each label, the same in every run.
 
-    Documents are ranked within parts of a label first, so that a very common label isn't ranked
-    by one task.
+    A label's documents are dealt into ``parts`` by hash, and each part gives its documents of
+    smallest hash, numbered by ``place``. So a very common label isn't ranked by one task.
     """
-    ids = examples.select("doc_id", label).distinct().withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
-    order = "order by xxhash64(doc_id), doc_id"
-    ids = ids.withColumn("place", F.expr(f"row_number() over (partition by {label}, _part {order})"))
-    ids = ids.where(F.col("place") <= most).drop("place", "_part")
-    return ids.withColumn("place", F.expr(f"row_number() over (partition by {label} {order})")).where(F.col("place") <= most)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    order = Window.partitionBy(label, "_part").orderBy(F.hash("doc_id"), "doc_id")
+    ids = examples.select("doc_id", label).distinct().withColumn("_part", part)
+    return ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most // parts).drop("_part")

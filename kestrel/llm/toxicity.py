@@ -115,7 +115,7 @@ def _counts(words: Words, n: int, known: np.ndarray | None = None) -> tuple[np.n
 def learn_toxicity(examples: DataFrame, per_label: int = 2000) -> ToxicExamples:
     """Index examples from ``examples (doc_id, text, toxic)``, at most ``per_label`` of each label.
 
-    The sample is the same in every run: the documents whose hashed ``doc_id`` is smallest. The
+    The sample is the same in every run. The
     base rate is that of all labelled rows. Rows without text or label are left out.
     """
     examples = examples.where("text is not null and toxic in (0, 1) and doc_id is not null")
