@@ -30,6 +30,7 @@ from kestrel.llm.words import Ragged, WordMemo, find_words, ragged
 WINDOW = 4096
 FREQUENT = 48       # lengths that the three-part combinations are built from
 SLICES = 64         # parts in which documents of one length are numbered
+WORDS_AT_ONCE = 4096    # words given to the tokenizer in one call
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 2, window: int = WINDOW,
@@ -75,9 +76,14 @@ def _word_encoder(tokenizer_file: str):
     tokenizer.encode_special_tokens = True
 
     def encode(words: pa.Array) -> Ragged:
-        rows = [row.ids for row in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
-        lengths = np.array([len(row) for row in rows], np.int64)
-        return ragged(np.fromiter((k for row in rows for k in row), np.int32, lengths.sum()), lengths)
+        values, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        # The tokenizer's own results are many times as large as the ids, so few are held at once.
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = words.slice(first, WORDS_AT_ONCE).to_pylist()
+            rows = [row.ids for row in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            lengths.append(np.array([len(row) for row in rows], np.int64))
+            values.append(np.fromiter((k for row in rows for k in row), np.int32, lengths[-1].sum()))
+        return ragged(np.concatenate(values), np.concatenate(lengths))
 
     return encode
 
