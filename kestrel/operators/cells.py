@@ -266,3 +266,24 @@ def write_range_files(cells: DataFrame, path: str, sort_cols, mode: str = "appen
     (salted.repartitionByRange("range_id", *sort_cols, "_salt")
      .sortWithinPartitions("range_id", *sort_cols).drop("_salt")
      .write.mode(mode).partitionBy("range_id").parquet(path))
+
+
+def even_splits(df: DataFrame, key: str, ranges: int) -> DataFrame:
+    """``split``: the keys that cut ``df`` into up to ``ranges`` key ranges of about equal row counts.
+
+    Split ``i`` is the smallest key with at least ``i / ranges`` of all rows at or below it; a very
+    common key serves as one split however many it stands for. Rows are counted per key first,
+    then summed up within slices of the key order.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = cut_lineage(counts.repartitionByRange(key).withColumn("_pid", F.spark_partition_id()))
+    slices = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per slice: windows and a broadcast bounded by the number of slices.
+    offsets = ranged.groupBy("_pid").agg(F.sum("_n").alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(slices), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy()).alias("_all"))
+    upto = F.sum("_n").over(Window.partitionBy("_pid").orderBy(key))
+    summed = ranged.withColumn("_upto", upto).join(F.broadcast(offsets), "_pid").withColumn(
+        "_upto", F.col("_upto") + F.col("_before"))
+    return summed.where(f"least({ranges} * _upto div _all, {ranges - 1}) > least({ranges} * (_upto - _n) div _all, {ranges - 1})"
+                        ).select(F.col(key).alias("split"))

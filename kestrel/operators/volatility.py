@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import month_key, simple_return
 from kestrel.operators.prices import month_endpoints
+from kestrel.session import cut_lineage
 
 NULL_RETURNS_MODES = ("drop_symbol", "count")
 
@@ -102,3 +103,35 @@ def return_cells_frame(returns: DataFrame) -> DataFrame:
     key = month_key("symbol", "year", "month")
     return (returns.where(F.col("xi").isNotNull())
             .select(key.alias("row_key"), key.alias("name"), "xi"))
+
+
+def risk_and_return(returns: DataFrame) -> DataFrame:
+    """``symbol, volatility, mean_xi`` of symbols with two or more monthly returns that differ.
+
+    A NULL or infinite return leaves the symbol out. Returns are added up in order of size, so
+    symbols with equal returns get exactly equal figures.
+    """
+    rows = returns.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.abs("xi") < float("inf")).alias("n_finite"),
+        F.sort_array(F.collect_list("xi")).alias("xs")).where("n > 1 and n = n_finite and xs[0] < xs[n - 1]")
+    rows = rows.withColumn("mean_xi", F.aggregate("xs", F.lit(0.0), lambda total, x: total + x) / F.col("n"))
+    sum_sq = F.aggregate("xs", F.lit(0.0), lambda total, x: total + (x - F.col("mean_xi")) * (x - F.col("mean_xi")))
+    return rows.select("symbol", stddev_from_totals(sum_sq, "n").alias("volatility"), "mean_xi")
+
+
+def unbeaten(figures: DataFrame) -> DataFrame:
+    """The rows of ``symbol, volatility, mean_xi`` that no other row beats.
+
+    A row is beaten by one that is no worse in both figures and better in one. In order of
+    volatility, a row stays if its mean return is the highest so far and was not reached at a
+    lower volatility. The order is cut into slices, and each slice gets the best of those before it.
+    """
+    ranged = cut_lineage(figures.repartitionByRange("volatility").withColumn("_slice", F.spark_partition_id()))
+    point = F.struct("mean_xi", (-F.col("volatility")).alias("calm"))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per slice: a window and a broadcast bounded by the number of slices.
+    earlier = ranged.groupBy("_slice").agg(F.max(point).alias("best")).select(
+        "_slice", F.max("best").over(before).alias("_earlier"))
+    here = F.max(point).over(Window.partitionBy("_slice").orderBy("volatility"))
+    return (ranged.withColumn("_here", here).join(F.broadcast(earlier), "_slice")
+            .where(point == F.greatest("_earlier", "_here")).select("symbol", "volatility", "mean_xi"))

@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import decimal_or_null, integer_or_null, strict_ymd_date
@@ -18,10 +18,12 @@ from kestrel.operators import cells as C
 from kestrel.operators import ranking as R
 from kestrel.operators import terms as T
 from kestrel.operators import volatility as V
-from kestrel.plans.posts import POSTS_SQL
+from kestrel.plans.posts import POSTS_SQL, SEARCH_STATUSES_SQL
 from kestrel.session import cut_lineage, job_dir
 from kestrel.sources import key_values as KV
 from kestrel.sources import posts as PS
+from kestrel.sources import search as S
+from kestrel.sources import sinks
 from kestrel.tables import SCHEMAS, read_table
 
 K = 10
@@ -187,6 +189,45 @@ SELECT file_name, line_no,
        line
 FROM ingest_lines WHERE strpos(regexp_replace(line, '\r$', ''), chr(9)) <= 1"""
 
+COUNTER_TABLE_BY_RUN_SQL = POSTS_SQL + """
+, added AS (
+  SELECT t.batch_id, t.tag || '_' || t.token AS row_key, coalesce(g.label, 'public') AS visibility, count(*) AS added
+  FROM lenient_tokens t LEFT JOIN tag_groups g ON g.tag = t.tag WHERE t.token IN ('win', 'lose') GROUP BY ALL)
+SELECT *, CAST(sum(added) OVER (PARTITION BY row_key ORDER BY batch_id) AS BIGINT) AS total FROM added"""
+
+SEARCH_TERM_COUNTS_SQL = SEARCH_STATUSES_SQL + r"""
+, latest AS (
+  SELECT tag, text FROM s WHERE status_id IS NULL
+  UNION ALL
+  SELECT tag, text FROM (
+    SELECT *, row_number() OVER (PARTITION BY tag, status_id
+                                 ORDER BY fetched_at DESC, response_id DESC, position DESC) AS place
+    FROM s WHERE status_id IS NOT NULL) WHERE place = 1),
+tokens AS (
+  SELECT tag, lower(regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS term
+  FROM (SELECT tag, unnest(string_split(text, ' ')) AS piece FROM latest)),
+counts AS (SELECT tag, term, count(*) AS n FROM tokens WHERE term IN ('win', 'lose') GROUP BY ALL)
+SELECT c.tag, c.term, c.n, coalesce(g.label, 'public') AS label FROM counts c LEFT JOIN tag_groups g ON g.tag = c.tag"""
+
+RESPLIT_INGEST_TABLE_SQL = KEY_VALUES_SQL + """
+, k AS (SELECT key, count(*) AS n FROM kv GROUP BY key),
+c AS (SELECT key, n, sum(n) OVER (ORDER BY key) AS upto, sum(n) OVER () AS total FROM k),
+s AS (SELECT DISTINCT min(key) AS split FROM c JOIN range(1, 101) AS r(i) ON upto * 101 >= i * total GROUP BY i),
+ranges AS (
+  SELECT row_number() OVER (ORDER BY split) - 1 AS range_id, split FROM s
+  UNION ALL SELECT count(*), NULL FROM s),
+found AS (SELECT (SELECT count(*) FROM s WHERE s.split < k.key) AS range_id, n FROM k)
+SELECT CAST(range_id AS INTEGER) AS range_id, any_value(split) AS upper_split, count(n) AS n_keys,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS n_lines
+FROM ranges LEFT JOIN found USING (range_id) GROUP BY range_id"""
+
+SUCCESSIVE_INGEST_LOADS_SQL = KEY_VALUES_SQL + """
+, cells AS (
+  SELECT file_name, key, value, row_number() OVER (PARTITION BY file_name, key ORDER BY value) - 1 AS place FROM kv)
+SELECT key AS row_key, CAST(place AS VARCHAR) AS qualifier, arg_max(value, file_name) AS value,
+       max(file_name) AS file_name, count(*) AS versions
+FROM cells GROUP BY key, place"""
+
 BULK_LOAD_COUNTER_CELLS_SQL = """
 WITH s AS (SELECT DISTINCT split FROM split_points WHERE table_name = 'counters')
 SELECT CAST((SELECT count(*) FROM s WHERE s.split < c.row_key) AS INTEGER) AS range_id,
@@ -215,16 +256,19 @@ def reader_counter_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.reader_view(_counters(spark, base_dir), read_table(spark, base_dir, "reader_auths"))
 
 
+def _counter_cells(labelled: DataFrame, load_id: Column) -> DataFrame:
+    """Labelled counts ``tag, term, n, label`` as cells of the counter table."""
+    return labelled.select(
+        F.concat_ws("_", "tag", "term").alias("row_key"), F.col("tag").alias("family"),
+        F.col("term").alias("qualifier"), F.col("label").alias("visibility"),
+        F.unix_millis(F.current_timestamp()).alias("ts"), F.col("n").cast("string").alias("value"), load_id.alias("load_id"))
+
+
 def _term_count_table(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     """Append this run's labelled term-count cells and return the whole counter table."""
     posts = PS.parse_posts(read_table(spark, base_dir, "post_lines"), "lenient")
     labelled = T.label_counts(T.term_counts(posts, T.TERMS), read_table(spark, base_dir, "tag_groups"))
-    now = F.unix_millis(F.current_timestamp())
-    load = labelled.select(
-        F.concat_ws("_", "tag", "term").alias("row_key"), F.col("tag").alias("family"),
-        F.col("term").alias("qualifier"), F.col("label").alias("visibility"), now.alias("ts"),
-        F.col("n").cast("string").alias("value"), now.alias("load_id"))
-    load.write.mode("append").parquet(f"{out}/loads")
+    _counter_cells(labelled, F.unix_millis(F.current_timestamp())).write.mode("append").parquet(f"{out}/loads")
     return _counters(spark, base_dir).unionByName(
         spark.read.schema(COUNTER_SCHEMA).parquet(f"{out}/loads"))
 
@@ -396,3 +440,81 @@ def ingest_line_rejects(spark: SparkSession, base_dir: str, out_dir: str | None
     rejects.write.parquet(f"{out}/rejects")
     return spark.read.schema("file_name STRING, line_no INT, reason STRING, line STRING").parquet(
         f"{out}/rejects")
+
+
+def resplit_ingest_table(spark: SparkSession, base_dir: str, ranges: int = 101,
+                         out_dir: str | None = None) -> DataFrame:
+    """Choose split points that spread the key/value table evenly, and rewrite it by them.
+
+    Writes ``splits`` and the table's sorted range files under the job folder. Returns each
+    range with the split that ends it, its distinct keys and its lines.
+    """
+    out = out_dir or job_dir(spark, "resplit_ingest_table")
+    rows = KV.read_key_values(_ingest_lines(spark, base_dir)).select(F.col("key").alias("row_key"), "value")
+    splits = sinks.stored(C.even_splits(rows, "row_key", ranges), f"{out}/splits")
+    ends = [row.split for row in splits.orderBy("split").collect()]  # fewer than ``ranges``
+    range_id = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end < F.col("row_key"))) if ends else F.lit(0)
+    C.write_range_files(rows.withColumn("range_id", range_id), f"{out}/table", ["row_key", "value"])
+    table = spark.read.schema("row_key STRING, value STRING, range_id INT").parquet(f"{out}/table")
+    found = table.groupBy("range_id", "row_key").count().groupBy("range_id").agg(
+        F.count(F.lit(1)).alias("n_keys"), F.sum("count").alias("n_lines"))
+    wanted = spark.createDataFrame(list(enumerate([*ends, None])), "range_id INT, upper_split STRING")
+    return wanted.join(found, "range_id", "left").select(
+        "range_id", "upper_split", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_keys", "n_lines")))
+
+
+def successive_ingest_loads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each file of key/value lines as one load into a live table, then its current cells.
+
+    Every load adds its own sorted files in ``table/load=<file name>``; nothing is rewritten. A
+    cell's current value is that of the last load, in order of file names, that wrote it.
+    """
+    out = out_dir or job_dir(spark, "successive_ingest_loads")
+    lines = KV.read_key_values(_ingest_lines(spark, base_dir)).withColumn("load_key", F.struct("file_name", "key"))
+    cells = C.ordinals_within_key(lines, "load_key", ["value", "line_no"]).select(
+        F.col("key").alias("row_key"), F.col("ordinal").cast("string").alias("qualifier"), "value", "file_name")
+    order = ["file_name", "row_key", "qualifier"]
+    (cells.repartitionByRange(*order).withColumn("load", F.col("file_name")).sortWithinPartitions("load", *order)
+     .write.mode("append").partitionBy("load").parquet(f"{out}/table"))
+    table = spark.read.schema(cells.schema.add("load", "string")).parquet(f"{out}/table")
+    return table.groupBy("row_key", "qualifier").agg(
+        F.max(F.struct("file_name", "value")).alias("current"), F.count(F.lit(1)).alias("versions")).select(
+        "row_key", "qualifier", "current.value", "current.file_name", "versions")
+
+
+# --- counter tables that last between runs --------------------------------------------
+
+def counter_table_by_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The term-count job for each batch of posts, added to one lasting counter table.
+
+    Batches that the table under ``out_dir`` holds already are not counted again; all new ones
+    are counted in one pass. Returns what each run added to each cell and the cell's total after it.
+    """
+    table = f"{out_dir or job_dir(spark, 'counter_table_by_run')}/counters"
+    spark.createDataFrame([], COUNTER_SCHEMA).write.mode("append").parquet(table)
+    done = spark.read.schema(COUNTER_SCHEMA).parquet(table).select(F.col("load_id").alias("batch_id")).distinct()
+    posts = PS.parse_posts(read_table(spark, base_dir, "post_lines"), "lenient").join(done, "batch_id", "left_anti")
+    counts = T.term_matches(posts, T.TERMS, keys=("batch_id", "tag")).groupBy("batch_id", "tag", "term").agg(F.sum("n").alias("n"))
+    groups = read_table(spark, base_dir, "tag_groups").select("tag", F.coalesce("label", F.lit("public")).alias("label"))
+    labelled = counts.join(groups, "tag", "left").fillna("public", "label")
+    _counter_cells(labelled, F.col("batch_id")).write.mode("append").parquet(table)
+    # A cell has one row per run.
+    runs = Window.partitionBy("row_key", "visibility").orderBy("load_id")
+    added = F.col("value").cast("bigint")
+    return spark.read.schema(COUNTER_SCHEMA).parquet(table).select(
+        F.col("load_id").alias("batch_id"), "row_key", "visibility", added.alias("added"), F.sum(added).over(runs).alias("total"))
+
+
+def search_term_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled term counts of stored search responses, each post counted once per hashtag.
+
+    Writes the counts as labelled counter cells under the job folder and returns them.
+    """
+    out = out_dir or job_dir(spark, "search_term_counts")
+    posts = T.latest_statuses(S.flatten_statuses(read_table(spark, base_dir, "search_responses"), keep=["fetched_at"]))
+    counts = T.term_matches(posts, T.TERMS, keys=("tag", "copies")).groupBy("tag", "term").agg(
+        F.sum(F.col("n") * F.col("copies")).alias("n"))
+    labelled = T.label_counts(counts, read_table(spark, base_dir, "tag_groups"))
+    cells = sinks.stored(_counter_cells(labelled, F.unix_millis(F.current_timestamp())), f"{out}/counters")
+    return cells.select(F.col("family").alias("tag"), F.col("qualifier").alias("term"),
+                        F.col("value").cast("bigint").alias("n"), F.col("visibility").alias("label"))

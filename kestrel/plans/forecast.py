@@ -7,6 +7,8 @@ model forecasts the ten test days from the end of training; errors are summed pe
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,3 +258,26 @@ def forecast_backtest(spark: SparkSession, base_dir: str, k: int = K,
     best = sinks.stored(FC.best_k(scores, k), f"{out}/best")
     _write_top_tables(best, out)
     return best
+
+
+# Models that compete for the next days' forecast.
+NEXT_DAYS_MODELS = {"drift": FC.drift_forecast, "ses": FC.ses_fitted_forecast, "trend_season": FC.trend_season_forecast}
+
+
+def next_days_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten days past the end of each complete series, by the model that fitted its last ten days best.
+
+    Each model is scored on the held-out days; only the chosen one is fitted again, on the
+    whole series. Ties go to the first model by name.
+    """
+    out = out_dir or job_dir(spark, "next_days_forecast")
+    series = sinks.stored(SR.series_arrays(_quotes(spark, base_dir)), f"{out}/series")
+    tt = SR.train_test(series, HORIZON)
+    scores = [FC.holdout_scores(forecast(tt).select("symbol", "step", "forecast"), tt, model)
+              for model, forecast in NEXT_DAYS_MODELS.items()]
+    best = reduce(DataFrame.unionByName, scores).where("sae is not null and not isnan(sae)").groupBy("symbol").agg(
+        F.min(F.struct("sae", "model")).alias("best")).select("symbol", "best.model")
+    chosen = sinks.stored(series.join(best, "symbol").select("symbol", "model", F.col("y").alias("train")), f"{out}/chosen")
+    return reduce(DataFrame.unionByName, [
+        forecast(chosen.where(F.col("model") == model)).select("symbol", "step", F.lit(model).alias("model"), "forecast")
+        for model, forecast in NEXT_DAYS_MODELS.items()])

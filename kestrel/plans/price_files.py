@@ -182,3 +182,30 @@ def volatility_first_dot_extremes(spark: SparkSession, base_dir: str, k: int = K
     """
     prices = PF.load_prices(_lines(spark, base_dir), symbol_mode="first_dot")
     return R.extremes(V.volatility(prices), k)
+
+
+# What loads of each price file, and how many days it misses that other files have.
+PRICE_FOLDER_REPORT_SQL = PRICE_LINE_FIELDS_SQL + """
+, days AS (SELECT DISTINCT date FROM v WHERE loads),
+files AS (
+  SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE loads) AS n_loaded,
+         count(*) FILTER (WHERE NOT loads) AS n_rejected, count(DISTINCT date) FILTER (WHERE loads) AS n_dates,
+         min(date) FILTER (WHERE loads) AS first_date, max(date) FILTER (WHERE loads) AS last_date
+  FROM v GROUP BY file_name)
+SELECT *, (SELECT count(*) FROM days WHERE date > first_date AND date < last_date)
+          - greatest(n_dates - 2, 0) AS missing_days
+FROM files"""
+
+
+def load_price_folder(spark: SparkSession, folder: str, table: str = "folder_prices",
+                      out_dir: str | None = None) -> DataFrame:
+    """Load a folder of per-symbol price text files and report on each file.
+
+    Writes the typed prices to the named table ``table`` (replacing it) and the rejected lines,
+    with their file names, under the job folder. Files without any line don't appear.
+    """
+    out = out_dir or job_dir(spark, "load_price_folder")
+    lines = PF.read_file_lines(spark, folder)
+    PF.price_line_rejects(lines).select("file_name", "line").write.parquet(f"{out}/rejects")
+    sinks.replace_table(PF.load_prices(lines), table, f"{out}/prices")
+    return PF.file_report(sinks.stored(PF.loaded_days(lines), f"{out}/days"))

@@ -53,6 +53,14 @@ ranked AS (
   WHERE volatility IS NOT NULL AND NOT isnan(volatility) AND volatility <> 0)
 """
 
+BEST_RETURN_FOR_RISK_SQL = VOLATILITY_STAGES_SQL + """
+, risk AS (
+  SELECT symbol, stddev_samp(xi ORDER BY xi) AS volatility, avg(xi ORDER BY xi) AS mean_xi FROM returns
+  GROUP BY symbol HAVING count(*) > 1 AND count(xi) = count(*) AND min(xi) < max(xi))
+SELECT * FROM risk WHERE NOT EXISTS (
+  SELECT 1 FROM risk AS rival WHERE rival.volatility <= risk.volatility AND rival.mean_xi >= risk.mean_xi
+    AND (rival.volatility < risk.volatility OR rival.mean_xi > risk.mean_xi))"""
+
 SYMBOL_VOLATILITY_SQL = VOLATILITY_STAGES_SQL + "SELECT symbol, n_months, volatility FROM vol"
 
 RANKABLE_VOLATILITY_SQL = VOLATILITY_STAGES_SQL + """
@@ -457,3 +465,8 @@ def volatility_staged_tables(spark: SparkSession, base_dir: str, k: int = K,
         tables[stage] = sinks.replace_table(frame, f"{prefix}{stage}", f"{out}/{stage}")
     lists = VOLATILITY_STAGE_LISTS.replace("{k}", str(int(k)))
     return spark.sql(lists, volatility=tables["volatility"])
+
+
+def best_return_for_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The symbols that no other beats on both mean monthly return and volatility."""
+    return V.unbeaten(V.risk_and_return(V.monthly_returns(_quotes(spark, base_dir))))

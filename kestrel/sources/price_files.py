@@ -12,7 +12,7 @@ go straight to :func:`parse_price_lines`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import (before_first, decimal_or_null, field_count, fields, file_stem,
@@ -22,6 +22,21 @@ from kestrel.operators.prices import dedupe_quotes
 N_PRICE_FIELDS = 7
 
 
+def _file_name() -> Column:
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a folder of text files of any size into ``file_name, line_no, line``.
+
+    A line ends with a carriage return, a line feed or both. Large files are read by many
+    tasks, none of which knows how many lines came before, so ``line_no`` is NULL.
+    """
+    return spark.read.text(path).select(
+        _file_name().alias("file_name"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+
+
 def read_tagged_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a folder of text files into ``file_name, line_no, line``.
 
@@ -30,7 +45,7 @@ def read_tagged_lines(spark: SparkSession, path: str) -> DataFrame:
     files (one per symbol or tag), which is how these inputs arrive.
     """
     raw = spark.read.text(path, wholetext=True).select(
-        F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)).alias("file_name"),
+        _file_name().alias("file_name"),
         F.regexp_replace("value", r"\n\z", "").alias("value"))
     return raw.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")) \
         .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
@@ -108,3 +123,25 @@ def read_price_files(spark: SparkSession, path: str, symbol_mode: str = "extensi
     """
     lines = read_tagged_lines(spark, path)
     return load_prices(lines, symbol_mode), price_line_rejects(lines)
+
+
+def loaded_days(lines: DataFrame) -> DataFrame:
+    """``file_name, date, n``: lines per file and loaded date; those that don't load have no date."""
+    date = F.when(F.col("loads"), F.col("date"))
+    return parse_price_lines(lines).groupBy("file_name", date.alias("date")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def file_report(days: DataFrame) -> DataFrame:
+    """What loaded of each file, and which days other files have within its time, from :func:`loaded_days`."""
+    loaded = F.col("date").isNotNull()
+    files = days.groupBy("file_name").agg(
+        F.sum("n").alias("n_lines"), F.sum(F.when(loaded, F.col("n")).otherwise(0)).alias("n_loaded"),
+        F.sum(F.when(loaded, 0).otherwise(F.col("n"))).alias("n_rejected"), F.count("date").alias("n_dates"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    # The trading days of all files in order: as many rows as the calendar has days, at most.
+    calendar = days.where(loaded).select("date").distinct().withColumn("place", F.row_number().over(Window.orderBy("date")))
+    for side in ("first", "last"):
+        files = files.join(calendar.select(F.col("date").alias(f"{side}_date"), F.col("place").alias(side)), f"{side}_date", "left")
+    missing = F.coalesce(F.col("last") - F.col("first") + 1 - F.col("n_dates"), F.lit(0))
+    return files.select("file_name", "n_lines", "n_loaded", "n_rejected", "n_dates", "first_date", "last_date",
+                        missing.cast("bigint").alias("missing_days"))

@@ -19,12 +19,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.operators.terms import TERMS, term_counts
+from kestrel.operators.terms import TERMS, daily_term_counts, term_counts
 from kestrel.sources.posts import parse_posts
 from kestrel.tables import SCHEMAS
 
 EPOCH_PREFIX = "epoch="
 TOTALS_SCHEMA = "tag STRING, term STRING, n BIGINT"
+DAILY_SCHEMA = "tag STRING, day DATE, posts BIGINT, win BIGINT, lose BIGINT"
 
 
 def read_post_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -38,9 +39,15 @@ def running_counts(post_lines: DataFrame, terms=TERMS) -> DataFrame:
     return term_counts(parse_posts(post_lines, "lenient"), terms)
 
 
+def running_days(post_lines: DataFrame, terms=TERMS) -> DataFrame:
+    """The streaming aggregation by day of writing. A late post corrects the day it belongs to,
+    so all days stay in the state: tags times days."""
+    return daily_term_counts(parse_posts(post_lines, "lenient"), terms)
+
+
 def start(post_lines: DataFrame, checkpoint_dir: str, output_dir: str, terms=TERMS,
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the running count; every epoch writes the complete totals.
+          available_now: bool = True, processing_time: str | None = None, count=running_counts) -> StreamingQuery:
+    """Start the running count (or ``count=running_days``); every epoch writes the complete totals.
 
     ``available_now`` processes what has landed and stops (a scheduled, restartable job);
     otherwise the query runs continuously with ``processing_time`` triggers.
@@ -49,7 +56,7 @@ def start(post_lines: DataFrame, checkpoint_dir: str, output_dir: str, terms=TER
         attempt = uuid.uuid4().hex[:12]
         totals.write.parquet(f"{output_dir}/{EPOCH_PREFIX}{epoch_id:012d}/attempt-{attempt}")
 
-    writer = (running_counts(post_lines, terms).writeStream.outputMode("complete")
+    writer = (count(post_lines, terms).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(emit))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -58,7 +65,7 @@ def start(post_lines: DataFrame, checkpoint_dir: str, output_dir: str, terms=TER
     return writer.start()
 
 
-def latest_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+def latest_totals(spark: SparkSession, output_dir: str, schema: str = TOTALS_SCHEMA) -> DataFrame:
     """The totals of the newest epoch that has a finished attempt (attempts of one epoch
     hold the same totals, so any finished one will do)."""
     jvm = spark.sparkContext._jvm
@@ -70,5 +77,5 @@ def latest_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     for epoch in epochs:
         for st in fs.listStatus(hpath(root, epoch)):
             if fs.exists(hpath(st.getPath(), "_SUCCESS")):
-                return spark.read.schema(TOTALS_SCHEMA).parquet(st.getPath().toString())
-    return spark.createDataFrame([], TOTALS_SCHEMA)
+                return spark.read.schema(schema).parquet(st.getPath().toString())
+    return spark.createDataFrame([], schema)
