@@ -203,8 +203,10 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
 def drop_unknown_language(docs: DataFrame) -> DataFrame:
     """Keep the documents whose language is recognised; columns stay as they are."""
     models = learn_languages(docs.select("doc_id", "text", "lang"))
-    rows = docs.select(F.struct("*").alias("_row"), "text")
-    return with_language(rows, models).where("lang_accepted").select("_row.*")
+    # One struct of the other columns, so that none of them clashes and the text is passed on once.
+    rows = docs.select(F.struct(*(f"`{name}`" for name in docs.columns if name != "text")).alias("_row"), "text")
+    return with_language(rows, models).where("lang_accepted").select(*(
+        F.col("text") if name == "text" else F.col("_row")[name].alias(name) for name in docs.columns))
 
 
 def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:

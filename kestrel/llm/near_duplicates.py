@@ -196,8 +196,10 @@ def _settled(docs: DataFrame, pairs: DataFrame, signatures: DataFrame, shingle_w
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a_n, b_n, left, right in zip(*(batch.column(name).to_pylist() for name in ("a_n", "b_n", "a_long", "b_long"))):
-                left, right = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+            sizes = zip(batch.column("a_n").to_pylist(), batch.column("b_n").to_pylist())
+            for (a_n, b_n), *sides in zip(sizes, batch.column("a_long"), batch.column("b_long")):
+                # Views of the batch: copies of all long signatures would double its memory.
+                left, right = sorted((np.frombuffer(side.as_buffer(), np.uint8) for side in sides), key=len)
                 # The parities of a longer signature add up to those of a shorter one.
                 right = np.bitwise_xor.reduce(right.reshape(-1, len(left)), axis=0)
                 differing = int(np.bitwise_count(left ^ right).sum())

@@ -227,7 +227,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
 def hide_personal_data(docs: DataFrame, key: str = "kestrel") -> DataFrame:
     """Documents with surrogates in their texts; columns stay as they are, ``n_chars`` follows the text."""
-    hidden = with_surrogates(docs.select(F.struct("*").alias("_row"), "text"), key)
+    others = F.struct(*(f"`{name}`" for name in docs.columns if name != "text"))
+    hidden = with_surrogates(docs.select(others.alias("_row"), "text"), key)
     new = {"text": F.col("text"), "n_chars": F.length("text")}
     return hidden.select(*(
         new.get(field.name, F.col("_row")[field.name]).cast(field.dataType).alias(field.name) for field in docs.schema))

@@ -46,7 +46,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, most_bytes: int = 1 << 19) -> Iterator[pa.Array]:
     """Consecutive slices that hold up to ``most_bytes`` of text each, or one longer text.
 
     Null texts come out empty. Bounds the memory of flat arrays; nothing is left out.
