@@ -32,6 +32,7 @@ GROUPS = [
     "αειουω", "βγδζθκλμνξπρστφχψ", "ΑΕΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 ]
 HEX = ["0123456789abcdef"]
+CAPITAL_HEX = ["0123456789ABCDEF"]
 CODE = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"]
 
 # Given names by script and gender. A surrogate comes from the same list.
@@ -141,7 +142,8 @@ def _after(prefix: str, groups: list[str]) -> Callable[[str, bytes], str]:
 
 def _secret(text: str, key: bytes) -> str:
     at = re.match(r"[^=:]+[=:]\s*[\"']?", text).end()
-    return text[:at] + permute(text[at:], key, HEX if re.fullmatch(r"[0-9a-f]+", text[at:]) else GROUPS)
+    groups = next((hexadecimal for hexadecimal in (HEX, CAPITAL_HEX) if set(text[at:]) <= set(hexadecimal[0])), GROUPS)
+    return text[:at] + permute(text[at:], key, groups)
 
 
 def _person(text: str, key: bytes) -> str:
@@ -159,10 +161,12 @@ def _person(text: str, key: bytes) -> str:
 
 _UPPER = "A-ZÀ-ÖØ-ÞА-ЯΑ-Ω"
 _NAME = rf"[{_UPPER}][^\W\d_]+"
+# Names of settings often go on before these words (DB_PASSWORD), so they may start inside a name.
+_SECRET = r"(?i:passw(?:or)?d|token|secret(?:[_-]?(?:access[_-]?)?key)?|api[_-]?key)"
 KINDS = [
     Kind("email", r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+", _email),
     Kind("key", r"\bAKIA[0-9A-Z]{16}\b", _after("AKIA", CODE)),
-    Kind("secret", r"\b(?:password|passwd|token|secret|api_?key)\s*[=:]\s*(?:\"[^\"\s]{6,}|'[^'\s]{6,}|[^\s\"']{6,})", _secret),
+    Kind("secret", _SECRET + r"[\"']?\s*[=:]\s*(?:\"[^\"\s]{6,}|'[^'\s]{6,}|[^\s\"']{6,})", _secret),
     Kind("address", r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)", _address),
     Kind("card", r"(?<![\w.+-])[2-6](?:[ -]?\d){12,18}(?![\w-])", _card),
     Kind("identity", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", permute),
@@ -174,7 +178,7 @@ KINDS = [
 _PATTERN = re.compile("|".join(f"(?P<{kind.name}>{kind.pattern})" for kind in KINDS))
 _BY_NAME = {kind.name: kind for kind in KINDS}
 # Texts without any of this hold nothing to replace.
-_HINT = r"[0-9]|@|(?i:passw|token|secret|api_?key)|" + "|".join(
+_HINT = r"[0-9]|@|(?i:passw|token|secret|api[_-]?key)|" + "|".join(
     MALE_TITLES + FEMALE_TITLES + [name for group in GIVEN_NAMES for name in group])
 
 

@@ -196,6 +196,18 @@ def test_surrogates_are_one_to_one_and_keep_their_form(docs, empty):
     assert surrogates.hide_personal_data(empty).count() == 0
 
 
+def test_secrets_are_found_by_any_spelling_of_their_name():
+    # These credentials are made up for the test.
+    for text in ['TOKEN = "9233A8EC01F7B6D4"', "API_KEY=q8Zr71mmP0", "client_secret=q8Zr71mmP0", "DB_PASSWORD: q8Zr71mmP0",
+                 '{"api-key": "q8Zr71mmP0"}', "AWS_SECRET_ACCESS_KEY=q8Zr71mmP0", "token=9233a8ec01f7b6d4"]:
+        new, found = surrogates.replace_entities(text, b"k")
+        value = re.search(r"\w{10,}(?=\W*$)", text)
+        assert [one["kind"] for one in found] == ["secret"] and value[0] not in new
+        assert new[:value.start()] == text[:value.start()] and len(new) == len(text)
+    capital = surrogates.replace_entities('TOKEN = "9233A8EC01F7B6D4"', b"k")[0]
+    assert re.fullmatch(r'TOKEN = "[0-9A-F]{16}"', capital)
+
+
 def test_toxicity_on_texts_not_learned_from(spark, docs, empty):
     rude = ["dreadful", "vile", "rotten", "foul"]
     rows = [(k, _text(k, 40) + (" " + rude[k % 4] + " " + rude[(k + 1) % 4]) * (k % 3 == 0), int(k % 3 == 0)) for k in range(600)]
