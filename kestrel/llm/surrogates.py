@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -113,11 +113,21 @@ def _check_digit(digits: str) -> int:
     return -total % 10
 
 
+def _card_in(text: str) -> str:
+    """The longest card number that ``text`` starts with and that ends where a group of digits ends, or nothing.
+
+    A security code or a date often follows a card number. A number with a wrong check digit is no card.
+    """
+    for end in reversed([group.end() for group in re.finditer(r"\d+", text)]):
+        digits = re.sub(r"\D", "", text[:end])
+        if len(digits) >= 13 and int(digits[-1]) == _check_digit(digits[:-1]):
+            return text[:end]
+    return ""
+
+
 def _card(text: str, key: bytes) -> str:
-    """Keeps the issuer's first digit and the grouping. A number with a wrong check digit is no card and stays."""
+    """Keeps the issuer's first digit and the grouping."""
     digits = re.sub(r"\D", "", text)
-    if int(digits[-1]) != _check_digit(digits[:-1]):
-        return text
     body = digits[0] + permute(digits[1:-1], key)
     new = iter(body + str(_check_digit(body)))
     return re.sub(r"\d", lambda _: next(new), text)
@@ -175,7 +185,8 @@ KINDS = [
     Kind("person", rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? {_NAME}(?: {_NAME})?|"
                    rf"\b(?:{'|'.join(name for group in GIVEN_NAMES for name in group)}) {_NAME}", _person),
 ]
-_PATTERN = re.compile("|".join(f"(?P<{kind.name}>{kind.pattern})" for kind in KINDS))
+_PATTERN, _NO_CARD = (re.compile("|".join(f"(?P<{kind.name}>{kind.pattern})" for kind in KINDS if kind.name != without))
+                      for without in ("", "card"))
 _BY_NAME = {kind.name: kind for kind in KINDS}
 # Texts without any of this hold nothing to replace.
 _HINT = r"[0-9]|@|(?i:passw|token|secret|api[_-]?key)|" + "|".join(
@@ -188,9 +199,27 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return _BY_NAME[kind].replace(text, hmac.digest(key, kind.encode(), "sha256"))
 
 
+def _entities(text: str) -> Iterator[tuple[str, int, str]]:
+    """Kind, start and wording of each entity, from left to right."""
+    place = 0
+    while match := _PATTERN.search(text, place):
+        start, entity = match.start(), match.group()
+        if match.lastgroup == "card":
+            entity = _card_in(entity)
+            if not entity:
+                # Digits that are no card may be something else, or a card may start at a later group.
+                match = _NO_CARD.match(text, start)
+                if not match:
+                    place = start + 1
+                    continue
+                entity = match.group()
+        yield match.lastgroup, start, entity
+        place = start + len(entity)
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with surrogates, and ``kind, start, length, surrogate`` of each entity in it."""
-    found = [(match.lastgroup, match.start(), match.group()) for match in _PATTERN.finditer(text)]
+    found = list(_entities(text))
     if not found:
         return text, []
     originals = {entity for _, _, entity in found}

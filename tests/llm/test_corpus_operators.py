@@ -208,6 +208,17 @@ def test_secrets_are_found_by_any_spelling_of_their_name():
     assert re.fullmatch(r'TOKEN = "[0-9A-F]{16}"', capital)
 
 
+def test_card_numbers_beside_other_numbers():
+    # These numbers are made up for the test; the cards are those that payment services reserve for trials.
+    for text, card in [("4111 1111 1111 1111 123", "4111 1111 1111 1111"), ("4111111111111111 12/27", "4111111111111111"),
+                       ("no. 3 5555-5555-5555-4444-99", "5555-5555-5555-4444"), ("4111 1111 1111 1111", "4111 1111 1111 1111")]:
+        new, found = surrogates.replace_entities(text, b"k")
+        assert [(one["kind"], text[one["start"]:][:one["length"]]) for one in found] == [("card", card)]
+        assert card not in new and new.endswith(text.partition(card)[2])
+    assert [one["kind"] for one in surrogates.replace_entities("555-123-4567 12345", b"k")[1]] == ["phone"]
+    assert surrogates.replace_entities("4111 1111 1111 1112", b"k")[1] == []
+
+
 def test_toxicity_on_texts_not_learned_from(spark, docs, empty):
     rude = ["dreadful", "vile", "rotten", "foul"]
     rows = [(k, _text(k, 40) + (" " + rude[k % 4] + " " + rude[(k + 1) % 4]) * (k % 3 == 0), int(k % 3 == 0)) for k in range(600)]
