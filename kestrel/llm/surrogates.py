@@ -5,6 +5,9 @@ same surrogate wherever it stands, in any document and on any machine, and two e
 share one: no table of replacements is needed. The permutations have no fixed points, so nothing
 is replaced by itself. Within a text, a surrogate that equals another original of that text would
 mix up two entities; such a surrogate is drawn anew from the next permutation.
+
+A person is found by a title or a listed given name. Where a part of that name stands alone in the
+same text, it is replaced by the same part of the surrogate.
 """
 
 from __future__ import annotations
@@ -223,7 +226,7 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
     if not found:
         return text, []
     originals = {entity for _, _, entity in found}
-    parts, entities, done = [], [], 0
+    replaced, names = [], {}
     for kind, start, entity in found:
         new, turn = surrogate(kind, entity, key), 0
         if new == entity:
@@ -231,12 +234,31 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
         while new in originals and turn < 100:
             turn += 1
             new = surrogate(kind, entity, key + bytes([turn]))
+        replaced.append((start, entity, kind, new))
+        if kind == "person":
+            for name, other in zip(entity.split(), new.split()):
+                if name != other:
+                    names.setdefault(name, other)
+    if names:
+        replaced = sorted(replaced + _alone(text, names, replaced))
+    parts, entities, done = [], [], 0
+    for start, entity, kind, new in replaced:
         parts += [text[done:start], new]
         done = start + len(entity)
         entities.append({"kind": kind, "start": start, "length": len(entity), "surrogate": new})
     return "".join([*parts, text[done:]]), entities
 
 
+def _alone(text: str, names: dict[str, str], replaced: list[tuple[int, str, str, str]]) -> list[tuple[int, str, str, str]]:
+    """Mentions of ``names`` outside of the entities that are ``replaced`` already."""
+    found, edges = [], [0, *(edge for start, entity, _, _ in replaced for edge in (start, start + len(entity))), len(text)]
+    words = re.compile(rf"\b{_NAME}\b")
+    for start, end in zip(edges[::2], edges[1::2]):
+        found += [(match.start(), match.group(), "person", names[match.group()])
+                  for match in words.finditer(text, start, end) if match.group() in names]
+    return found
+
+
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Replace entities in ``text`` and add ``entities``, an array of ``kind, start, length, surrogate``.
 

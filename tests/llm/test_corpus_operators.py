@@ -219,6 +219,18 @@ def test_card_numbers_beside_other_numbers():
     assert surrogates.replace_entities("4111 1111 1111 1112", b"k")[1] == []
 
 
+def test_parts_of_a_name_that_stand_alone():
+    # These people are made up for the test.
+    text = "Smith's bill: Mr John Smith came. Smith paid, then John left with Anna Weber. Weber and Smithson stayed."
+    new, found = surrogates.replace_entities(text, b"k")
+    _, given, family = next(one["surrogate"] for one in found if one["length"] == len("Mr John Smith")).split()
+    anna = next(one["surrogate"] for one in found if one["length"] == len("Anna Weber"))
+    assert new == (f"{family}'s bill: Mr {given} {family} came. {family} paid, then {given} left with {anna}. "
+                   f"{anna.split()[1]} and Smithson stayed.")
+    assert [text[one["start"]:][:one["length"]] for one in found] == [
+        "Smith", "Mr John Smith", "Smith", "John", "Anna Weber", "Weber"]
+
+
 def test_toxicity_on_texts_not_learned_from(spark, docs, empty):
     rude = ["dreadful", "vile", "rotten", "foul"]
     rows = [(k, _text(k, 40) + (" " + rude[k % 4] + " " + rude[(k + 1) % 4]) * (k % 3 == 0), int(k % 3 == 0)) for k in range(600)]
