@@ -59,13 +59,16 @@ class SuffixAutomaton:
     def __init__(self, sequences: list[list[int]]):
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.ends: list[set[tuple[int, int]]] = [set()]
-        for number, sequence in enumerate(sequences):
-            last, path = 0, []
+        for sequence in sequences:
+            last = 0
             for word in sequence:
                 last = self._extend(last, word)
-                path.append(last)
-            for place, state in enumerate(path):
+        # Later sequences split states of earlier ones, so ends are only known when all are in.
+        self.ends: list[set[tuple[int, int]]] = [set() for _ in self.next]
+        for number, sequence in enumerate(sequences):
+            whole = 0
+            for place, word in enumerate(sequence):
+                state = whole = self.next[whole][word]
                 while state > 0:
                     self.ends[state].add((number, place))
                     state = self.link[state]
@@ -74,7 +77,6 @@ class SuffixAutomaton:
         self.next.append(follow)
         self.length.append(length)
         self.link.append(link)
-        self.ends.append(set())
         return len(self.next) - 1
 
     def _split(self, state: int, word: int) -> int:

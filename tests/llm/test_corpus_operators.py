@@ -142,6 +142,15 @@ def test_licence_phrases_and_notices(spark, docs, empty):
     assert licenses.with_licenses(docs).count() == docs.count() and licenses.with_licenses(empty).count() == 0
 
 
+def test_notices_that_share_wording():
+    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES)
+    notice = "licensed under a Creative Commons Attribution (CC BY) 4.0 International License"
+    assert [(one.label, one.covered) for one in scanner.scan(pa.array([notice]))[1][0]] == [("cc-by", 1.0)]
+    for number, sequence in enumerate(scanner.sequences):
+        for place, (state, _) in enumerate(scanner.automaton.runs(sequence)):
+            assert (number, place) in scanner.automaton.ends[state]
+
+
 def test_byte_model_is_a_distribution_and_learns(spark, docs, empty):
     counted = byte_model.count_words_and_bytes(docs)
     model = byte_model.fit_bytes(counted.where("gram is not null").select("gram", "n"))
