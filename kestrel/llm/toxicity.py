@@ -32,6 +32,9 @@ class ToxicExamples:
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, toxic: np.ndarray, base_rate: float):
         self.ids, self.toxic, self.base_rate = ids, toxic.astype(float), base_rate
+        # Labels may be sampled at different rates; each example stands for its share of all labelled texts.
+        share = np.bincount(toxic, minlength=2) / max(len(texts), 1)
+        self.votes = (np.array([1 - base_rate, base_rate]) / np.maximum(share, 1e-9))[toxic]
         words = find_words(texts, ALPHANUMERIC, lower=True)
         rows, terms, counts = _counts(words, len(texts))
         self.terms, numbers = np.unique(terms, return_inverse=True)
@@ -73,10 +76,10 @@ class ToxicExamples:
         cuts = np.flatnonzero(np.diff(rows, prepend=-1)).tolist() + [len(rows)]
         for first, last in zip(cuts, cuts[1:]):
             nearest, similar = self.nearest(terms[first:last], weights[first:last])
-            votes = self.toxic[nearest]
+            toxic, votes = self.toxic[nearest], similar * self.votes[nearest]
             text = rows[first]
-            scores[text] = (similar @ votes + DOUBT * self.base_rate) / (similar.sum() + DOUBT)
-            evidence[text] = self.ids[nearest[votes > 0]].tolist()
+            scores[text] = (votes @ toxic + DOUBT * self.base_rate) / (votes.sum() + DOUBT)
+            evidence[text] = self.ids[nearest[toxic > 0]].tolist()
         return scores, evidence
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:

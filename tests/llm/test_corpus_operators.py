@@ -255,6 +255,16 @@ def test_toxicity_on_texts_not_learned_from(spark, docs, empty):
     assert {r.toxicity for r in toxicity.with_toxicity(docs, nothing).collect()} == {0.0}
 
 
+def test_toxicity_does_not_depend_on_how_labels_were_sampled():
+    # Of all labelled texts a seventh is toxic, of the sample half.
+    toxic = np.arange(240) % 2
+    texts = pa.array(["vile" if label or k % 10 == 0 else "kind" for k, label in enumerate(toxic)])
+    examples = toxicity.ToxicExamples(np.arange(240), texts, toxic, 1 / 7)
+    (score,), _ = examples.score(pa.array(["vile"]))
+    bad = toxic[np.flatnonzero(np.array(texts) == "vile")[:15]].sum()
+    assert score == pytest.approx((bad * 2 / 7 + 0.5 / 7) / (bad * 2 / 7 + (15 - bad) * 12 / 7 + 0.5))
+
+
 def test_pipeline_stages_keep_columns(spark, data_root):
     import corpus_pipeline
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
