@@ -1,13 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts and examples are TF-IDF vectors over the words that set toxic examples apart. A text's
-score is the vote of its nearest examples by exact cosine, weighted by similarity. The examples
-that voted are returned as evidence.
+Texts and examples are TF-IDF vectors over all words of the examples. Words that set toxic examples
+apart weigh more. A text's score is the vote of its nearest examples by exact cosine, weighted by
+similarity and by how many labelled texts an example stands for. The toxic examples that voted are
+returned as evidence.
 
 The examples lie in an inverted index whose postings are cut into blocks. For each word the
 largest weight in a block is known, which bounds every similarity in the block from above. A
-search goes through blocks in order of their bounds and stops when none can still hold a nearer
-example, so its result is that of comparing with all.
+search goes through the most promising blocks first and then through those that can still hold a
+nearer example, so its result is that of comparing with all.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from kestrel.llm.texts import is_held_out, sample_ids, with_text_columns
 from kestrel.llm.words import ALPHANUMERIC, Words, find_words
 
 NEIGHBOURS = 15
-BLOCK = 64            # examples per block of postings
-LEAST_CONTRAST = 6.0  # standard errors by which a word must be more frequent in toxic examples
-LEAST_RATIO = 4.0     # and how many times as frequent; long texts hold more of all common words
+BLOCK = 256           # examples per block of postings
+FIRST_BLOCKS = 2      # blocks searched before any is ruled out
+CONTRAST = 2.0        # how much a word's weight grows with its contrast between toxic and clean examples
 DOUBT = 0.5           # weight of the base rate against the votes
 
 
@@ -38,16 +39,13 @@ class ToxicExamples:
         words = find_words(texts, ALPHANUMERIC, lower=True)
         rows, terms, counts = _counts(words, len(texts))
         self.terms, numbers = np.unique(terms, return_inverse=True)
+        n_toxic, n_clean = self.toxic.sum(), len(texts) - self.toxic.sum()
         in_toxic = np.bincount(numbers, self.toxic[rows], len(self.terms))
-        in_all = np.bincount(numbers, minlength=len(self.terms))
-        n_toxic = max(self.toxic.sum(), 1)
-        n_clean = max(len(texts) - n_toxic, 1)
-        share = in_all / max(len(texts), 1)
-        error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean)) + 1e-9
-        in_toxic, in_clean = in_toxic / n_toxic, (in_all - in_toxic) / n_clean
-        chosen = (in_toxic - in_clean > LEAST_CONTRAST * error) & (in_toxic > LEAST_RATIO * in_clean)
-        self.rarity = np.log((1 + len(texts)) / (1 + in_all[chosen])) + 1
-        self.terms = self.terms[chosen]
+        in_clean = np.bincount(numbers, minlength=len(self.terms)) - in_toxic
+        ratio = np.log((in_toxic + 0.5) / (n_toxic + 1)) - np.log((in_clean + 0.5) / (n_clean + 1))
+        error = np.sqrt(1 / (in_toxic + 0.5) + 1 / (in_clean + 0.5))
+        present = np.bincount(numbers, self.votes[rows], len(self.terms))
+        self.rarity = (np.log((1 + len(texts)) / (1 + present)) + 1) * (1 + CONTRAST * np.maximum(ratio - error, 0) ** 2)
         rows, terms, weights = self._vectors(rows, terms, counts, len(texts))
         self.n_blocks = -(-len(texts) // BLOCK)
         order = np.lexsort((rows, terms))
@@ -85,20 +83,24 @@ class ToxicExamples:
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples and their cosines, ties to the earlier example."""
         bounds = weights @ self.largest[terms]
-        found, similar, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or bounds[block] < least - 1e-9:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                a, b = self.starts[term * self.n_blocks + block:][:2]
-                sums[self.rows[a:b] % BLOCK] += weight * self.weights[a:b]
-            hits = np.flatnonzero(sums)
-            found, similar = np.append(found, hits + block * BLOCK), np.append(similar, sums[hits])
-            best = np.lexsort((found, -similar))[:k]
-            found, similar = found[best], similar[best]
-            least = similar[-1] if len(similar) == k else 0.0
-        return found, similar
+        order = np.argsort(-bounds, kind="stable")
+        found, similar = self._similar(terms, weights, order[:FIRST_BLOCKS])
+        least = np.partition(similar, -k)[-k] if len(similar) >= k else 0.0
+        others = order[FIRST_BLOCKS:]
+        more, more_similar = self._similar(terms, weights, others[bounds[others] >= least - 1e-9])
+        found, similar = np.append(found, more), np.append(similar, more_similar)
+        best = np.lexsort((found, -similar))[:k]
+        return found[best], similar[best]
+
+    def _similar(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples of ``blocks`` that share a word, and their cosines."""
+        lists = (terms[:, None] * self.n_blocks + blocks).ravel()
+        lengths = self.starts[lists + 1] - self.starts[lists]
+        places = np.repeat(self.starts[lists] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        each = np.repeat(np.repeat(weights, len(blocks)), lengths)
+        sums = np.bincount(self.rows[places], each * self.weights[places], len(self.ids))
+        hits = np.flatnonzero(sums)
+        return hits, sums[hits]
 
 
 def _counts(words: Words, n: int, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,7 +135,7 @@ def learn_toxicity(examples: DataFrame, per_label: int = 2000) -> ToxicExamples:
 def with_toxicity(docs: DataFrame, examples: ToxicExamples) -> DataFrame:
     """Add ``toxicity`` (0 to 1) and ``toxic_examples``, the ids of toxic examples nearest to ``text``.
 
-    A text without any word that speaks for toxicity, a null or empty one too, gets the base rate.
+    A text without any word of the examples, a null or empty one too, gets the base rate.
     """
 
     def score(texts: pa.Array) -> list[pa.Array]:

@@ -265,6 +265,14 @@ def test_toxicity_does_not_depend_on_how_labels_were_sampled():
     assert score == pytest.approx((bad * 2 / 7 + 0.5 / 7) / (bad * 2 / 7 + (15 - bad) * 12 / 7 + 0.5))
 
 
+def test_toxicity_of_a_text_whose_insults_are_rare():
+    toxic = (np.arange(300) % 6 == 0).astype(int)
+    texts = [_text(k, 30) + f" insult{k} slur{k}" * label for k, label in enumerate(toxic)]
+    examples = toxicity.ToxicExamples(np.arange(300), pa.array(texts), toxic, toxic.mean())
+    scores, evidence = examples.score(pa.array([texts[66] + " indeed", texts[67] + " indeed", ""]))
+    assert 66 in evidence[0] and scores[0] > scores[2] > scores[1] and scores[2] == pytest.approx(toxic.mean())
+
+
 def test_pipeline_stages_keep_columns(spark, data_root):
     import corpus_pipeline
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
