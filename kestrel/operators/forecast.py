@@ -7,10 +7,8 @@ forecast from the end of training.
 * Closed-form models run as JVM array expressions, no Python: random walk with drift,
   smoothing with a given alpha, ARIMA(1,1,0) by conditional least squares.
 * Trend plus season is least squares ``y_t = a_season(t) + b t``; it has a closed form
-  from per-season centred sums, computed with grouped aggregates. The series arrays are
-  already partitioned by symbol, so the per-season and per-symbol aggregations reuse that
-  partitioning instead of shuffling again.
-* Automatic ARIMA compares least-squares fits that follow from grouped covariances.
+  from per-season centred sums, computed inside each series' array without a shuffle.
+* Automatic ARIMA fits many orders per series, spread over the cluster.
 * Fitted smoothing needs a numerical search per series; it runs in an Arrow-batched Pandas UDF
   on the bounded training arrays.
 """
@@ -23,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.operators import smoothing
+from kestrel.operators import arima, smoothing
+from kestrel.session import cut_lineage
 
 HORIZON = 10
 PERIOD = 365
@@ -106,23 +105,25 @@ def trend_season_forecast(tt: DataFrame, period: int = PERIOD, horizon: int = HO
     ``a_s = mean_y_s - b mean_t_s``. Needs more training points than ``period``; a series
     whose seasons give no spread in ``t`` gets NULL forecasts.
     """
-    pts = tt.select("symbol", F.size("train").alias("n"),
-                    F.posexplode("train").alias("pos", "y")).select(
-        "symbol", "n", (F.col("pos") + 1).alias("t"), "y")
-    pts = pts.withColumn("season", F.pmod(F.col("t") - 1, F.lit(period)) + 1)
-    t_d = F.col("t").cast("double")
-    by_season = pts.groupBy("symbol", "season").agg(
-        F.first("n").alias("n"), F.avg(t_d).alias("mt"), F.avg("y").alias("my"),
-        F.regr_sxy("y", t_d).alias("sxy"), F.regr_sxx("y", t_d).alias("sxx"))
-    per_symbol = by_season.groupBy("symbol").agg(
-        F.try_divide(F.sum("sxy"), F.sum("sxx")).alias("b"), F.first("n").alias("n"),
-        F.collect_list(F.struct("season", "mt", "my")).alias("seasons"))
-    steps = per_symbol.select("symbol", "b", "n", "seasons",
-                              F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    n, places = F.size("train"), F.sequence(F.lit(1), F.least(F.size("train"), F.lit(period)))
+
+    def season_sums(first: Column) -> Column:
+        at = F.sequence(first, F.col("n"), F.lit(period))
+        values = F.transform(at, lambda t: F.element_at("train", t))
+        mean_t = _sum(at.cast("array<double>")) / F.size(at)
+        mean_y = _sum(values) / F.size(at)
+        return F.struct(
+            first.alias("season"), mean_t.alias("mt"), mean_y.alias("my"),
+            F.aggregate(at, F.lit(0.0), lambda a, t: a + (t - mean_t) * (F.element_at("train", t) - mean_y)).alias("sxy"),
+            F.aggregate(at, F.lit(0.0), lambda a, t: a + (t - mean_t) * (t - mean_t)).alias("sxx"))
+
+    seasons = tt.where(n > 0).select("symbol", "train", n.alias("n")).select("symbol", "n", F.transform(places, season_sums).alias("seasons"))
+    steps = seasons.select(
+        "symbol", "n", "seasons", F.try_divide(_sum(F.col("seasons.sxy")), _sum(F.col("seasons.sxx"))).alias("b"),
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     t_new = F.col("n") + F.col("step")
     season = F.pmod(t_new - 1, F.lit(period)) + 1
-    match = F.filter("seasons", lambda s: s["season"] == season)
-    st = F.try_element_at(match, F.lit(1))
+    st = F.get("seasons", season - 1)
     forecast = F.when(F.col("b").isNotNull() & ~F.isnan("b"),
                       st["my"] - F.col("b") * st["mt"] + F.col("b") * t_new)
     return steps.select("symbol", F.col("step").cast("int").alias("step"), t_new.cast("int").alias("t"),
@@ -155,71 +156,18 @@ _ses_udf = F.pandas_udf(_fit_ses_batch, T.StructType([
     T.StructField("alpha", T.DoubleType()), T.StructField("level", T.DoubleType())]))
 
 
-def _orders(n: Column) -> Column:
-    """The autoregressive model of smallest AICc for a row of moments over ``n`` observations.
-
-    ``edk`` is the mean of the series (``d`` times differenced) ``k`` steps back, and ``cdab`` the
-    covariance of its values ``a`` and ``b`` steps back. Models without a constant use raw products.
-    """
-    models = []
-    for d in (0, 1):
-        for constant in (True, False) if d else (True,):
-            def product(a: int, b: int, d: int = d, constant: bool = constant) -> Column:
-                central = F.col(f"c{d}{a}{b}")
-                return central if constant else central + F.col(f"e{d}{a}") * F.col(f"e{d}{b}")
-            one = F.try_divide(product(0, 1), product(1, 1))
-            det = product(1, 1) * product(2, 2) - product(1, 2) * product(1, 2)
-            phi1 = F.try_divide(product(0, 1) * product(2, 2) - product(0, 2) * product(1, 2), det)
-            phi2 = F.try_divide(product(0, 2) * product(1, 1) - product(0, 1) * product(1, 2), det)
-            zero = F.lit(0.0)
-            for p, first, second in ((0, zero, zero), (1, one, zero), (2, phi1, phi2)):
-                error = product(0, 0) - first * product(0, 1) - second * product(0, 2)
-                stable = (F.abs(second) < 1) & (first + second < 1) & (second - first < 1)
-                k = p + constant + 1
-                aicc = n * F.log(F.greatest(error, F.lit(1e-300))) + 2 * k + F.try_divide(F.lit(2.0 * k * (k + 1)), n - k - 1)
-                level = F.col(f"e{d}0") - first * F.col(f"e{d}1") - second * F.col(f"e{d}2") if constant else zero
-                models.append(F.when(stable & (n > k + 1), F.struct(
-                    aicc.alias("aicc"), F.lit(p).alias("p"), F.lit(d).alias("d"), F.lit(constant).alias("constant"),
-                    level.alias("level"), first.alias("first"), second.alias("second"))))
-    return F.array_min(F.array_compact(F.array(*models)))
-
-
 def auto_arima_forecast(tt: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """ARIMA(p, d, 0) with ``p`` up to 2 and ``d`` up to 1, the order chosen per series by AICc.
+    """ARIMA with the model chosen per series, see :func:`kestrel.operators.arima.best_models`.
 
-    All candidates are least-squares fits, so they follow from the means and covariances of
-    neighbouring values, which one grouped aggregation gives. They are compared on the same
-    observations. Returns ``symbol, step, p, d, q, constant, status, forecast``; a series too
-    short for any candidate has status ``failed`` and NULL forecasts.
+    Returns ``symbol, step, p, d, q, constant, status, forecast``; a series too short for any
+    candidate has status ``failed`` and NULL forecasts.
     """
-    def back(name: str, by: int) -> Column:
-        return F.get(name, F.col("i") - by)
-
-    points = tt.select("symbol", "train", F.explode_outer(F.when(
-        F.size("train") > 3, F.sequence(F.lit(3), F.size("train") - 1))).alias("i")).select(
-        "symbol", *(back("train", k).alias(f"z0{k}") for k in range(3)),
-        *((back("train", k) - back("train", k + 1)).alias(f"z1{k}") for k in range(3)))
-    moments = points.groupBy("symbol").agg(
-        F.count("z00").cast("double").alias("n"),
-        *(F.avg(f"z{d}{k}").alias(f"e{d}{k}") for d in (0, 1) for k in range(3)),
-        *(F.covar_pop(f"z{d}{a}", f"z{d}{b}").alias(f"c{d}{a}{b}") for d in (0, 1) for a in range(3) for b in range(a, 3)))
-    chosen = moments.select("symbol", _orders(F.col("n")).alias("m")).join(tt.select("symbol", "train"), "symbol")
-    last = [F.try_element_at("train", F.lit(-1 - k)) for k in range(3)]
-    differenced = F.col("m.d") == 1
-    start = F.struct(F.when(differenced, last[0] - last[1]).otherwise(last[0]).alias("one"),
-                     F.when(differenced, last[1] - last[2]).otherwise(last[1]).alias("two"),
-                     last[0].alias("y"), F.array().cast("array<double>").alias("path"))
-
-    def step(state: Column, _: Column) -> Column:
-        new = F.col("m.level") + F.col("m.first") * state["one"] + F.col("m.second") * state["two"]
-        y = F.when(differenced, state["y"] + new).otherwise(new)
-        return F.struct(new.alias("one"), state["one"].alias("two"), y.alias("y"),
-                        F.concat(state["path"], F.array(y)).alias("path"))
-
-    path = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step, lambda state: state["path"])
-    status = F.when(F.col("m").isNull(), "failed").otherwise("ok")
+    models = cut_lineage(arima.best_models(tt))
+    ahead = tt.select("symbol").join(arima.forecast_ranges(models, tt, horizon), "symbol", "left")
+    path = F.coalesce("forecast", F.array_repeat(F.lit(None).cast("double"), horizon))
+    status = F.when(F.col("forecast").isNull(), "failed").otherwise("ok")
     return _explode_steps(
-        chosen, ["symbol", "m.p", "m.d", F.when(F.col("m").isNotNull(), 0).alias("q"), "m.constant", status.alias("status")],
+        ahead, ["symbol", F.size("phi").alias("p"), "d", F.size("theta").alias("q"), "constant", status.alias("status")],
         path).select("symbol", "step", "p", "d", "q", "constant", "status", "forecast")
 
 

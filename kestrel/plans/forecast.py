@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators import arima
 from kestrel.operators import forecast as FC
 from kestrel.operators import series as SR
 from kestrel.session import job_dir
@@ -193,6 +194,20 @@ def arima_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return fc.where(F.col("step") == 1).select("symbol", "p", "d", "q", "constant", "status")
 
 
+def arima_price_ranges(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten days past the end of each complete series with 95 % ranges, and the ARIMA model behind them."""
+    out = out_dir or job_dir(spark, "arima_price_ranges")
+    finite = F.forall("y", lambda y: F.abs(y) < float("inf"))
+    series = sinks.stored(SR.series_arrays(_quotes(spark, base_dir)).where(finite).select("symbol", F.col("y").alias("train")), f"{out}/series")
+    models = sinks.stored(arima.best_models(series), f"{out}/models")
+    ranges = arima.forecast_ranges(models, series, HORIZON)
+
+    def bound(side: int):
+        return F.zip_with("forecast", "error", lambda value, error: value + side * 1.96 * error)
+
+    return ranges.select("symbol", "d", "phi", "theta", "mu", "forecast", bound(-1).alias("low_95"), bound(1).alias("high_95"))
+
+
 def forecast_error_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Holdout error totals per series for the drift and trend-plus-season models."""
     out = out_dir or job_dir(spark, "forecast_error_scores")
