@@ -187,7 +187,7 @@ def fit_orders(w: np.ndarray, p: np.ndarray, q: np.ndarray, constant: np.ndarray
         new_e, new_slopes = _errors(w[:, at], new, terms)
         sums = (new_e**2).sum(axis=0)
         better = allowed & (sums < squares[at])
-        settled = (better & (squares[at] - sums < 1e-9 * squares[at])) | (~better & (damping[at] > 1e6))
+        settled = (better & (squares[at] - sums < 1e-8 * squares[at])) | (~better & (damping[at] > 1e5))
         up = at[better]
         beta[:, up], e[:, up], slopes[:, :, up], squares[up] = new[:, better], new_e[:, better], new_slopes[:, :, better], sums[better]
         damping[at] *= np.where(better, 0.2, 8)

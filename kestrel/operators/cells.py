@@ -7,7 +7,7 @@ and label filters are plain predicates.
 
 Scale notes: aggregations keep a map-side partial step, so a cell written many times, or a
 hot row, collapses before the shuffle. Ordinals and key ranges use a range-partitioned
-sort with per-partition offsets (:func:`ordinals_within_key`, :func:`range_ids`), so a key
+sort with per-partition offsets (:func:`place_in_order`), so a key
 holding a large share of the rows is spread over many tasks instead of one.
 """
 
@@ -156,116 +156,70 @@ def range_slices(df: DataFrame, key: str, order_cols, num_slices: int | None = N
     return cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
 
 
-def ordinals_within_key(df: DataFrame, key: str, order_cols, name: str = "ordinal",
-                        num_slices: int | None = None) -> DataFrame:
-    """Number each key's rows 0, 1, ... in ``order_cols`` order, exactly and skew-safely.
+def place_in_order(df: DataFrame, key: str, order_cols, splits: DataFrame | None = None,
+                   split_col: str = "split", num_slices: int | None = None) -> DataFrame:
+    """Add ``ordinal`` and ``range_id`` to every row, in one pass over the sorted rows.
 
-    ``order_cols`` should make the order total (add row identifiers as tie-breakers); a
-    per-row salt breaks any remaining ties between exact copies.
+    ``ordinal`` numbers each key's rows 0, 1, ... in ``order_cols`` order, copies in any order.
+    ``range_id`` is the number of distinct ``splits`` strictly below the key (0 without splits).
 
-    The rows are cut into contiguous slices of the global order (:func:`range_slices`),
-    so a key holding a large share of the rows spans many slices. Each slice goes whole to
-    one task, where two windows over the slice number the rows of every key locally
-    (position in the slice minus the position of the key's first row). Only a slice's
-    first key can continue from earlier slices, so the cross-slice offsets form a table of
-    at most two rows per slice, which is broadcast. No task ever holds all rows of one key,
-    and no shuffle pairs every row with a per-key table.
+    Rows and split points are sorted together and cut into contiguous slices
+    (:func:`range_slices`), so a key holding a large share of the rows spans many. Each slice
+    then goes whole to one task, which counts the rows of each key and the splits it passes.
+    What came before a slice, one row per slice, is broadcast. So rows move twice, no task holds
+    all rows of one key, and rows stay in key order within each task.
     """
-    order = list(order_cols) + ["_salt"]
-    ranged = range_slices(df, key, order_cols, num_slices)
+    marks = df.withColumn("_split", F.lit(0))
+    if splits is not None:
+        # A key equal to a split goes to the lower range, so the split follows it.
+        marks = marks.unionByName(splits.select(F.col(split_col).alias(key)).where(F.col(key).isNotNull()).distinct()
+                                  .withColumn("_split", F.lit(1)), allowMissingColumns=True)
+    order_cols = ["_split", *(c for c in order_cols if c != key)]
+    ranged = range_slices(marks, key, order_cols, num_slices)
     n_slices = max(1, ranged.rdd.getNumPartitions())
-    # One task per slice: a range exchange on the slice id keeps every slice whole.
-    by_slice = ranged.repartitionByRange(n_slices, "_pid")
-    in_slice = Window.partitionBy("_pid")
-    local = by_slice.withColumn(
-        "_local",
-        F.row_number().over(in_slice.orderBy(key, *order)) - F.rank().over(in_slice.orderBy(key)))
-    # Keys at the slice edges and their row counts per slice, aggregated map-side from the
-    # stored slices (one row per slice, at most two per slice for the counts).
-    edges = ranged.groupBy("_pid").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
-    edge_counts = (ranged.join(F.broadcast(edges), "_pid", "inner")
-                   .where((F.col(key) == F.col("_first")) | (F.col(key) == F.col("_last")))
-                   .groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n")))
-    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (edge_counts.select("_pid", key, F.sum("_n").over(before).alias("_off"))
-               .where(F.col("_off") > 0))
-    # One row per slice at most (the edges table is one row per slice), so the broadcasts
-    # are bounded by the slice count.
-    return (local.join(F.broadcast(offsets), ["_pid", key], "left")
-            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_off", "_salt"))
-
-
-def _count_splits_below(marks: DataFrame, order_cols) -> DataFrame:
-    """Running count of split markers before each row in the global order of ``_v``
-    (splits after equal keys), computed per range slice plus per-slice offsets.
-
-    Slice totals are aggregated map-side from the stored slices (one row per slice, a
-    bounded broadcast); the rows move once, each slice whole to one task.
-    """
-    ranged = cut_lineage(marks.repartitionByRange("_v", "_is_split", *order_cols).withColumn(
-        "_pid", F.spark_partition_id()))
-    totals = ranged.groupBy("_pid").agg(F.sum("_is_split").alias("_n"))
+
+    in_order = Window.partitionBy("_pid").orderBy(key, *order_cols, "_salt")
+    local = ranged.repartitionByRange(n_slices, "_pid").withColumns({
+        "_local": F.row_number().over(in_order) - F.rank().over(Window.partitionBy("_pid").orderBy(key)),
+        "_passed": F.sum("_split").over(in_order.rowsBetween(Window.unboundedPreceding, 0))})
+
+    edges = ranged.groupBy("_pid").agg(F.min(key).alias("_first"), F.max(key).alias("_last"), F.sum("_split").alias("_splits"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per slice: a broadcast whose size is bounded by the slice count.
-    offsets = totals.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    n_slices = max(1, ranged.rdd.getNumPartitions())
-    upto = Window.partitionBy("_pid").orderBy("_v", "_is_split", *order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = ranged.repartitionByRange(n_slices, "_pid").withColumn(
-        "_seen", F.sum("_is_split").over(upto))
-    return (local.where(F.col("_is_split") == 0)
-            .join(F.broadcast(offsets), "_pid", "inner")
-            .withColumn("_range", (F.col("_off") + F.col("_seen")).cast("int")))
-
-
-def range_ids(keys: DataFrame, key: str, splits: DataFrame, split_col: str = "split",
-              name: str = "range_id") -> DataFrame:
-    """For each distinct key, the number of split points strictly below it (0..len(splits)).
-
-    A key equal to a split goes to the lower range. Keys and splits are merged into one
-    range-partitioned sort (splits after equal keys); each partition counts the splits it
-    has passed, and per-partition split totals give the offsets. Exact for any number of
-    splits, and nothing is collected to the driver.
-    """
-    marks = (keys.select(F.col(key).alias("_v")).distinct().withColumn("_is_split", F.lit(0))
-             .unionByName(splits.select(F.col(split_col).alias("_v")).distinct()
-                          .withColumn("_is_split", F.lit(1))))
-    return _count_splits_below(marks, []).select(F.col("_v").alias(key), F.col("_range").alias(name))
+    # Only a slice's first key can continue from earlier slices, where it is the last one.
+    counts = (ranged.where("_split = 0").join(F.broadcast(edges), "_pid").where(F.col(key).isin(F.col("_first"), F.col("_last")))
+              .groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n")))
+    earlier = counts.select("_pid", F.col(key).alias("_first"), F.sum("_n").over(before.partitionBy(key)).alias("_rows_before"))
+    offsets = edges.select("_pid", "_first", F.sum("_splits").over(before).alias("_splits_before")).join(earlier, ["_pid", "_first"], "left")
+    continued = F.when(F.col(key) == F.col("_first"), F.col("_rows_before"))
+    return local.join(F.broadcast(offsets), "_pid").where("_split = 0").select(
+        *df.columns, (F.col("_local") + F.coalesce(continued, F.lit(0))).alias("ordinal"),
+        (F.col("_passed") + F.coalesce("_splits_before", F.lit(0))).cast("int").alias("range_id"))
 
 
-def assign_ranges(df: DataFrame, key: str, splits: DataFrame, tie_cols, split_col: str = "split",
-                  name: str = "range_id") -> DataFrame:
-    """Attach the range id to every row of ``df``, without a join back on the key.
+def ordinals_within_key(df: DataFrame, key: str, order_cols) -> DataFrame:
+    """Number each key's rows 0, 1, ... in ``order_cols`` order, see :func:`place_in_order`."""
+    return place_in_order(df, key, order_cols).drop("range_id")
 
-    ``tie_cols`` order the rows within a key (for example the value and the row's source
-    position); with them and a per-row salt, the range-partitioned sort can split a key
-    that holds a large share of the rows, copies included, over many tasks.
-    """
-    tie_cols = list(tie_cols)
-    cols = df.columns
-    # A per-row salt as the last tie-breaker lets the sort split even exact copies.
-    salted = df.withColumn("_salt", F.monotonically_increasing_id())
-    marks = (salted.select(*cols, "_salt", F.col(key).alias("_v"), F.lit(0).alias("_is_split"))
-             .unionByName(splits.select(F.col(split_col).alias("_v")).distinct()
-                          .withColumn("_is_split", F.lit(1)), allowMissingColumns=True))
-    ordered = [c for c in tie_cols if c != key] + ["_salt"]
-    return _count_splits_below(marks, ordered).select(*cols, F.col("_range").alias(name))
+
+def range_ids(keys: DataFrame, key: str, splits: DataFrame, split_col: str = "split") -> DataFrame:
+    """For each distinct key, the number of split points strictly below it (0..len(splits))."""
+    return place_in_order(keys.select(key).distinct(), key, [], splits, split_col).drop("ordinal")
 
 
-def write_range_files(cells: DataFrame, path: str, sort_cols, mode: str = "append") -> None:
+def write_range_files(cells: DataFrame, path: str, sort_cols, mode: str = "append", in_order: bool = False) -> None:
     """Write cells as files that each cover one key range, sorted inside.
 
     Rows are range-partitioned on the sort key (so a large range is split over several
     tasks rather than one), sorted within each task, and written under ``range_id=<n>``
-    folders. Appending adds files to the table without rewriting what is there.
+    folders. Rows of :func:`place_in_order` are partitioned so already; ``in_order`` leaves them where they
+    are. Appending adds files to the table without rewriting what is there.
     """
     sort_cols = list(sort_cols)
-    # The salt only spreads exact copies of a cell over several writers; it is not written.
-    salted = cells.withColumn("_salt", F.monotonically_increasing_id())
-    (salted.repartitionByRange("range_id", *sort_cols, "_salt")
-     .sortWithinPartitions("range_id", *sort_cols).drop("_salt")
-     .write.mode(mode).partitionBy("range_id").parquet(path))
+    if not in_order:
+        # The salt only spreads exact copies of a cell over several writers; it is not written.
+        cells = cells.withColumn("_salt", F.monotonically_increasing_id()).repartitionByRange(
+            "range_id", *sort_cols, "_salt").drop("_salt")
+    cells.sortWithinPartitions("range_id", *sort_cols).write.mode(mode).partitionBy("range_id").parquet(path)
 
 
 def even_splits(df: DataFrame, key: str, ranges: int) -> DataFrame:

@@ -156,13 +156,15 @@ _ses_udf = F.pandas_udf(_fit_ses_batch, T.StructType([
     T.StructField("alpha", T.DoubleType()), T.StructField("level", T.DoubleType())]))
 
 
-def auto_arima_forecast(tt: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def auto_arima_forecast(tt: DataFrame, horizon: int = HORIZON, terms: int = 3) -> DataFrame:
     """ARIMA with the model chosen per series, see :func:`kestrel.operators.arima.best_models`.
 
+    Models have up to ``terms`` past values and as many past errors.
+
     Returns ``symbol, step, p, d, q, constant, status, forecast``; a series too short for any
     candidate has status ``failed`` and NULL forecasts.
     """
-    models = cut_lineage(arima.best_models(tt))
+    models = cut_lineage(arima.best_models(tt, terms))
     ahead = tt.select("symbol").join(arima.forecast_ranges(models, tt, horizon), "symbol", "left")
     path = F.coalesce("forecast", F.array_repeat(F.lit(None).cast("double"), horizon))
     status = F.when(F.col("forecast").isNull(), "failed").otherwise("ok")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions import decimal_or_null, integer_or_null, strict_ymd_date
+from kestrel.functions import counter_value, decimal_or_null, integer_or_null, strict_ymd_date
 from kestrel.operators import cells as C
 from kestrel.operators import ranking as R
 from kestrel.operators import terms as T
@@ -300,10 +300,9 @@ def bulk_load_counter_cells(spark: SparkSession, base_dir: str, out_dir: str | N
     """Counter cells written as sorted per-range files by the counter table's splits."""
     out = out_dir or job_dir(spark, "bulk_load_counter_cells")
     splits = read_table(spark, base_dir, "split_points").where(F.col("table_name") == "counters")
-    ranged = C.assign_ranges(_counters(spark, base_dir), "row_key", splits,
-                             ["family", "qualifier", "visibility", "ts", "value", "load_id"])
-    C.write_range_files(ranged, f"{out}/counters",
-                        ["row_key", "family", "qualifier", "visibility", "ts"])
+    order = ["row_key", "family", "qualifier", "visibility", "ts"]
+    ranged = C.place_in_order(_counters(spark, base_dir), "row_key", order, splits).drop("ordinal")
+    C.write_range_files(ranged, f"{out}/counters", order, in_order=True)
     back = spark.read.schema(COUNTER_SCHEMA + ", range_id INT").parquet(f"{out}/counters")
     return back.select("range_id", "row_key", "family", "qualifier", "visibility", "ts", "value", "load_id")
 
@@ -370,10 +369,9 @@ def _ingest_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ingest_lines")
 
 
-def _numbered(spark: SparkSession, base_dir: str) -> DataFrame:
+def _numbered(spark: SparkSession, base_dir: str, splits: DataFrame | None = None) -> DataFrame:
     kv = KV.read_key_values(_ingest_lines(spark, base_dir))
-    return C.ordinals_within_key(kv.withColumnRenamed("key", "row_key"), "row_key",
-                                 ["value", "file_name", "line_no"])
+    return C.place_in_order(kv.withColumnRenamed("key", "row_key"), "row_key", ["value", "file_name", "line_no"], splits)
 
 
 def read_key_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,7 +381,7 @@ def read_key_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def number_repeated_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every value of a key numbered 0, 1, ... in value order."""
-    return _numbered(spark, base_dir).select("row_key", "ordinal", "value")
+    return _numbered(spark, base_dir).select("row_key", F.col("ordinal").cast("int").alias("ordinal"), "value")
 
 
 def key_range_assignment(spark: SparkSession, base_dir: str, table: str = "ingest") -> DataFrame:
@@ -403,18 +401,17 @@ def ingest_key_values(spark: SparkSession, base_dir: str, ts: int = INGEST_TS,
     out = out_dir or job_dir(spark, "ingest_key_values")
     KV.key_value_rejects(_ingest_lines(spark, base_dir)).write.mode("append").parquet(f"{out}/rejects")
     C.write_range_files(_ingest_cells(spark, base_dir, ts), f"{out}/table",
-                        ["row_key", "family", "qualifier"])
+                        ["row_key", "family", "qualifier"], in_order=True)
     back = spark.read.schema(C.CELL_SCHEMA + ", range_id INT").parquet(f"{out}/table")
     return back.where(F.col("ts") == ts).select("range_id", *C.CELL_COLUMNS)
 
 
 def _ingest_cells(spark: SparkSession, base_dir: str, ts: int) -> DataFrame:
     splits = read_table(spark, base_dir, "split_points").where(F.col("table_name") == "ingest")
-    numbered = _numbered(spark, base_dir)
-    cells = numbered.select("row_key", F.lit(INGEST_FAMILY).alias("family"),
+    numbered = _numbered(spark, base_dir, splits)
+    return numbered.select("range_id", "row_key", F.lit(INGEST_FAMILY).alias("family"),
                             F.col("ordinal").cast("string").alias("qualifier"),
                             F.lit("").alias("visibility"), F.lit(ts).cast("bigint").alias("ts"), "value")
-    return C.assign_ranges(cells, "row_key", splits, ["qualifier"])
 
 
 def ingest_versions(spark: SparkSession, base_dir: str, first_ts: int = INGEST_TS,
@@ -428,7 +425,7 @@ def ingest_versions(spark: SparkSession, base_dir: str, first_ts: int = INGEST_T
     out = out_dir or job_dir(spark, "ingest_versions")
     for ts in (first_ts, second_ts):
         C.write_range_files(_ingest_cells(spark, base_dir, ts), f"{out}/table",
-                            ["row_key", "family", "qualifier"])
+                            ["row_key", "family", "qualifier"], in_order=True)
     table = spark.read.schema(C.CELL_SCHEMA + ", range_id INT").parquet(f"{out}/table")
     return C.latest_cells(table, carry=["range_id"]).select("range_id", *C.CELL_COLUMNS)
 
@@ -482,6 +479,50 @@ def successive_ingest_loads(spark: SparkSession, base_dir: str, out_dir: str | N
         "row_key", "qualifier", "current.value", "current.file_name", "versions")
 
 
+def compact_counter_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the counter table's repeated writes into one cell each, in sorted files per key range.
+
+    Writes whose value can't be added go to ``set_aside`` under the job folder; the merged cells
+    replace the named table ``kestrel_counters``. Returns what each range held before and holds now.
+    """
+    out = out_dir or job_dir(spark, "compact_counter_table")
+    splits = read_table(spark, base_dir, "split_points").where(F.col("table_name") == "counters").select("split").where(
+        "split is not null").distinct()
+    order = ["row_key", "family", "qualifier", "visibility"]
+    # Copies are merged before anything is sorted, so a hot cell is one row by then.
+    merged = _counters(spark, base_dir).groupBy(*order).agg(
+        F.sum(counter_value("value")).alias("value"), F.max(F.when(counter_value("value").isNotNull(), F.col("ts"))).alias("ts"),
+        F.count(F.lit(1)).alias("n_writes"), F.count_if(counter_value("value").isNull()).alias("n_set_aside"))
+    _counters(spark, base_dir).where(counter_value("value").isNull()).write.parquet(f"{out}/set_aside")
+    placed = sinks.stored(C.place_in_order(merged, "row_key", order, splits).drop("ordinal"), f"{out}/merged")
+    cells = placed.where("value is not null")
+    C.write_range_files(cells.select("range_id", *order, "ts", F.col("value").cast("string").alias("value")), f"{out}/cells", order)
+    spark.sql("DROP TABLE IF EXISTS kestrel_counters")
+    spark.catalog.createTable("kestrel_counters", path=f"{out}/cells", source="parquet")
+    found = placed.groupBy("range_id").agg(
+        F.sum("n_writes").alias("n_writes"), F.sum("n_set_aside").alias("n_set_aside"),
+        F.count("value").alias("n_cells"), F.sum("value").alias("total"))
+    ranges = splits.agg(F.sequence(F.lit(0), F.count(F.lit(1)).cast("int")).alias("ids")).select(F.explode("ids").alias("range_id"))
+    return ranges.join(found, "range_id", "left").select(
+        "range_id", *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("n_writes", "n_set_aside", "n_cells", "total")))
+
+
+COMPACT_COUNTER_TABLE_SQL = """
+WITH splits AS (SELECT DISTINCT split FROM split_points WHERE table_name = 'counters' AND split IS NOT NULL),
+ranges AS (SELECT CAST(unnest(range(0, (SELECT count(*) + 1 FROM splits))) AS INTEGER) AS range_id),
+writes AS (
+  SELECT *, (SELECT count(*) FROM splits WHERE split < row_key) AS range_id,
+         CASE WHEN regexp_matches(value, '^-?[0-9]+$') THEN CAST(value AS BIGINT) END AS v
+  FROM counter_cells),
+cells AS (
+  SELECT range_id, count(*) AS n_writes, count(*) - count(v) AS n_set_aside, sum(v) AS v
+  FROM writes GROUP BY range_id, row_key, family, qualifier, visibility)
+SELECT range_id, CAST(coalesce(sum(n_writes), 0) AS BIGINT) AS n_writes,
+       CAST(coalesce(sum(n_set_aside), 0) AS BIGINT) AS n_set_aside, count(v) AS n_cells,
+       CAST(coalesce(sum(v), 0) AS BIGINT) AS total
+FROM ranges LEFT JOIN cells USING (range_id) GROUP BY range_id"""
+
+
 # --- counter tables that last between runs --------------------------------------------
 
 def counter_table_by_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

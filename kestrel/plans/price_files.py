@@ -8,9 +8,11 @@ report job runs the whole volatility workload from the files to the printed repo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import ranking as R
 from kestrel.operators import volatility as V
+from kestrel.operators.cells import to_cells, write_cells
 from kestrel.session import job_dir
 from kestrel.sources import price_files as PF
 from kestrel.sources import sinks
@@ -209,3 +211,38 @@ def load_price_folder(spark: SparkSession, folder: str, table: str = "folder_pri
     PF.price_line_rejects(lines).select("file_name", "line").write.parquet(f"{out}/rejects")
     sinks.replace_table(PF.load_prices(lines), table, f"{out}/prices")
     return PF.file_report(sinks.stored(PF.loaded_days(lines), f"{out}/days"))
+
+
+# One row per line that loads, with its place in its file (DuckDB dialect). It needs ``line_no`` without gaps.
+PRICE_FILE_ROWS_SQL = r"""
+WITH ends AS (
+  SELECT file_name, line_no, line, octet_length(encode(line)) + 1 AS bytes,
+         len(string_split(regexp_replace(line, '\r$', ''), chr(13))) AS n FROM price_lines),
+placed AS (
+  SELECT *, coalesce(sum(bytes) OVER before, 0) AS start, coalesce(sum(n) OVER before, 0) AS above FROM ends
+  WINDOW before AS (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+price_lines AS (
+  SELECT file_name, CAST(above + 1 AS BIGINT) AS line_no, line, start FROM placed WHERE n = 1),
+""" + PRICE_LINE_FIELDS_SQL.strip().removeprefix("WITH ") + """
+SELECT file_name, line_no, CAST(start AS BIGINT) AS byte_offset, symbol || CAST(CAST(start AS BIGINT) AS VARCHAR) AS row_key,
+       date, adj_close AS price
+FROM v JOIN price_lines USING (file_name, line_no) WHERE loads"""
+
+
+def load_price_cells(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of price text files into a wide-column price table.
+
+    A line's row key is its symbol followed by its byte position in the file, so loading a file again
+    writes the same rows. Writes the cells ``stock:name``, ``time:yr``, ``time:mm``, ``time:dd`` and
+    ``price:price`` to ``cells`` under the job folder and returns one row per loaded line.
+    """
+    out = out_dir or job_dir(spark, "load_price_cells")
+    parsed = PF.parse_price_lines(PF.read_numbered_lines(spark, folder), carry=["byte_offset"]).where("loads")
+    rows = sinks.stored(parsed.select(
+        "file_name", "line_no", "byte_offset", F.concat("symbol", F.col("byte_offset").cast("string")).alias("row_key"),
+        "symbol", "date", F.col("adj_close").alias("price")), f"{out}/rows")
+    parts = rows.select("row_key", "symbol", "price", *(F.date_format("date", form).alias(form) for form in ("yyyy", "MM", "dd")))
+    write_cells(to_cells(parts, "row_key", [
+        ("stock", "name", "symbol"), ("time", "yr", "yyyy"), ("time", "mm", "MM"), ("time", "dd", "dd"), ("price", "price", "price")]),
+        f"{out}/cells")
+    return rows.drop("symbol")

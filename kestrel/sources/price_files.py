@@ -37,18 +37,46 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
         _file_name().alias("file_name"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
 
 
-def read_tagged_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a folder of text files into ``file_name, line_no, line``.
+def read_numbered_lines(spark: SparkSession, path: str, any_end: bool = True) -> DataFrame:
+    """Scan a folder of text files of any size into ``file_name, line_no, byte_offset, line``.
+
+    A line ends with a carriage return, a line feed or both; without ``any_end`` only a line feed ends
+    it, and a carriage return stays. ``line_no`` counts from 1, and ``byte_offset`` is the number of bytes
+    before the line. A byte order mark counts as bytes, not as text.
 
-    ``file_name`` is the base name, URL-decoded (Spark's file metadata encodes spaces).
-    Each file is read whole so its lines can be numbered in order; this suits many small
-    files (one per symbol or tag), which is how these inputs arrive.
+    A large file is read by many tasks, a block each. Lines and bytes are counted within each block,
+    and the sums of earlier blocks, one row per block, are added. So the result doesn't depend on how
+    files are divided, and no task holds more than a block.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        _file_name().alias("file_name"),
-        F.regexp_replace("value", r"\n\z", "").alias("value"))
-    return raw.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")) \
-        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        _file_name().alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_size").alias("_size"), F.monotonically_increasing_id().alias("_at"), F.col("value"))
+    parts = F.split(F.regexp_replace("value", r"\r\z", ""), r"\r", -1) if any_end else F.array("value")
+    raw = raw.withColumn("_lines", parts).withColumn("_bytes", F.octet_length("value") + F.lit(1).cast("bigint"))
+    in_block = Window.partitionBy("file_name", "_block")
+    before = in_block.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    placed = raw.withColumns({"_n": F.sum(F.size("_lines")).over(before), "_offset": F.sum("_bytes").over(before)})
+
+    blocks = raw.groupBy("file_name", "_block").agg(
+        F.sum(F.size("_lines")).alias("_n"), F.sum("_bytes").alias("_offset"), F.first("_size").alias("_size"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # The reader drops a byte order mark: then the file is longer than its lines.
+    mark = F.when(F.col("_size") - F.sum("_offset").over(Window.partitionBy("file_name")) >= 2, 3).otherwise(0)
+    blocks = blocks.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_lines_before"),
+                           F.coalesce(F.sum("_offset").over(earlier), F.lit(0)).alias("_bytes_before"), mark.alias("_mark"))
+    placed = placed.join(blocks, ["file_name", "_block"])
+    record = F.coalesce("_offset", F.lit(0)) + F.col("_bytes_before")
+    record += F.when(record > 0, F.col("_mark")).otherwise(0)
+    lines = placed.select("file_name", (F.coalesce("_n", F.lit(0)) + F.col("_lines_before")).alias("_n"),
+                          record.alias("_record"), "_lines", F.posexplode("_lines").alias("_k", "line"))
+    within = F.aggregate(F.slice("_lines", 1, F.col("_k")), F.lit(0).cast("bigint"), lambda sum_, part: sum_ + F.octet_length(part) + 1)
+    return lines.select("file_name", (F.col("_n") + F.col("_k") + 1).alias("line_no"),
+                        (F.col("_record") + F.when(F.col("_k") > 0, within).otherwise(0)).alias("byte_offset"), "line")
+
+
+def read_tagged_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a folder of text files of any size into ``file_name, line_no, line``; only line feeds end lines."""
+    return read_numbered_lines(spark, path, any_end=False).select("file_name", "line_no", "line")
 
 
 SYMBOL_MODES = ("extension", "first_dot")
@@ -60,19 +88,20 @@ def _symbol(mode: str):
     return file_stem("file_name") if mode == "extension" else first_dot_stem("file_name")
 
 
-def parse_price_lines(lines: DataFrame, symbol_mode: str = "extension") -> DataFrame:
+def parse_price_lines(lines: DataFrame, symbol_mode: str = "extension", carry=()) -> DataFrame:
     """Typed view of every line: ``file_name, line_no, line, symbol, date, open, high, low,
     close, volume, adj_close, loads``. Fields 2-6 are NULL when not decimals (``000`` is 0).
 
     ``symbol_mode='extension'`` drops the final extension (``X.A.csv`` -> ``X.A``);
     ``'first_dot'`` keeps the text before the first dot, merging ``X.A.csv`` and ``X.B.csv``.
+    ``carry`` names further columns to keep.
     """
-    split = lines.select("file_name", "line_no", "line", fields(strip_cr("line"), ",").alias("_f"))
+    split = lines.select(*carry, "file_name", "line_no", "line", fields(strip_cr("line"), ",").alias("_f"))
     fs = F.col("_f")
     num = [decimal_or_null(F.get(fs, i)) for i in range(1, 7)]
     date = strict_ymd_date(F.get(fs, 0))
     typed = split.select(
-        "file_name", "line_no", "line", _symbol(symbol_mode).alias("symbol"),
+        *carry, "file_name", "line_no", "line", _symbol(symbol_mode).alias("symbol"),
         date.alias("date"), num[0].alias("open"), num[1].alias("high"), num[2].alias("low"),
         num[3].alias("close"), num[4].alias("volume"), num[5].alias("adj_close"),
         F.size(fs).alias("_n"))
