@@ -204,7 +204,7 @@ def score_texts(docs: DataFrame, learned: DataFrame) -> DataFrame:
     model = fit_bytes(counted.where("gram is not null").select("gram", "n"))
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().sort_by("word")
     frequent, counts = top["word"].to_numpy(), top["n"].to_numpy()
-    ends = counts[frequent == END_HASH].sum()
+    ends = words.where(F.col("word") == END_HASH).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     scored = stored(with_log_probability(docs, model, frequent, counts).drop("text").withColumn("_row", F.expr("uuid()")), "byte-model")
     rare = (scored.select("_row", F.explode("rare").alias("word")).join(words, "word", "left")
             .groupBy("_row").agg(F.count("n").alias("n_rare"),

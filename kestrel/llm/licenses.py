@@ -6,7 +6,7 @@ another in both text and template are chained; a template whose words are mostly
 chain is found, also when words were changed or line breaks and punctuation differ.
 
 Most words of ordinary text can't be part of a run of ``SHORTEST_RUN`` words. They are skipped by
-looking up word pairs in flat arrays first.
+looking up word pairs in flat arrays first. Of notices that fit the same place the best one counts.
 """
 
 from __future__ import annotations
@@ -42,15 +42,17 @@ TEMPLATES = [
                  "with the License. You may obtain a copy of the License at"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
-    ("gpl-3", "under the GNU General Public License, version 3"),
-    ("gpl-3", "it under the terms of the GNU General Public License as published by the Free Software Foundation, "
-              "either version 3 of the License, or any later version"),
-    ("gpl-2", "under the GNU General Public License, version 2"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution ShareAlike 4.0 International License"),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution NonCommercial 4.0 International License"),
 ]
+# Notices of one family differ in a few words only.
+for _label, _name in (("gpl", ""), ("lgpl", "Lesser "), ("agpl", "Affero ")):
+    for _version in (("2.1", "3") if _label == "lgpl" else ("3",) if _label == "agpl" else ("2", "3")):
+        _notice = f"under the {{}}GNU {_name}General Public License{{}} version {_version}"
+        TEMPLATES += [(f"{_label}-{_version}", _notice.format("", "")), (f"{_label}-{_version}", _notice.format(
+            "terms of the ", " as published by the Free Software Foundation, either") + " of the License, or any later version")]
+for _label, _name in (("", ""), ("-sa", "ShareAlike "), ("-nd", "NoDerivatives "), ("-nc", "NonCommercial "),
+                      ("-nc-sa", "NonCommercial ShareAlike "), ("-nc-nd", "NonCommercial NoDerivatives ")):
+    TEMPLATES.append((f"cc-by{_label}", f"licensed under a Creative Commons Attribution {_name}4.0 International License"))
 
 
 class SuffixAutomaton:
@@ -172,7 +174,8 @@ class LicenseScanner:
 
         def close(number: int) -> None:
             first, last, _, covered = chains.pop(number)
-            share = covered / len(self.sequences[number])
+            # Words that only the text has count against the notice, as those do that it lacks.
+            share = covered / max(len(self.sequences[number]), last - first + 1)
             if share >= COVERED:
                 found.append(Found(self.labels[number], first, last, share, False))
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.storage import stored
-from kestrel.llm.words import find_words, shingle_sets, slices
+from kestrel.llm.words import find_words, release_memory, shingle_sets, slices
 
 SIGNATURE_WORDS = 8          # 64-bit words of a parity signature
 SPREAD_BUCKETS = 1 << 17     # counters that tell widespread shingles from rare ones
@@ -109,6 +109,7 @@ def _shingle_spread(docs: DataFrame, shingle_words: int) -> np.ndarray:
             for texts in slices(batch.column("text")):
                 found = np.concatenate(list(shingle_sets(find_words(texts, lower=True), shingle_words)))
                 totals += np.bincount((found % np.uint64(SPREAD_BUCKETS)).astype(np.int64), minlength=SPREAD_BUCKETS)
+        release_memory()
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["bucket", "n"])
 
@@ -147,6 +148,7 @@ def _signer(spread: np.ndarray, shingle_words: int, percent: int):
                     _lists(bits), pa.array(long_bits, pa.binary()), _lists(rare)],
                     ["doc_id", "n_shingles", "digest", "digest2", "bits", "long_bits", "rare"])
                 done += len(texts)
+            release_memory()
 
     return sign
 
@@ -220,6 +222,7 @@ def _settled(docs: DataFrame, pairs: DataFrame, signatures: DataFrame, shingle_w
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(done, len(texts)), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
                 done += len(texts)
+            release_memory()
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

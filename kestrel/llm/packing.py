@@ -16,16 +16,18 @@ Documents are numbered within slices of a length, so a very common length isn't
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.storage import stored
 from kestrel.llm.texts import with_text_columns
-from kestrel.llm.words import Ragged, WordMemo, find_words, ragged
+from kestrel.llm.words import Ragged, WordMemo, Words, find_words, flat_bytes, hashed_words, ragged
 
 WINDOW = 4096
 FREQUENT = 48       # lengths that the three-part combinations are built from
@@ -40,15 +42,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 2, window:
     Returns ``doc_id, start, length, ids_crc32, doc_tokens`` and, if asked for, ``ids``. Each
     document ends with ``end_id``; a null or empty text consists of that alone. ``ids_crc32`` is
     the CRC-32 of the piece's ids as little-endian unsigned 32-bit numbers. Text that spells a
-    special token is ordinary text. The tokenizer must drop white space, so that it treats
-    each word by itself.
+    special token becomes that token, as the tokenizer has it. The tokenizer must drop white space and
+    the case of letters, and treat words, punctuation and digits each by itself.
     """
     memos = []
 
     def tokenise(texts: pa.Array) -> list[pa.Array]:
         if not memos:
-            memos.append(WordMemo(_word_encoder(tokenizer_file)))
-        words = find_words(texts)
+            tokenizer = _tokenizer(tokenizer_file)
+            special = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+            memos[:] = [WordMemo(_word_encoder(tokenizer)), special]
+        special = bool(memos[1]) and pc.any(pc.match_substring_regex(texts, memos[1])).as_py()
+        words = find_words(texts) if special else _find_parts(texts)
         rows, numbers = memos[0](words)
         ids, ends = rows.take(numbers)
         ends = np.concatenate([[0], ends])[words.firsts].tolist()
@@ -68,13 +73,37 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 2, window:
         "doc_id", F.explode("pieces").alias("piece")).select("doc_id", *(f"piece.{name}" for name in names))
 
 
-def _word_encoder(tokenizer_file: str):
+# Bytes that part a word where they meet one another: letters, some punctuation, digits. Of others
+# (0) only the tokenizer knows what they belong to.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+_KINDS[list(b'.,;:!?()"-/')] = 2
+_KINDS[0x30:0x3A] = 3
+
+
+def _find_parts(texts: pa.Array) -> Words:
+    """Words in lower case, parted further where letters, punctuation and single digits meet.
+
+    There are far fewer different parts than words, so more of them are remembered.
+    """
+    words = find_words(texts, lower=True)
+    kinds = _KINDS[words.data]
+    parts = (kinds[1:] > 0) & (kinds[:-1] > 0) & ((kinds[1:] != kinds[:-1]) | (kinds[1:] == 3))
+    # Between words there is white space, which is of no kind.
+    text_starts = flat_bytes(texts)[1]
+    cuts = np.flatnonzero(parts) + 1
+    cuts = cuts[~np.isin(cuts, text_starts)]
+    return hashed_words(words.data, text_starts, np.sort(np.append(words.starts, cuts)), np.sort(np.append(words.ends, cuts)))
+
+
+def _tokenizer(tokenizer_file: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores are busy with other tasks
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    return Tokenizer.from_file(tokenizer_file)
+
 
+def _word_encoder(tokenizer):
     def encode(words: pa.Array) -> Ragged:
         values, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         # The tokenizer's own results are many times as large as the ids, so few are held at once.

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -47,6 +49,8 @@ GIVEN_NAMES = [
 ]
 MALE_TITLES = "Mr Herr Monsieur Señor Sir".split()
 FEMALE_TITLES = "Mrs Ms Miss Frau Madame Señora".split()
+OTHER_TITLES = "Dr Prof".split()
+KEY_SETTING = "kestrel.surrogate.key"
 
 
 class Kind(NamedTuple):
@@ -143,6 +147,32 @@ def _address(text: str, key: bytes) -> str:
     return ".".join(str(part) for part in value.to_bytes(4))
 
 
+def _account(text: str, key: bytes) -> str:
+    """Keeps the country and the grouping; the check digits fit again."""
+    letters = text.replace(" ", "")
+    body = permute(letters[4:], key)
+    new = iter(f"{letters[:2]}{98 - _remainder(letters[:2] + '00' + body):02d}{body}")
+    return re.sub(r"\w", lambda _: next(new), text)
+
+
+def _remainder(account: str) -> int:
+    """What an international account number leaves when divided by 97; 1 if it is valid."""
+    return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97
+
+
+def _is_address(text: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(text)) and re.search(r"\d", text) is not None
+    except ValueError:
+        return False
+
+
+def _key_block(text: str, key: bytes) -> str:
+    """The lines between the first and the last are exchanged, each by itself."""
+    first, *lines, last = text.split("\n")
+    return "\n".join([first, *(permute(line, key) for line in lines), last])
+
+
 def _after(prefix: str, groups: list[str]) -> Callable[[str, bytes], str]:
     """Permute what follows ``prefix``, a pattern."""
 
@@ -161,7 +191,7 @@ def _secret(text: str, key: bytes) -> str:
 
 def _person(text: str, key: bytes) -> str:
     """Title and gender stay; a listed given name becomes another of its list, other names change by letter."""
-    title, *names = re.split(r"(?<=[\s.])(?=\w)", text) if re.match("|".join(MALE_TITLES + FEMALE_TITLES), text) else ["", text]
+    title, *names = re.split(r"(?<=[\s.])(?=\w)", text) if re.match("|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES), text) else ["", text]
     words = re.split(r"(\s+)", "".join(names))
     for k in range(0, len(words), 2):
         known = next((group for group in GIVEN_NAMES if words[k] in group), None)
@@ -173,27 +203,34 @@ def _person(text: str, key: bytes) -> str:
 
 
 _UPPER = "A-ZÀ-ÖØ-ÞА-ЯΑ-Ω"
-_NAME = rf"[{_UPPER}][^\W\d_]+"
+_NAME = rf"[{_UPPER}][^\W\d_]+(?:-[{_UPPER}][^\W\d_]+)*"
 # Names of settings often go on before these words (DB_PASSWORD), so they may start inside a name.
 _SECRET = r"(?i:passw(?:or)?d|token|secret(?:[_-]?(?:access[_-]?)?key)?|api[_-]?key)"
 KINDS = [
     Kind("email", r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+", _email),
     Kind("key", r"\bAKIA[0-9A-Z]{16}\b", _after("AKIA", CODE)),
     Kind("secret", _SECRET + r"[\"']?\s*[=:]\s*(?:\"[^\"\s]{6,}|'[^'\s]{6,}|[^\s\"']{6,})", _secret),
+    Kind("block", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\n[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----", _key_block),
+    Kind("bearer", r"\bBearer [\w.~+/-]{16,}=*", _after("Bearer ", GROUPS)),
+    Kind("repository", r"\bgh[a-z]_[A-Za-z0-9]{20,}\b", _after("gh[a-z]_", GROUPS)),
+    Kind("account", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
+    Kind("long_address", r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])", lambda text, key: permute(text, key, HEX if text.islower() else CAPITAL_HEX)),
     Kind("address", r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)", _address),
     Kind("card", r"(?<![\w.+-])[2-6](?:[ -]?\d){12,18}(?![\w-])", _card),
     Kind("identity", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", permute),
-    Kind("phone", r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}[-.]\d{3}[-.]\d{4}(?![\w-])",
-         _after(r"(\+\d{1,3}(?=[ .(-]))?", GROUPS)),
-    Kind("person", rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? {_NAME}(?: {_NAME})?|"
+    Kind("phone", r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}[-.]\d{3}[-.]\d{4}(?![\w-])"
+         r"|(?<![\w.-])0(?:\d{2} \d{4} \d{4}|\d{3} \d{3} \d{4}|\d{4} \d{3} ?\d{3})(?![\w-])",
+         _after(r"(\+\d{1,3}(?=[ .(-])|0)?", GROUPS)),
+    Kind("person", rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.? {_NAME}(?: {_NAME})?|"
                    rf"\b(?:{'|'.join(name for group in GIVEN_NAMES for name in group)}) {_NAME}", _person),
 ]
 _PATTERN, _NO_CARD = (re.compile("|".join(f"(?P<{kind.name}>{kind.pattern})" for kind in KINDS if kind.name != without))
                       for without in ("", "card"))
+_VALID = {"account": lambda text: _remainder(text.replace(" ", "")) == 1, "long_address": _is_address}
 _BY_NAME = {kind.name: kind for kind in KINDS}
 # Texts without any of this hold nothing to replace.
-_HINT = r"[0-9]|@|(?i:passw|token|secret|api[_-]?key)|" + "|".join(
-    MALE_TITLES + FEMALE_TITLES + [name for group in GIVEN_NAMES for name in group])
+_HINT = r"[0-9]|@|PRIVATE KEY|Bearer|(?i:passw|token|secret|api[_-]?key)|" + "|".join(
+    MALE_TITLES + FEMALE_TITLES + OTHER_TITLES + [name for group in GIVEN_NAMES for name in group])
 
 
 @lru_cache(1 << 16)
@@ -216,6 +253,11 @@ def _entities(text: str) -> Iterator[tuple[str, int, str]]:
                     place = start + 1
                     continue
                 entity = match.group()
+        valid = _VALID.get(match.lastgroup)
+        if valid and not valid(entity):
+            # Something else may start inside.
+            place = start + 1
+            continue
         yield match.lastgroup, start, entity
         place = start + len(entity)
 
@@ -263,8 +305,11 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Replace entities in ``text`` and add ``entities``, an array of ``kind, start, length, surrogate``.
 
     ``start`` and ``length`` are characters of the original text. Null texts stay null; they and
-    texts without entities have an empty array. Who knows ``key`` can undo the replacement.
+    texts without entities have an empty array. Repeated texts get the same surrogates. Who knows ``key``
+    can undo the replacement, so it must be secret; an empty one is an error.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     secret = key.encode()
 
     def replace(texts: pa.Array) -> list[pa.Array]:
@@ -280,8 +325,17 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
           for name in docs.columns if name not in ("new_text", "entities")), "entities")
 
 
-def hide_personal_data(docs: DataFrame, key: str = "kestrel") -> DataFrame:
-    """Documents with surrogates in their texts; columns stay as they are, ``n_chars`` follows the text."""
+def session_key(spark: SparkSession) -> str:
+    """The secret key in the session's setting ``kestrel.surrogate.key``, or a new one that nobody keeps."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def hide_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
+    """Documents with surrogates in their texts; columns stay as they are, ``n_chars`` follows the text.
+
+    Null and empty texts stay so, and repeated rows stay equal. Without ``key`` that of :func:`session_key` is used.
+    """
+    key = session_key(docs.sparkSession) if key is None else key
     others = F.struct(*(f"`{name}`" for name in docs.columns if name != "text"))
     hidden = with_surrogates(docs.select(others.alias("_row"), "text"), key)
     new = {"text": F.col("text"), "n_chars": F.length("text")}
@@ -289,7 +343,8 @@ def hide_personal_data(docs: DataFrame, key: str = "kestrel") -> DataFrame:
         new.get(field.name, F.col("_row")[field.name]).cast(field.dataType).alias(field.name) for field in docs.schema))
 
 
-def anonymous_documents(spark: SparkSession, base_dir: str, key: str = "kestrel") -> DataFrame:
+def anonymous_documents(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
     """Every document with surrogates for personal data and secrets."""
+    key = session_key(spark) if key is None else key
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     return with_surrogates(docs, key).selectExpr("doc_id", "text", "size(entities) as n_entities", "entities")

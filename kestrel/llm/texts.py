@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kestrel.llm.words import slices
+from kestrel.llm.words import release_memory, slices
 
 
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], list], added: str) -> DataFrame:
@@ -28,6 +28,7 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], list], adde
                 rows = batch.slice(done, len(texts))
                 yield pa.RecordBatch.from_arrays([*rows.columns, *compute(texts)], [*batch.schema.names, *new.names])
                 done += len(texts)
+            release_memory()
 
     return docs.mapInArrow(extend, StructType([*docs.schema.fields, *new.fields]))
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.storage import stored
 from kestrel.llm.texts import is_held_out, sample_ids, with_text_columns
 from kestrel.llm.words import ALPHANUMERIC, Words, find_words
 
@@ -117,16 +118,17 @@ def _counts(words: Words, n: int, known: np.ndarray | None = None) -> tuple[np.n
     return texts[first], hashes[first], np.diff(np.append(first, len(texts)))
 
 
-def learn_toxicity(examples: DataFrame, per_label: int = 2000) -> ToxicExamples:
-    """Index examples from ``examples (doc_id, text, toxic)``, at most ``per_label`` of each label.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> ToxicExamples:
+    """Index texts of ``docs (doc_id, text)`` as examples of ``labels (doc_id, toxic)``, at most ``per_label`` of each label.
 
-    The sample is the same in every run. The
-    base rate is that of all labelled rows. Rows without text or label are left out.
+    Ids are sampled first, the same in every run, so only the texts of examples move. The base rate is
+    that of all labels. Labels other than 0 and 1 are left out, and so are examples without text.
     """
-    examples = examples.where("text is not null and toxic in (0, 1) and doc_id is not null")
-    base_rate = examples.agg(F.avg("toxic")).first()[0]
-    rows = examples.join(F.broadcast(sample_ids(examples, "toxic", per_label)), ["doc_id", "toxic"]).select(
-        "doc_id", "toxic", "text").toPandas()
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
+    base_rate = labels.agg(F.avg("toxic")).first()[0]
+    # The sample has a bounded size.
+    rows = docs.where("text is not null").select("doc_id", "text").join(
+        F.broadcast(stored(sample_ids(labels, "toxic", per_label), "toxicity")), "doc_id").select("doc_id", "toxic", "text").toPandas()
     rows = rows.sort_values(["doc_id", "toxic", "text"])
     return ToxicExamples(rows["doc_id"].to_numpy(np.int64), pa.array(rows["text"], pa.string()),
                          rows["toxic"].to_numpy(np.int64), base_rate or 0.0)
@@ -149,7 +151,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's toxicity by examples from three quarters of the labelled documents."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
-    examples = learn_toxicity(docs.join(labels, "doc_id").where(~is_held_out(4, 2)))
+    examples = learn_toxicity(docs, labels.where(~is_held_out(4, 2)))
     return with_toxicity(docs, examples).select(
         "doc_id", is_held_out(4, 2).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_examples")

@@ -7,6 +7,8 @@ a chance of about 1 in 10^19.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -46,6 +48,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Python workers outlive their tasks. What an idle one keeps is missing in later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def slices(texts: pa.Array, most_bytes: int = 1 << 19) -> Iterator[pa.Array]:
     """Consecutive slices that hold up to ``most_bytes`` of text each, or one longer text.
 

@@ -102,8 +102,10 @@ def test_language_of_texts_not_learned_from(spark, data_root, docs, empty):
     assert language.drop_unknown_language(empty).count() == 0
 
 
-def test_packing_keeps_every_token_once(docs, empty):
+def test_packing_keeps_every_token_once(spark, docs, empty):
     from tokenizers import Tokenizer
+    odd = ["a<|endoftext|>b <|ENDOFTEXT|> End", "Don't we'll, x's 3,141.59! (ÉA) \"é\", e\u0301. A\u030a/B; 'tis", "=\u0338 1\u20e3 a\u00a0B\u2028c ǅ İI ΑΣ. \x1c_x"]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(700 + k, text) for k, text in enumerate(odd)], "doc_id LONG, text STRING"))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     rows = packing.pack(packing.token_pieces(docs, path, with_ids=True)).orderBy("sequence_id", "offset").collect()
@@ -145,19 +147,28 @@ def test_licence_phrases_and_notices(spark, docs, empty):
 def test_notices_that_share_wording():
     scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES)
     notice = "licensed under a Creative Commons Attribution (CC BY) 4.0 International License"
-    assert [(one.label, one.covered) for one in scanner.scan(pa.array([notice]))[1][0]] == [("cc-by", 1.0)]
+    assert [(one.label, one.covered) for one in scanner.scan(pa.array([notice]))[1][0]] == [("cc-by", 10 / 12)]
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+    notices = {gnu.format("Lesser ", 3): "lgpl-3", gnu.format("Affero ", 3): "agpl-3", gnu.format("", 3): "gpl-3", gnu.format("", 2): "gpl-2"}
+    for parts, label in [("", "cc-by"), ("-ShareAlike", "cc-by-sa"), ("-NoDerivatives", "cc-by-nd"), ("-NonCommercial", "cc-by-nc"),
+                         ("-NonCommercial-ShareAlike", "cc-by-nc-sa"), ("-NonCommercial-NoDerivatives", "cc-by-nc-nd")]:
+        notices[f"This is licensed under a Creative Commons Attribution{parts} 4.0 International License."] = label
+    assert [[one.label for one in row] for row in scanner.scan(pa.array(list(notices)))[1]] == [[label] for label in notices.values()]
     for number, sequence in enumerate(scanner.sequences):
         for place, (state, _) in enumerate(scanner.automaton.runs(sequence)):
             assert (number, place) in scanner.automaton.ends[state]
 
 
-def test_byte_model_is_a_distribution_and_learns(spark, docs, empty):
+def test_byte_model_is_a_distribution_and_learns(spark, docs, empty, monkeypatch):
     counted = byte_model.count_words_and_bytes(docs)
     model = byte_model.fit_bytes(counted.where("gram is not null").select("gram", "n"))
     for context in (0x20202020, 0x20206162, 0x7A7A7A7A):
         assert (10 ** byte_model.log_probability(model, (context << 8) + np.arange(256))).sum() == pytest.approx(1)
     rows = byte_model.score_texts(docs.select("doc_id", "text"), docs).collect()
     assert len(rows) == docs.count() and all(r.n_known == r.n_tokens for r in rows)
+    monkeypatch.setattr(byte_model, "FREQUENT", 3)
+    few = {r.doc_id: (r.n_known, r.base_score) for r in byte_model.score_texts(docs.select("doc_id", "text"), docs).collect() if r.doc_id}
+    assert few == {r.doc_id: (r.n_known, pytest.approx(r.base_score)) for r in rows if r.doc_id}
     unknown = byte_model.score_texts(docs.select("doc_id", "text"), empty).collect()
     assert all(r.n_known == 0 and r.train_tokens == 0 for r in unknown)
     assert sum(r.score for r in rows) > sum(r.score for r in unknown)
@@ -228,6 +239,34 @@ def test_card_numbers_beside_other_numbers():
     assert surrogates.replace_entities("4111 1111 1111 1112", b"k")[1] == []
 
 
+@pytest.mark.parametrize("kind, value", [
+    # These data are made up for the test.
+    ("long_address", "2001:db8:85a3::8a2e:370:7334"), ("account", "GB82 WEST 1234 5698 7654 32"),
+    ("bearer", "Bearer abcDEF123456ghijkl789"), ("repository", "ghp_abcdefghijklmnopqrst12345"), ("phone", "020 7946 0958"),
+    ("person", "Dr. Weber"), ("person", "Prof Anna Klein"), ("person", "Frau Müller-Lüdenscheidt"),
+    ("block", "-----BEGIN PRIVATE KEY-----\nMIIEabc123\nqwe/+==\n-----END PRIVATE KEY-----")])
+def test_each_kind_is_found_whole(kind, value):
+    new, found = surrogates.replace_entities(f"so {value}, then", b"k")
+    assert [(one["kind"], one["start"], one["length"]) for one in found] == [(kind, 3, len(value))]
+    assert value not in new and (kind == "person" or len(new) == len(f"so {value}, then"))
+    again = surrogates.replace_entities(new, b"k")[1]
+    assert kind == "person" or [one["kind"] for one in again] == [kind]
+
+
+def test_ordinary_text_stays():
+    text = "At 12:30:45 std::vector a::b cost 10.50, see RFC 2616 or ISBN 0306406152; GB12 ABCD 1234 5678 is no account. Prof of it, Dr no."
+    assert surrogates.replace_entities(text, b"k") == (text, [])
+
+
+def test_surrogates_need_a_secret_key(spark, docs):
+    with pytest.raises(ValueError, match="secret key"):
+        surrogates.with_surrogates(docs, "")
+    assert surrogates.session_key(spark) != surrogates.session_key(spark)
+    spark.conf.set(surrogates.KEY_SETTING, "made up")
+    assert surrogates.session_key(spark) == "made up"
+    spark.conf.unset(surrogates.KEY_SETTING)
+
+
 def test_parts_of_a_name_that_stand_alone():
     # These people are made up for the test.
     text = "Smith's bill: Mr John Smith came. Smith paid, then John left with Anna Weber. Weber and Smithson stayed."
@@ -244,14 +283,14 @@ def test_toxicity_on_texts_not_learned_from(spark, docs, empty):
     rude = ["dreadful", "vile", "rotten", "foul"]
     rows = [(k, _text(k, 40) + (" " + rude[k % 4] + " " + rude[(k + 1) % 4]) * (k % 3 == 0), int(k % 3 == 0)) for k in range(600)]
     table = spark.createDataFrame(rows, "doc_id LONG, text STRING, toxic INT")
-    examples = toxicity.learn_toxicity(table.where("doc_id < 400"))
+    examples = toxicity.learn_toxicity(table, table.where("doc_id < 400"))
     scored = toxicity.with_toxicity(table.where("doc_id >= 400"), examples).collect()
     assert np.mean([(r.toxicity >= 0.5) == bool(r.toxic) for r in scored]) > 0.95
     terms, weights = np.arange(len(examples.terms)), np.ones(len(examples.terms))
     dense = np.bincount(examples.rows, examples.weights, len(examples.ids))
     nearest, similar = examples.nearest(terms, weights)
     assert similar == pytest.approx(np.sort(dense)[::-1][:len(similar)]) and len(nearest) == toxicity.NEIGHBOURS
-    nothing = toxicity.learn_toxicity(table.limit(0))
+    nothing = toxicity.learn_toxicity(table, table.limit(0))
     assert {r.toxicity for r in toxicity.with_toxicity(docs, nothing).collect()} == {0.0}
 
 
