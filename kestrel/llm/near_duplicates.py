@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.storage import stored
+from kestrel.llm.texts import limit_batches
 from kestrel.llm.words import find_words, release_memory, shingle_sets, slices
 
 SIGNATURE_WORDS = 8          # 64-bit words of a parity signature
@@ -49,6 +50,7 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     count as one document when links are followed. A row without ``doc_id`` gets no component.
     Other columns are ignored.
     """
+    limit_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spread = _shingle_spread(docs, shingle_words)
     sets = stored(docs.mapInArrow(

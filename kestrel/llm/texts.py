@@ -12,12 +12,24 @@ from pyspark.sql.types import StructType
 from kestrel.llm.words import release_memory, slices
 
 
+BATCH = "8m"      # of texts handed to Python at once
+
+
+def limit_batches(rows: DataFrame) -> None:
+    """Have the session pass rows to Python in small batches, which bounds what tasks hold; results stay the same.
+
+    By default a batch may take 64 MB, of which several copies exist at a time.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
+
+
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], list], added: str) -> DataFrame:
     """Return ``docs`` with the columns ``added`` (a DDL schema) that ``compute`` makes of ``text``.
 
     ``compute`` gets a slice of texts, null ones as empty, and returns one Arrow array per added
     column. A column of ``docs`` that has the name of an added one is replaced.
     """
+    limit_batches(docs)
     new = StructType.fromDDL(added)
     docs = docs.drop(*new.names)
 

@@ -25,7 +25,7 @@ from kestrel.llm.words import ALPHANUMERIC, Words, find_words
 NEIGHBOURS = 15
 BLOCK = 256           # examples per block of postings
 FIRST_BLOCKS = 2      # blocks searched before any is ruled out
-CONTRAST = 2.0        # how much a word's weight grows with its contrast between toxic and clean examples
+CONTRAST = 1.0        # how much a word's weight grows with its contrast between toxic and clean examples; best by cross-validation
 DOUBT = 0.5           # weight of the base rate against the votes
 
 
