@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.storage import stored
 from kestrel.llm.texts import is_held_out, sample_ids, with_text_columns
-from kestrel.llm.words import ALPHANUMERIC, Words, find_words
+from kestrel.llm.words import ALPHANUMERIC, Words, find_words, release_memory
 
 NEIGHBOURS = 15
 BLOCK = 256           # examples per block of postings
@@ -50,10 +50,11 @@ class ToxicExamples:
         rows, terms, weights = self._vectors(rows, terms, counts, len(texts))
         self.n_blocks = -(-len(texts) // BLOCK)
         order = np.lexsort((rows, terms))
-        self.rows, terms, self.weights = rows[order], terms[order], weights[order]
+        # Short numbers, because every task gets a copy of the index.
+        self.rows, terms, self.weights = rows[order].astype(np.int32), terms[order], weights[order].astype(np.float32)
         block = terms * self.n_blocks + self.rows // BLOCK
-        self.starts = np.searchsorted(block, np.arange(len(self.terms) * self.n_blocks + 1))
-        self.largest = np.zeros(len(self.terms) * self.n_blocks)
+        self.starts = np.searchsorted(block, np.arange(len(self.terms) * self.n_blocks + 1)).astype(np.int32)
+        self.largest = np.zeros(len(self.terms) * self.n_blocks, np.float32)
         np.maximum.at(self.largest, block, self.weights)
         self.largest = self.largest.reshape(len(self.terms), self.n_blocks)
 
@@ -128,10 +129,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000) ->
     base_rate = labels.agg(F.avg("toxic")).first()[0]
     # The sample has a bounded size.
     rows = docs.where("text is not null").select("doc_id", "text").join(
-        F.broadcast(stored(sample_ids(labels, "toxic", per_label), "toxicity")), "doc_id").select("doc_id", "toxic", "text").toPandas()
-    rows = rows.sort_values(["doc_id", "toxic", "text"])
-    return ToxicExamples(rows["doc_id"].to_numpy(np.int64), pa.array(rows["text"], pa.string()),
-                         rows["toxic"].to_numpy(np.int64), base_rate or 0.0)
+        F.broadcast(stored(sample_ids(labels, "toxic", per_label), "toxicity")), "doc_id").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("long").alias("toxic"), "text").toArrow()
+    rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "toxic", "text")])
+    examples = ToxicExamples(rows["doc_id"].to_numpy(), rows["text"].combine_chunks(), rows["toxic"].to_numpy(), base_rate or 0.0)
+    del rows
+    release_memory()
+    return examples
 
 
 def with_toxicity(docs: DataFrame, examples: ToxicExamples) -> DataFrame:
