@@ -496,7 +496,11 @@ def compact_counter_table(spark: SparkSession, base_dir: str, out_dir: str | Non
     _counters(spark, base_dir).where(counter_value("value").isNull()).write.parquet(f"{out}/set_aside")
     placed = sinks.stored(C.place_in_order(merged, "row_key", order, splits).drop("ordinal"), f"{out}/merged")
     cells = placed.where("value is not null")
-    C.write_range_files(cells.select("range_id", *order, "ts", F.col("value").cast("string").alias("value")), f"{out}/cells", order)
+    cells = cells.select("range_id", *order, "ts", F.col("value").cast("string").alias("value"))
+    if cells.isEmpty():     # no range would leave a file to tell the columns from
+        cells.write.parquet(f"{out}/cells")
+    else:
+        C.write_range_files(cells, f"{out}/cells", order)
     spark.sql("DROP TABLE IF EXISTS kestrel_counters")
     spark.catalog.createTable("kestrel_counters", path=f"{out}/cells", source="parquet")
     found = placed.groupBy("range_id").agg(
