@@ -3,84 +3,108 @@
 The byte model predicts each bit of each byte from the bytes before it. Every context length has
 its own estimate (Krichevsky-Trofimov), and context-tree weighting mixes them: a context's weight
 is how well it would have predicted the training bytes compared with the longer contexts below
-it. All training texts are counted. Contexts of up to two bytes are all kept; longer ones, where
-they make up at least ``LEAST_SHARE`` of the corpus. So the model has a size bound that holds for
-any corpus: at most 2^24 entries for the short contexts and 256 / ``LEAST_SHARE`` for each
-greater length. Contexts reach back to the space before a word, so equal words cost the same.
-
-The word model needs the training count of every word, a table that grows with the corpus. The
-most frequent words are looked up where the text is; the others are joined.
+it. All training texts are counted and every context of up to ``DEPTH`` bytes is kept, also
+across words, so the model grows with the corpus. It is a table, one row per *gram*: a byte with
+the ``DEPTH`` bytes before it.
+
+1. Tasks count the grams of their texts.
+2. All grams whose nearest ``SHARED`` context bytes agree come to one task, which mixes the longer
+   contexts. The shorter ones, at most 2^16 grams, are mixed on the driver.
+3. A text's score is the sum over its grams. The most frequent grams are looked up where the text
+   is; the others are joined. The word model's counts are found in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.storage import stored
-from kestrel.llm.texts import is_held_out, with_text_columns
-from kestrel.llm.words import (
-    Ragged, WordMemo, distinct_words, find_words, flat_bytes, mix, ragged, slices, sum_per_text)
-
-DEPTH = 4               # longest context, in bytes
-LEAST_SHARE = 1e-4      # of the corpus, for a context of more than two bytes
-FREQUENT = 1 << 17      # words looked up without a join
-END = 0x0A              # byte that ends a text; words hold no line break
+from kestrel.llm.texts import is_held_out, limit_batches, with_text_columns
+from kestrel.llm.words import Words, find_words, mix, release_memory, slices, sum_per_text
+
+# Columns that scoring adds.
+ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+DEPTH = 6                    # longest context, in bytes
+SHARED = 2                   # context bytes that bring grams to one task
+FREQUENT_WORDS = 1 << 17     # looked up without a join
+FREQUENT_GRAMS = 1 << 20
+COUNTED_AT_ONCE = 1 << 23    # grams that a task sorts at a time
+END = 0x0A                   # byte that ends a text and stands before it; words hold no line break
 END_HASH = int(mix(np.array([END], np.uint64)).view(np.int64)[0])
 
 
-class ByteModel(NamedTuple):
-    """Per context length: sorted nodes, the chance of a 1 after each, and how much it counts against longer ones."""
-
-    nodes: list[np.ndarray]
-    ones: list[np.ndarray]
-    weights: list[np.ndarray]
-
-
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each word and its closing space, with the bytes before it, and the word's number.
+def text_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of every text, and where each text's grams start (and the last one's end).
 
-    The byte itself is the lowest of a gram, the one before it the next, and so on.
+    A text is its words with a space after each, then ``END``. A gram's lowest byte is the one to
+    predict; the one before it is the highest, so that sorted grams of equal contexts adjoin.
     """
-    data, starts = flat_bytes(words)
-    lengths = np.diff(starts)
-    padded = np.full(len(data) + (DEPTH + 1) * len(words), 0x20, np.int64)
-    padded[np.arange(len(data)) + np.repeat(np.arange(len(words)) * (DEPTH + 1) + DEPTH, lengths)] = data
-    word = np.repeat(np.arange(len(words)), lengths + 1)
-    places = np.arange(len(word)) + (word + 1) * DEPTH
-    return sum(padded[places - back] << (8 * back) for back in range(DEPTH + 1)), word
-
-
-def _end_gram() -> int:
-    return END + sum(0x20 << (8 * back) for back in range(1, DEPTH + 1))
-
-
-def count_words_and_bytes(docs: DataFrame) -> DataFrame:
-    """Return ``gram, word, n``: how often each byte gram and each word (by hash) occurs in ``docs (text)``."""
+    lengths = words.ends - words.starts
+    texts = len(words.firsts) - 1
+    text = np.repeat(np.arange(texts), np.diff(words.firsts))
+    ends = np.cumsum(lengths + 1)
+    # Every text has DEPTH bytes before it and one after it.
+    starts = ends - lengths - 1 + text * (DEPTH + 1) + DEPTH
+    stream = np.full((int(ends[-1]) if len(ends) else 0) + texts * (DEPTH + 1), 0x20, np.uint8)
+    within = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    stream[within + np.repeat(starts, lengths)] = words.data[within + np.repeat(words.starts, lengths)]
+    bounds = np.concatenate([[0], ends])[words.firsts] + np.arange(texts + 1) * (DEPTH + 1)
+    inside = np.ones(len(stream), bool)
+    for place in range(DEPTH):
+        stream[bounds[:-1] + place] = END
+        inside[bounds[:-1] + place] = False
+    stream[bounds[1:] - 1] = END
+    grams = stream.astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        grams[back:] |= stream[:-back].astype(np.int64) << (8 * (DEPTH + 1 - back))
+    return grams[inside], bounds - np.arange(texts + 1) * DEPTH
+
+
+def count_words_and_grams(docs: DataFrame, learned: Column) -> DataFrame:
+    """Return ``gram, word, n``: how often each gram and each word (by hash) occurs in ``learned`` rows of ``docs (text)``.
+
+    What only other rows hold has ``n`` = 0.
+    """
+    limit_batches(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = {"gram": [], "word": [], "other gram": []}, 0
         for batch in batches:
+            done = 0
             for texts in slices(batch.column("text")):
+                known = batch.column("learned").slice(done, len(texts)).to_numpy(zero_copy_only=False)
+                done += len(texts)
                 words = find_words(texts, lower=True)
-                strings, numbers = distinct_words(words)
-                hashes, repeats = np.unique(words.hashes, return_counts=True)
-                grams, word = _grams(strings)
-                grams, at = np.unique(grams, return_inverse=True)
-                counts = np.bincount(at, repeats[word], len(grams)).astype(np.int64)
-                none = pa.nulls(len(grams) + 1, pa.int64())
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.append(grams, _end_gram())), none, pa.array(np.append(counts, len(texts)))], ["gram", "word", "n"])
-                none = pa.nulls(len(hashes) + 1, pa.int64())
-                yield pa.RecordBatch.from_arrays([
-                    none, pa.array(np.append(hashes.view(np.int64), END_HASH)), pa.array(np.append(repeats, len(texts)))],
-                    ["gram", "word", "n"])
-
-    return docs.select("text").mapInArrow(count, "gram long, word long, n long").groupBy("gram", "word").agg(F.sum("n").alias("n"))
+                grams, bounds = text_grams(words)
+                in_known = np.repeat(known, np.diff(bounds))
+                waiting["gram"].append(grams[in_known])
+                waiting["other gram"].append(grams[~in_known])
+                waiting["word"].append(words.hashes.view(np.int64)[np.repeat(known, np.diff(words.firsts))])
+                waiting["word"].append(np.full(int(known.sum()), END_HASH))
+                held += len(grams)
+                if held >= COUNTED_AT_ONCE:
+                    yield from summed(waiting)
+                    held = 0
+        yield from summed(waiting)
+        release_memory()
+
+    def summed(waiting: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for name, values in waiting.items():
+            found, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *values]), return_counts=True)
+            values.clear()
+            none = pa.nulls(len(found), pa.int64())
+            columns = [none, pa.array(found)] if name == "word" else [pa.array(found), none]
+            counts = counts * (name != "other gram")
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts.astype(np.int64))], ["gram", "word", "n"])
+
+    return (docs.select("text", F.coalesce(learned, F.lit(False)).alias("learned"))
+            .mapInArrow(count, "gram long, word long, n long").groupBy("gram", "word").agg(F.sum("n").alias("n")))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -93,131 +117,207 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - shift
 
 
+_SMALL = np.arange(1 << 12, dtype=np.float64)
+_SMALL_LOGS = {offset: _log_gamma(_SMALL + offset) for offset in (0.5, 1.0)}
+
+
+def _log_gamma_of_counts(counts: np.ndarray, offset: float) -> np.ndarray:
+    """Log gamma of ``counts + offset``; most counts are small and were computed before."""
+    logs = _SMALL_LOGS[offset][np.minimum(counts, len(_SMALL) - 1).astype(np.int64)]
+    large = counts >= len(_SMALL)
+    logs[large] = _log_gamma(counts[large] + offset)
+    return logs
+
+
 def _code_length(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability of so many zeros and ones by the Krichevsky-Trofimov estimate."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
-
-
-def fit_bytes(grams: DataFrame) -> ByteModel:
-    """Weigh the contexts of ``grams (gram, n)``."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = grams.select("n", F.explode(F.array(*(
-        F.struct(F.lit(depth).alias("depth"), F.col("gram").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("gram"))
-        for depth in range(DEPTH + 1)))).alias("at")).groupBy("at.depth", "at.gram").agg(F.sum("n").alias("n"))
-    levels = stored(levels, "byte-model").withColumn("context", F.shiftright("gram", 8))
-    frequent = levels.where("depth > 2").groupBy("depth", "context").agg(F.sum("n").alias("total")).where(
-        F.col("total") >= LEAST_SHARE * total).select("depth", "context")
-    kept = levels.where("depth <= 2").select("depth", "gram", "n").unionByName(
-        levels.join(frequent, ["depth", "context"]).select("depth", "gram", "n")).toArrow()
-    depths, grams, counts = (kept[name].to_numpy() for name in ("depth", "gram", "n"))
-    counted = []
-    for depth in range(DEPTH + 1):
-        own, n = grams[depths == depth], counts[depths == depth]
-        byte, context = own & 255, own >> 8 << 8
-        nodes = np.concatenate([context | 1 << (7 - bit) | byte >> (bit + 1) for bit in range(8)])
-        ones = np.concatenate([byte >> bit & 1 for bit in range(8)])
-        nodes, at = np.unique(nodes, return_inverse=True)
-        n = np.tile(n, 8)
-        counted.append((nodes, np.bincount(at, n * (1 - ones), len(nodes)), np.bincount(at, n * ones, len(nodes))))
-    weights, below = [], None
-    for depth in range(DEPTH, -1, -1):
-        nodes, zeros, ones = counted[depth]
-        alone = _code_length(zeros, ones)
-        split = alone
-        if below is not None:
-            longer, longer_zeros, longer_ones, lengths = below
-            at = np.searchsorted(nodes, longer & ((1 << 8 * (depth + 1)) - 1))
-            # What lies in contexts that are not kept counts as one more context.
-            rest = [side - np.bincount(at, part, len(nodes)) for side, part in ((zeros, longer_zeros), (ones, longer_ones))]
-            split = np.bincount(at, lengths, len(nodes)) + _code_length(*rest)
-        mixed = np.logaddexp(alone, split) - np.log(2)
-        weights.insert(0, np.exp(alone - np.log(2) - mixed))
-        below = (nodes, zeros, ones, mixed)
-    return ByteModel([nodes for nodes, _, _ in counted],
-                     [(ones + 0.5) / (zeros + ones + 1) for _, zeros, ones in counted], weights)
-
-
-def log_probability(model: ByteModel, grams: np.ndarray) -> np.ndarray:
-    """Log10 probability of each gram's last byte after the others."""
-    byte, result = grams & 255, np.zeros(len(grams))
+    return (_log_gamma_of_counts(zeros, 0.5) + _log_gamma_of_counts(ones, 0.5)
+            - _log_gamma_of_counts(zeros + ones, 1.0) - np.log(np.pi))
+
+
+def mix_contexts(grams: np.ndarray, counts: np.ndarray, depths: range, longest: int,
+                 below: np.ndarray | None = None, longer: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Mix the estimates of all context lengths in ``depths`` for each bit of each gram's last byte.
+
+    ``grams`` are distinct, have ``longest`` context bytes, and hold every gram of their contexts.
+    ``longer`` (gram, bit) is what contexts longer than ``depths`` make of a bit, NaN where they never
+    occurred, and ``below`` (gram, bit) their log probability of the training bits, each given once
+    per node. Returns the mixed chance of each bit, NaN where nothing is known, and the log
+    probability of the training bits at the shortest context, again once per node.
+    """
+    byte = grams & 255
+    chances, logs = np.full((len(grams), 8), np.nan), np.zeros((len(grams), 8))
+    if not len(grams):
+        return chances, logs
+    orders = []
+    for depth in depths:
+        leaves, leaf = np.unique(grams >> 8 * (longest - depth + 1) << 8 | byte, return_inverse=True)
+        orders.append((leaves, leaf))
     for bit in range(8):
-        prefix = 1 << (7 - bit) | byte >> (bit + 1)
-        one = (byte >> bit & 1).astype(bool)
-        mixed, open_, last = np.zeros(len(grams)), np.ones(len(grams)), np.full(len(grams), 0.5)
-        for depth, nodes in enumerate(model.nodes):
-            if not len(nodes):
-                break
-            wanted = (grams & ((1 << 8 * (depth + 1)) - 1)) >> 8 << 8 | prefix
-            at = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
-            known = nodes[at] == wanted
-            last = np.where(known, np.where(one, model.ones[depth][at], 1 - model.ones[depth][at]), last)
-            weight = np.where(known, model.weights[depth][at], 1.0)
-            mixed += open_ * weight * last
-            open_ = open_ * (1 - weight)
-        result += np.log10(mixed + open_ * last)
-    return result
-
-
-def with_log_probability(docs: DataFrame, model: ByteModel, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """Add a text's byte score and what is needed for its word score.
-
-    ``score`` is the log10 probability of all words and the end. ``frequent`` (sorted hashes) and
-    ``counts`` are words whose logs are summed here; ``rare`` lists the hashes of the others.
+        one = (byte >> (7 - bit) & 1).astype(bool)
+        chance = np.full(len(grams), np.nan) if longer is None else longer[:, bit]
+        split = None if below is None else below[:, bit]
+        for leaves, leaf in reversed(orders):
+            # Sorted leaves with the same context and the same first bits adjoin: they are a node.
+            prefix = leaves >> (8 - bit)
+            starts = np.concatenate([[True], prefix[1:] != prefix[:-1]])
+            node = (np.cumsum(starts) - 1)[leaf]
+            nodes = int(starts.sum())
+            ones = np.bincount(node, counts * one, nodes)
+            zeros = np.bincount(node, counts * ~one, nodes)
+            alone = _code_length(zeros, ones)
+            if split is None:
+                mixed, weight = alone, np.ones(nodes)
+            else:
+                mixed = np.logaddexp(alone, np.bincount(node, split, nodes)) - np.log(2)
+                weight = np.exp(alone - np.log(2) - mixed)
+            seen = zeros + ones
+            own = np.where(one, (ones + 0.5)[node], (zeros + 0.5)[node]) / (seen + 1)[node]
+            share = weight[node]
+            chance = np.where(np.isnan(chance), own, share * own + (1 - share) * chance)
+            chance[seen[node] == 0] = np.nan
+            # The next shorter context adds up one figure per node, so only a node's first gram carries it.
+            first = np.full(nodes, len(grams))
+            np.minimum.at(first, node, np.arange(len(grams)))
+            split = np.zeros(len(grams))
+            split[first] = mixed
+        chances[:, bit], logs[:, bit] = chance, split
+    return chances, logs
+
+
+def gram_scores(counted: DataFrame) -> DataFrame:
+    """Return ``gram, n, score`` for ``counted (gram, n)``: the log10 probability of each gram's last byte.
+
+    Grams of one pair of nearest context bytes are mixed by one task. In English text the
+    commonest pair has about a thirtieth of the distinct grams; repeats are already added up.
     """
-    memos = []
+    pair = F.shiftright("gram", 8 * (DEPTH + 1 - SHARED))
+
+    def mixed(grams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        chances, logs = mix_contexts(grams, counts, range(SHARED, DEPTH + 1), DEPTH)
+        ends, end = np.unique(_shortened(grams), return_inverse=True)
+        sums = np.stack([np.bincount(end, column, len(ends)) for column in (counts, *logs.T)], axis=1)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(grams), pa.array(counts), pa.array([row.tobytes() for row in chances.astype(np.float32)], pa.binary()),
+            pa.nulls(len(grams), pa.list_(pa.float64()))], ["gram", "n", "chances", "sums"])
+        yield pa.RecordBatch.from_arrays([
+            pa.array(ends), pa.nulls(len(ends), pa.int64()), pa.nulls(len(ends), pa.binary()),
+            pa.array(list(sums), pa.list_(pa.float64()))], ["gram", "n", "chances", "sums"])
+
+    def mix_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            grams = np.concatenate([grams, batch.column("gram").to_numpy()])
+            counts = np.concatenate([counts, batch.column("n").to_numpy()])
+            shared = grams >> 8 * (DEPTH + 1 - SHARED)
+            # The last pair of bytes may go on in the next batch.
+            whole = int(np.searchsorted(shared, shared[-1])) if len(shared) else 0
+            if whole >= 1 << 17:
+                yield from mixed(grams[:whole], counts[:whole])
+                grams, counts = grams[whole:], counts[whole:]
+        yield from mixed(grams, counts)
+        release_memory()
+
+    longer = stored(counted.select("gram", "n").repartition(pair).sortWithinPartitions("gram").mapInArrow(
+        mix_sorted, "gram long, n long, chances binary, sums array<double>"), "byte-model")
+    short = longer.where("sums is not null").groupBy("gram").agg(
+        *(F.sum(F.col("sums")[k]).alias(str(k)) for k in range(9))).toArrow().sort_by("gram")
+    grams = short["gram"].to_numpy()
+    counts, *below = (short[str(k)].to_numpy() for k in range(9))
+    below = np.stack(below, axis=1)
+    # The mix is linear in what the longer contexts say, so three cases give it for all.
+    zero, one, unknown = (mix_contexts(grams, counts, range(SHARED), SHARED - 1, below, np.full(below.shape, case))[0]
+                          for case in (0.0, 1.0, np.nan))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.searchsorted(grams, _shortened(batch.column("gram").to_numpy()))
+            chances = np.frombuffer(b"".join(batch.column("chances").to_pylist()), np.float32).reshape(-1, 8).astype(float)
+            chances = np.where(np.isnan(chances), unknown[at], zero[at] + (one - zero)[at] * chances)
+            scores = np.log10(np.where(np.isnan(chances), 0.5, chances)).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("gram"), batch.column("n"), pa.array(scores)], ["gram", "n", "score"])
 
-    def encode(words: pa.Array) -> Ragged:
-        grams, word = _grams(words)
-        grams, at = np.unique(grams, return_inverse=True)
-        return ragged(np.bincount(word, log_probability(model, grams)[at], len(words)), np.ones(len(words), np.int64))
+    return longer.where("sums is null").select("gram", "n", "chances").mapInArrow(score, "gram long, n long, score double")
 
-    def score(texts: pa.Array) -> list[pa.Array]:
-        if not memos:
-            memos.append(WordMemo(encode))
-        words = find_words(texts, lower=True)
-        rows, numbers = memos[0](words)
-        end = log_probability(model, np.array([_end_gram()]))[0]
-        hashes = words.hashes.view(np.int64)
-        at = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
-        known = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-        logs = np.zeros(len(hashes))
-        logs[known] = np.log10(counts[at[known]] + 0.1)
-        rare = np.concatenate([[0], np.cumsum(~known)])[words.firsts].astype(np.int32)
-        return [pa.array(np.diff(words.firsts) + 1), pa.array(sum_per_text(known, words.firsts)),
-                pa.array(sum_per_text(logs, words.firsts)), pa.array(sum_per_text(rows.values[numbers], words.firsts) + end),
-                pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known]))]
-
-    return with_text_columns(docs, score, "n_tokens long, n_frequent long, frequent_logs double, score double, rare array<long>")
-
-
-def score_texts(docs: DataFrame, learned: DataFrame) -> DataFrame:
-    """Score ``docs (text)`` by models of ``learned (text)``.
-
-    Adds ``n_tokens`` (words and one end), ``n_known`` (those that occur in ``learned``),
+
+def _shortened(grams: np.ndarray) -> np.ndarray:
+    """The grams with only the context bytes that are mixed on the driver."""
+    return grams >> 8 * (DEPTH + 2 - SHARED) << 8 | grams & 255
+
+
+def _most_frequent(items: DataFrame, item: str, value: str, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` items of largest ``n``, sorted, and their values."""
+    top = items.orderBy(F.desc("n"), item).limit(most).select(item, value).toArrow().sort_by(item)
+    return top[item].to_numpy(), top[value].to_numpy()
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of ``wanted`` among sorted ``keys`` (0 where missing), and which are there."""
+    found, known = np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+    if len(keys):
+        order = np.argsort(wanted)     # neighbours in memory are then looked up one after another
+        asked = wanted[order]
+        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+        there = keys[at] == asked
+        known[order] = there
+        found[order] = np.where(there, values[at], 0)
+    return found, known
+
+
+def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
+    """Score ``docs (text)`` by models of those rows for which ``learned`` is true.
+
+    Adds ``n_tokens`` (words and one end), ``n_known`` (those that occur in learned texts),
     ``train_tokens``, ``base_score`` (log10 probability by smoothed word counts) and ``score`` (by the
-    byte model). Other columns stay; ``text`` goes. A null or empty text is
-    just its end. Without anything learned all counts are 0.
+    byte model, of the words with one space after each, and the end). Other columns stay, except
+    those with the name of an added one; ``text`` goes. A null or empty text is just its end. Without
+    anything learned all counts are 0 and every bit has a chance of one half.
     """
-    counted = stored(count_words_and_bytes(learned), "byte-model")
-    words = counted.where("word is not null").select("word", "n")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = fit_bytes(counted.where("gram is not null").select("gram", "n"))
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().sort_by("word")
-    frequent, counts = top["word"].to_numpy(), top["n"].to_numpy()
-    ends = words.where(F.col("word") == END_HASH).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    scored = stored(with_log_probability(docs, model, frequent, counts).drop("text").withColumn("_row", F.expr("uuid()")), "byte-model")
-    rare = (scored.select("_row", F.explode("rare").alias("word")).join(words, "word", "left")
-            .groupBy("_row").agg(F.count("n").alias("n_rare"),
-                                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_logs")))
-    return scored.join(rare, "_row", "left").select(
-        *(name for name in docs.columns if name != "text"), "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
+    counted = stored(count_words_and_grams(docs, learned), "byte-model")
+    words = counted.where("word is not null").select("word", "n", F.log10(F.col("n") + 0.1).alias("score"))
+    tokens, distinct, ends = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == END_HASH, F.col("n"))), F.lit(0))).first()
+    grams = stored(gram_scores(counted.where("gram is not null")), "byte-model")
+    frequent_words = _most_frequent(words, "word", "score", FREQUENT_WORDS)
+    frequent_grams = _most_frequent(grams, "gram", "score", FREQUENT_GRAMS)
+
+    def score(texts: pa.Array) -> list[pa.Array]:
+        found = find_words(texts, lower=True)
+        columns = [pa.array(np.diff(found.firsts) + 1)]
+        for wanted, firsts, frequent in ((found.hashes.view(np.int64), found.firsts, frequent_words),
+                                         (*text_grams(found), frequent_grams)):
+            logs, known = _look_up(*frequent, wanted)
+            rare = np.concatenate([[0], np.cumsum(~known)])[firsts].astype(np.int32)
+            columns += [pa.array(sum_per_text(known, firsts)), pa.array(sum_per_text(logs, firsts)),
+                        pa.ListArray.from_arrays(pa.array(rare), pa.array(wanted[~known]))]
+        return columns
+
+    # In a struct, the caller's columns can't clash with those of the steps.
+    kept = [name for name in docs.columns if name != "text" and name not in ADDED]
+    rows = docs.select("text", *([F.struct(*kept).alias("kept")] if kept else []))
+    rows = stored(with_text_columns(
+        rows, score, "n_tokens long, n_words long, word_logs double, rare_words array<long>, "
+        "n_grams long, gram_logs double, rare_grams array<long>")
+        .drop("text", "n_grams").withColumn("row", F.monotonically_increasing_id()), "byte-model")
+    rare = rows.select("row", F.lit(True).alias("is_word"), F.explode("rare_words").alias("item")).unionByName(
+        rows.select("row", F.lit(False).alias("is_word"), F.explode("rare_grams").alias("item")))
+    scores = words.select(F.lit(True).alias("is_word"), F.col("word").alias("item"), "score").unionByName(
+        grams.select(F.lit(False).alias("is_word"), F.col("gram").alias("item"), "score"))
+    rare = rare.join(scores, ["is_word", "item"], "left").groupBy("row").agg(
+        F.count_if(F.col("is_word") & F.col("score").isNotNull()).alias("n_rare"),
+        F.sum(F.when(F.col("is_word"), F.coalesce("score", F.lit(-1.0)))).alias("rare_word_logs"),
+        F.sum(F.when(~F.col("is_word"), F.col("score"))).alias("rare_gram_logs"))
+    none = F.lit(0.0)
+    return rows.join(rare, "row", "left").select(
+        *(["kept.*"] if kept else []), "n_tokens",
+        (F.col("n_words") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0.0)) + float(np.log10(ends + 0.1))
-         - F.col("n_tokens") * float(np.log10(tokens + 0.1 * (distinct + 1)))).alias("base_score"), "score")
+        (F.col("word_logs") + F.coalesce("rare_word_logs", none) + float(np.log10(ends + 0.1))
+         - F.col("n_tokens") * float(np.log10(tokens + 0.1 * (distinct + 1)))).alias("base_score"),
+        (F.col("gram_logs") + F.coalesce("rare_gram_logs", none)).alias("score"))
 
 
 def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's log probability by models that have not seen a tenth of the documents."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    return score_texts(docs.withColumn("held_out", is_held_out(10, 0)), docs.where(~is_held_out(10, 0)))
+    return score_texts(docs.withColumn("held_out", is_held_out(10, 0)), ~F.col("held_out"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import os
 import random
 import re
@@ -159,19 +160,76 @@ def test_notices_that_share_wording():
             assert (number, place) in scanner.automaton.ends[state]
 
 
-def test_byte_model_is_a_distribution_and_learns(spark, docs, empty, monkeypatch):
-    counted = byte_model.count_words_and_bytes(docs)
-    model = byte_model.fit_bytes(counted.where("gram is not null").select("gram", "n"))
-    for context in (0x20202020, 0x20206162, 0x7A7A7A7A):
-        assert (10 ** byte_model.log_probability(model, (context << 8) + np.arange(256))).sum() == pytest.approx(1)
-    rows = byte_model.score_texts(docs.select("doc_id", "text"), docs).collect()
+def _weighted_chance(tree: dict, context: str, bits: str) -> tuple[float, float]:
+    """Log probabilities of a node's bits by its own estimate and by the mix with longer contexts, one bit after another."""
+    alone, zeros, ones = 0.0, 0, 0
+    for bit in tree.get((context, bits), ""):
+        alone += math.log(((ones if bit == "1" else zeros) + 0.5) / (zeros + ones + 1))
+        zeros, ones = zeros + (bit == "0"), ones + (bit == "1")
+    if len(context) == byte_model.DEPTH:
+        return alone, alone
+    longer = {c for c, b in tree if b == bits and len(c) == len(context) + 1 and c.endswith(context)}
+    return alone, np.logaddexp(alone, sum(_weighted_chance(tree, c, bits)[1] for c in longer)) - math.log(2)
+
+
+def _plain_score(tree: dict, text: str) -> float:
+    """Log10 probability of a text by context-tree weighting, worked out bit by bit."""
+    total, stream = 0.0, "\n" * byte_model.DEPTH + "".join(word + " " for word in text.split()) + "\n"
+    for place in range(byte_model.DEPTH, len(stream)):
+        byte = f"{ord(stream[place]):08b}"
+        for k in range(8):
+            chance = None
+            for depth in range(byte_model.DEPTH, -1, -1):
+                context = stream[place - depth:place]
+                seen = tree.get((context, byte[:k]), "")
+                if seen:
+                    own = (seen.count(byte[k]) + 0.5) / (len(seen) + 1)
+                    alone, mixed = _weighted_chance(tree, context, byte[:k])
+                    share = 1.0 if depth == byte_model.DEPTH else math.exp(alone - math.log(2) - mixed)
+                    chance = own if chance is None else share * own + (1 - share) * chance
+            total += math.log10(chance or 0.5)
+    return total
+
+
+def test_byte_model_equals_a_plain_context_tree(spark, monkeypatch):
+    learned = ["the cat sat on the mat", "the cat ran", "a dog sat", "the cat sat", ""]
+    others = ["the dog sat on a cat", "zq the", "", "Cat"]
+    tree = collections.defaultdict(str)
+    for text in learned:
+        stream = "\n" * byte_model.DEPTH + "".join(word + " " for word in text.split()) + "\n"
+        for place in range(byte_model.DEPTH, len(stream)):
+            byte = f"{ord(stream[place]):08b}"
+            for depth in range(byte_model.DEPTH + 1):
+                for k in range(8):
+                    tree[stream[place - depth:place], byte[:k]] += byte[k]
+    rows = [(text, True) for text in learned] + [(text, False) for text in others]
+    table = spark.createDataFrame(rows, "text STRING, known BOOLEAN").withColumn("copy", F.col("text"))
+    expected = sorted((text, round(_plain_score(tree, text.lower()), 4)) for text, _ in rows)
+    for frequent in (1 << 20, 5, 1):
+        monkeypatch.setattr(byte_model, "FREQUENT_GRAMS", frequent)
+        scored = byte_model.score_texts(table, F.col("known")).collect()
+        assert sorted((r.copy, pytest.approx(r.score, abs=2e-4)) for r in scored) == expected
+
+
+def test_byte_model_learns_and_counts_words(spark, docs, empty, monkeypatch):
+    rows = byte_model.score_texts(docs, F.lit(True)).collect()
     assert len(rows) == docs.count() and all(r.n_known == r.n_tokens for r in rows)
-    monkeypatch.setattr(byte_model, "FREQUENT", 3)
-    few = {r.doc_id: (r.n_known, r.base_score) for r in byte_model.score_texts(docs.select("doc_id", "text"), docs).collect() if r.doc_id}
-    assert few == {r.doc_id: (r.n_known, pytest.approx(r.base_score)) for r in rows if r.doc_id}
-    unknown = byte_model.score_texts(docs.select("doc_id", "text"), empty).collect()
+    assert {r._row for r in rows} == {r._row for r in docs.collect()}
+    counts = collections.Counter()
+    texts = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")) + ["\n"]
+             for r in docs.select(F.monotonically_increasing_id().alias("doc_id"), "text").collect()}
+    for words in texts.values():
+        counts.update(words)
+    n = sum(counts.values())
+    plain = sorted(sum(math.log10((counts[w] + 0.1) / (n + 0.1 * (len(counts) + 1))) for w in words) for words in texts.values())
+    assert sorted(r.base_score for r in rows) == pytest.approx(plain)
+    monkeypatch.setattr(byte_model, "FREQUENT_WORDS", 3)
+    few = byte_model.score_texts(docs, F.lit(True)).collect()
+    assert sorted((r.n_known, round(r.base_score, 6)) for r in few) == sorted((r.n_known, round(r.base_score, 6)) for r in rows)
+    unknown = byte_model.score_texts(docs.select("text"), F.lit(False)).collect()
     assert all(r.n_known == 0 and r.train_tokens == 0 for r in unknown)
     assert sum(r.score for r in rows) > sum(r.score for r in unknown)
+    assert byte_model.score_texts(empty, F.lit(True)).collect() == []
 
 
 def test_pieces_equal_those_of_the_library(docs):
