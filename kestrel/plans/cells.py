@@ -18,6 +18,7 @@ from kestrel.operators import cells as C
 from kestrel.operators import ranking as R
 from kestrel.operators import terms as T
 from kestrel.operators import volatility as V
+from kestrel.operators.prices import daily_closes
 from kestrel.plans.posts import POSTS_SQL, SEARCH_STATUSES_SQL
 from kestrel.session import cut_lineage, job_dir
 from kestrel.sources import key_values as KV
@@ -119,6 +120,47 @@ SELECT CAST(10 + p AS VARCHAR) AS row_key, symbol, volatility FROM low
 UNION ALL
 SELECT CAST(10 + nl.n + high.p AS VARCHAR), symbol, volatility FROM high, nl"""
 
+RESTATED_VOLATILITY_SQL = r"""
+WITH versions AS (
+  SELECT 'before' AS view, row_key, family, qualifier, value,
+         row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts, value DESC NULLS LAST) AS rn FROM price_cells
+  UNION ALL
+  SELECT 'after', row_key, family, qualifier, value,
+         row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC NULLS LAST) FROM price_cells),
+w AS (
+  SELECT view, row_key,
+         max(value) FILTER (WHERE family = 'stock' AND qualifier = 'name') AS symbol,
+         max(value) FILTER (WHERE family = 'time' AND qualifier = 'yr') AS yr,
+         max(value) FILTER (WHERE family = 'time' AND qualifier = 'mm') AS mm,
+         max(value) FILTER (WHERE family = 'time' AND qualifier = 'dd') AS dd,
+         max(value) FILTER (WHERE family = 'price' AND qualifier = 'price') AS price
+  FROM versions WHERE rn = 1 GROUP BY 1, 2),
+d AS (
+  SELECT view, symbol, TRY_CAST(price AS DOUBLE) AS price,
+         try_strptime(lpad(yr, 4, '0') || '-' || lpad(mm, 2, '0') || '-' || lpad(dd, 2, '0'), '%Y-%m-%d')::DATE AS date
+  FROM w WHERE symbol IS NOT NULL AND regexp_full_match(yr || mm || dd, '[0-9]+')
+    AND regexp_full_match(price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')),
+daily AS (SELECT view, symbol, date, max(price) AS p FROM d WHERE date IS NOT NULL GROUP BY 1, 2, 3),
+changed AS (
+  SELECT symbol, count(*) FILTER (WHERE n = 1 OR low <> high) AS changed_days
+  FROM (SELECT symbol, date, count(*) AS n, min(p) AS low, max(p) AS high FROM daily GROUP BY 1, 2) GROUP BY 1),
+ends AS (
+  SELECT view, symbol, arg_min(p, date) AS s, arg_max(p, date) AS e
+  FROM daily GROUP BY view, symbol, year(date), month(date)),
+vol AS (
+  SELECT view, symbol, CASE WHEN count(xi) = count(*) THEN stddev_samp(xi) END AS volatility
+  FROM (SELECT view, symbol, CASE WHEN s <> 0 THEN (e - s) / s END AS xi FROM ends) GROUP BY 1, 2),
+ranked AS (
+  SELECT view, symbol, CAST(row_number() OVER (PARTITION BY view ORDER BY volatility, symbol) AS INTEGER) AS place
+  FROM vol WHERE volatility <> 0)
+SELECT symbol, changed_days, b.volatility AS volatility_before, a.volatility AS volatility_after,
+       rb.place AS rank_before, ra.place AS rank_after
+FROM changed
+LEFT JOIN (SELECT * FROM vol WHERE view = 'before') b USING (symbol)
+LEFT JOIN (SELECT * FROM vol WHERE view = 'after') a USING (symbol)
+LEFT JOIN (SELECT * FROM ranked WHERE view = 'before') rb USING (symbol)
+LEFT JOIN (SELECT * FROM ranked WHERE view = 'after') ra USING (symbol)"""
+
 TERM_COUNT_CELLS_SQL = POSTS_SQL + r"""
 , cells AS (
   SELECT tag || '_' || term AS row_key, tag AS family, term AS qualifier, label AS visibility,
@@ -320,6 +362,14 @@ def _typed_price_rows(cells: DataFrame, all_rows: bool) -> DataFrame:
                        decimal_or_null("price").alias("price"))
 
 
+def _dated_prices(rows: DataFrame) -> DataFrame:
+    """``row_key, symbol, date, adj_close`` of typed price rows that have a symbol, a price and a real date."""
+    date = strict_ymd_date(F.format_string("%04d-%02d-%02d", "year", "month", "day"))
+    return (rows.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+            .select("row_key", "symbol", date.alias("date"), F.col("price").alias("adj_close"))
+            .where(F.col("date").isNotNull()))
+
+
 def latest_price_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current version of every price cell."""
     return C.latest_cells(_price_cells(spark, base_dir))
@@ -345,10 +395,7 @@ def volatility_from_price_cells(spark: SparkSession, base_dir: str, k: int = K,
     """
     out = out_dir or job_dir(spark, "volatility_from_price_cells")
     rows = _typed_price_rows(_price_cells(spark, base_dir), all_rows=False)
-    date = strict_ymd_date(F.format_string("%04d-%02d-%02d", "year", "month", "day"))
-    prices = (rows.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
-              .select("symbol", date.alias("date"), F.col("price").alias("adj_close"))
-              .where(F.col("date").isNotNull()))
+    prices = _dated_prices(rows)
     returns = cut_lineage(V.monthly_returns(prices))  # both tables below are made of it
     C.store_name_price(V.return_cells_frame(returns), "xi", f"{out}/xi_table")
     vol = V.symbol_volatility(returns)
@@ -563,3 +610,33 @@ def search_term_counts(spark: SparkSession, base_dir: str, out_dir: str | None =
     cells = sinks.stored(_counter_cells(labelled, F.unix_millis(F.current_timestamp())), f"{out}/counters")
     return cells.select(F.col("family").alias("tag"), F.col("qualifier").alias("term"),
                         F.col("value").cast("bigint").alias("n"), F.col("visibility").alias("label"))
+
+
+def restated_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How later corrections in the price cell table changed each symbol's volatility and its rank.
+
+    Every cell is read twice: as first written (``before``) and as last written (``after``); among
+    writes of one time the greatest value counts. Both views go through each step together. A
+    rank is the place by volatility, then symbol; a NULL or zero volatility has none.
+    ``changed_days`` counts dates whose price differs or that only one view has.
+    """
+    cells = _price_cells(spark, base_dir)
+    views = F.inline(F.array(
+        F.struct(F.struct(F.lit("before").alias("view"), F.col("row_key")).alias("row_key"), (-F.col("ts")).alias("ts")),
+        F.struct(F.struct(F.lit("after").alias("view"), F.col("row_key")).alias("row_key"), F.col("ts"))))
+    rows = _typed_price_rows(cells.select("family", "qualifier", "value", views), all_rows=False)
+    # The view is made part of the symbol, so the two views' prices never meet.
+    prices = cut_lineage(_dated_prices(rows).select(
+        F.struct(F.col("row_key.view").alias("view"), "symbol").alias("symbol"), "date", "adj_close"))
+
+    days = daily_closes(prices).groupBy(F.col("symbol.symbol").alias("symbol"), "date").agg(
+        F.count(F.lit(1)).alias("views"), F.min("adj_close").alias("low"), F.max("adj_close").alias("high"))
+    changed = days.groupBy("symbol").agg(F.count_if(F.expr("views = 1 or low != high")).alias("changed_days"))
+
+    found = cut_lineage(V.volatility(prices).select("symbol.view", "symbol.symbol", "volatility"))
+    ranks = C.ordinals_within_key(V.rankable(found), "view", ["volatility", "symbol"]).select(
+        "view", "symbol", (F.col("ordinal") + 1).cast("int").alias("rank"))
+    sides = found.join(ranks, ["view", "symbol"], "left").groupBy("symbol").agg(*(
+        F.max(F.when(F.col("view") == view, F.col(figure))).alias(f"{figure}_{view}")
+        for figure in ("volatility", "rank") for view in ("before", "after")))
+    return changed.join(sides, "symbol")
