@@ -6,7 +6,8 @@ How a link is found:
    only one member of a class goes on.
 2. Two sets that overlap enough share at least one of their first few shingles in any order
    that is the same for all. The order used here puts widespread shingles last, so the shared
-   one is rare and brings few sets together.
+   one is rare and brings few sets together. The smaller set of a pair must have it even earlier,
+   so form letters that agree in most words, but not enough to link, don't meet at their common ones.
 3. Sets that share such a shingle and lie in the same or the next size band form a tile.
    Inside a tile, 512-bit parity signatures are compared: every differing bit stands for at
    least one shingle that only one of the two sets has, which bounds the overlap from above.
@@ -62,8 +63,10 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
         F.first("bits").alias("bits"), F.first("long_bits").alias("long_bits"), F.first("rare").alias("rare")), "near-duplicates")
 
-    entries = nodes.select("node", "n", F.explode("rare").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
+    entries = nodes.select("node", "n", F.posexplode("rare").alias("place", "shingle")).select(
+        "node", "n", "shingle", (F.col("n") - F.col("place")).alias("rest"))
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("sets"), F.bool_or(_early(percent)).alias("early")).where(
+        "sets > 1 and early").select("shingle")
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) if percent < 100 else F.col("n"))
     entries = stored(entries.join(shared, "shingle").withColumn("band", band.cast("long")), "near-duplicates")
 
@@ -161,6 +164,15 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))
 
 
+def _early(percent: int) -> Column:
+    """Whether a shingle can be the first one that a set shares with a linked set of at least its own size.
+
+    ``rest`` counts the set's shingles from this one on. Linked sets of ``a`` and ``b`` shingles share
+    at least ``percent / (100 + percent) * (a + b)``, all of them in the rest of both.
+    """
+    return (100 + percent) * F.col("rest") >= 2 * percent * F.col("n")
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes and signatures of sides ``a`` and ``b`` leave room for enough overlap."""
     differing = sum(F.bit_count(F.col("a_bits")[k].bitwiseXOR(F.col("b_bits")[k])) for k in range(SIGNATURE_WORDS))
@@ -185,12 +197,14 @@ def _tile_pairs(entries: DataFrame, found: DataFrame, signatures: DataFrame, per
     split = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("shingle")
     entries = stored(entries.join(split, "shingle").join(signatures.select("node", "bits"), "node"), "near-duplicates")
-    small = entries.select("shingle", "band", *(F.col(c).alias(f"a_{c}") for c in ("node", "n", "bits", "component")))
+    sides = ("node", "n", "rest", "bits", "component")
+    small = entries.where(_early(percent)).select("shingle", "band", *(F.col(c).alias(f"a_{c}") for c in sides))
     large = entries.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"),
-                           *(F.col(c).alias(f"b_{c}") for c in ("node", "n", "bits", "component")))
+                           *(F.col(c).alias(f"b_{c}") for c in sides))
     ordered = F.struct("a_n", "a_node") < F.struct(F.col("b_n").alias("a_n"), F.col("b_node").alias("a_node"))
+    enough = (100 + percent) * F.least("a_rest", "b_rest") >= percent * (F.col("a_n") + F.col("b_n"))
     return (small.join(large, ["shingle", "band"])
-            .where(ordered & (F.col("a_component") != F.col("b_component")) & _may_link(percent))
+            .where(ordered & enough & (F.col("a_component") != F.col("b_component")) & _may_link(percent))
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
 
 

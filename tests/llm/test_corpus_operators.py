@@ -54,7 +54,8 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty, size, percent):
         words = _text(k % 12, 90).split()
         for _ in range(draw.randrange(5)):
             words[draw.randrange(90)] = "new" + str(draw.randrange(99))
-        rows.append((100 + k, " ".join(words)))
+        # Every third text is shorter, so linked sets differ in size as well.
+        rows.append((100 + k, " ".join(words[:90 - draw.randrange(18) * (k % 3 == 0)])))
     table = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
     texts = [(r.doc_id, _shingles(r.text, size)) for r in table.collect() if r.doc_id is not None]
     component = {i: i for i, _ in texts}
@@ -74,6 +75,26 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty, size, percent):
     assert near_duplicates.near_duplicate_components(empty, size, percent).count() == 0
 
 
+def test_form_letters_that_do_not_link_are_not_compared(spark, monkeypatch):
+    # Made-up letters: one wording with ten fields of their own, about 86 % alike.
+    wording, rows = _text(9, 400).split(), []
+    for k in range(80):
+        for field in range(10, 400, 40):
+            wording[field] = f"field{k}-{field}"
+        rows.append((k, " ".join(wording)))
+    rows.append((80, rows[7][1] + " postscript"))
+    compared, settled = [], near_duplicates._settled
+
+    def counted(docs, pairs, *rest):
+        compared.append(pairs.count())
+        return settled(docs, pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_settled", counted)
+    got = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id LONG, text STRING"), 3, 90)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {k: k for k in range(80)} | {80: 7}
+    assert sum(compared) < 80
+
+
 def test_quality_signals_and_verdict(docs, empty):
     rows = quality.with_verdict(signals := quality.with_signals(docs), quality.fit_rules(signals)).collect()
     for row in rows:
