@@ -3,8 +3,9 @@
 A surrogate comes from a keyed permutation of all values of the same form. So an entity gets the
 same surrogate wherever it stands, in any document and on any machine, and two entities never
 share one: no table of replacements is needed. The permutations have no fixed points, so nothing
-is replaced by itself. Within a text, a surrogate that equals another original of that text would
-mix up two entities; such a surrogate is drawn anew from the next permutation.
+is replaced by itself. Within a text, a surrogate that equals another original or surrogate of that
+text would mix up two entities; such a surrogate is drawn anew from the next permutation. Where a text
+uses up nearly all values of a form, the surrogate gets a number at its end.
 
 A person is found by a title or a listed given name. Where a part of that name stands alone in the
 same text, it is replaced by the same part of the surrogate.
@@ -267,15 +268,19 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
     found = list(_entities(text))
     if not found:
         return text, []
-    originals = {entity for _, _, entity in found}
+    taken, chosen = {entity for _, _, entity in found}, {}
     replaced, names = [], {}
     for kind, start, entity in found:
-        new, turn = surrogate(kind, entity, key), 0
+        new = chosen.get((kind, entity)) or surrogate(kind, entity, key)
         if new == entity:
             continue
-        while new in originals and turn < 100:
-            turn += 1
-            new = surrogate(kind, entity, key + bytes([turn]))
+        if (kind, entity) not in chosen:
+            turn = 0
+            while new in taken:
+                turn += 1
+                new = surrogate(kind, entity, key + str(turn).encode()) + (f"-{turn}" if turn > 100 else "")
+            taken.add(new)
+            chosen[kind, entity] = new
         replaced.append((start, entity, kind, new))
         if kind == "person":
             for name, other in zip(entity.split(), new.split()):

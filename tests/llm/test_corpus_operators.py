@@ -95,6 +95,15 @@ def test_form_letters_that_do_not_link_are_not_compared(spark, monkeypatch):
     assert sum(compared) < 80
 
 
+def test_surrogates_stay_distinct_where_a_form_is_used_up():
+    # Made-up names: all that have one vowel and one consonant, so each surrogate of that form is taken.
+    people = [f"Mr {first}{second}" for first in "AEIOU" for second in "bcdfghjklmnpqrstvwxyz"]
+    text, found = surrogates.replace_entities(", ".join(people + people[:3]), b"made-up key")
+    new = text.split(", ")
+    assert len(found) == len(people) + 3 and new[len(people):] == new[:3]
+    assert len(set(new)) == len(people) and not set(new) & set(people)
+
+
 def test_quality_signals_and_verdict(docs, empty):
     rows = quality.with_verdict(signals := quality.with_signals(docs), quality.fit_rules(signals)).collect()
     for row in rows:
