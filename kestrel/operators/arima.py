@@ -65,8 +65,9 @@ def _fits(levels: DataFrame, terms: int) -> DataFrame:
 def _simplest(fits: DataFrame, most: int) -> DataFrame:
     """``symbol, constant, model``: the smallest model with up to ``most`` coefficients of a kind that no similar one beats."""
     size = F.col("p") + F.col("q") + F.col("constant")
-    models = fits.where("not isnan(model.aicc)").groupBy("symbol").agg(
-        F.collect_list(F.struct(size.alias("size"), "model.aicc", "p", "q", "constant", "model")).alias("models"))
+    one = F.struct(size.alias("size"), "model.aicc", "p", "q", "constant", "model")
+    # Not a filter on the rows: Spark would run it before it deals them out, and so fit every model twice.
+    models = fits.groupBy("symbol").agg(F.collect_list(F.when(~F.isnan("model.aicc"), one)).alias("models"))
 
     def unbeaten(one: Column) -> Column:
         similar = F.filter("models", lambda other: (F.abs(other["p"] - one["p"]) <= 1) & (F.abs(other["q"] - one["q"]) <= 1))

@@ -61,3 +61,13 @@ def test_odd_series(spark):
     got = {r.symbol: r.forecast for r in arima.forecast_ranges(models, frame, 2).collect()}
     assert got["flat"] == [8.0, 8.0] and got["line"] == pytest.approx([125.0, 127.0]) and set(got) == {"flat", "line", "gaps"}
     assert models.where("symbol = 'gaps'").first().mu == 8.0
+
+
+def test_each_model_is_fitted_once(spark, tmp_path):
+    path = str(tmp_path / "levels")
+    levels = [(name, 1, [float(v) for v in _simulated(k, (0.5,), n=60)]) for k, name in enumerate("ab")]
+    spark.createDataFrame(levels, "symbol STRING, d INT, w ARRAY<DOUBLE>").write.parquet(path)
+    chosen = arima._simplest(arima._fits(spark.read.parquet(path), 1), 1)
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython [_fit(") == 1
+    assert {r.symbol for r in chosen.collect()} == {"a", "b"}
