@@ -12,7 +12,7 @@ gives first coefficients, and damped Newton steps do the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,8 @@ TERMS = 5             # most past values, and most past errors, that a model loo
 LEAST_ROOT = 1.01     # how far from 1 the roots of both polynomials stay
 NEARLY_BEST = 1.5     # a simpler model is taken if its AICc is at most this much worse
 STEPS = 60
+ROW_VALUES = 1_500_000    # values of series that a task fits at once
+CACHED_VALUES = 60_000    # values that a step works on while they are in the processor's cache
 MODEL = "aicc double, phi array<double>, theta array<double>, mu double, variance double"
 
 
@@ -112,40 +114,72 @@ def _is_level(name: str, lag: int) -> Column:
 
 def _recursion(theta: np.ndarray, series: np.ndarray) -> np.ndarray:
     """Solve ``out_t = series_t - sum theta_j out_(t-j)``. Axes: time, series, row; ``theta`` is terms by row."""
-    terms = len(theta)
-    back = theta[::-1, None, :]
-    out = np.zeros((len(series) + terms, *series.shape[1:]))
-    for t, values in enumerate(series):
-        out[t + terms] = values - (back * out[t:t + terms]).sum(axis=0)
-    return out[terms:]
-
-
-def _lags(series: np.ndarray, terms: int) -> np.ndarray:
-    """The values 1 to ``terms`` steps back, zeros before the start. Axes: time, lag, row."""
-    out = np.zeros((len(series), terms, series.shape[1]))
-    for k in range(1, min(terms, len(series) - 1) + 1):
-        out[k:, k - 1] = series[:-k]
+    out = np.array(series, float, order="C")
+    # Rows past the last one that has a term are left alone: quick where rows with more terms come first.
+    ends = [np.flatnonzero(one).max(initial=-1) + 1 for one in theta]
+    terms = [(lag, theta[lag - 1, :end], list(out[:, :, :end])) for lag, end in enumerate(ends, 1) if end]
+    for t in range(1, len(out)):
+        for lag, one, rows in terms:
+            if lag <= t:
+                now = rows[t]
+                now -= one * rows[t - lag]
     return out
 
 
-def _errors(w: np.ndarray, beta: np.ndarray, terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Errors of each row's model, and their derivatives by ``phi``, ``theta`` and ``mu``."""
-    phi, theta, mu = beta[:terms], beta[terms:-1], beta[-1]
-    x, one = w - mu, np.ones_like(w)
-    e, by_x, by_mu = np.moveaxis(_recursion(theta, np.stack([
-        x - (phi * _lags(x, terms)).sum(axis=1), x, one - (phi * _lags(one, terms)).sum(axis=1)], axis=1)), 1, 0)
-    by_e = _recursion(theta, e[:, None])[:, 0]
-    return e, -np.concatenate([_lags(by_x, terms), _lags(by_e, terms), by_mu[:, None]], axis=1)
+def _less_past(phi: np.ndarray, series: np.ndarray) -> np.ndarray:
+    """``series_t - sum phi_i series_(t-i)``, with zeros before the start. Axes: time, row."""
+    out, steps = series.copy(), 1 + CACHED_VALUES // max(series.shape[1], 1)
+    terms = [(lag, one) for lag, one in enumerate(phi, 1) if one.any()]
+    for start in range(0, len(out), steps):
+        for lag, one in terms:
+            first = max(start, lag)
+            now = out[first:start + steps]
+            now -= one * series[first - lag:first - lag + len(now)]
+    return out
+
+
+def _errors(w: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Errors of each row's model, and the series that their derivatives by ``phi`` are the past values of."""
+    terms = len(beta) // 2
+    by_x = _recursion(beta[terms:-1], (w - beta[-1])[:, None])[:, 0]
+    return _less_past(beta[:terms], by_x), by_x
 
 
-def _solve(factors: np.ndarray, target: np.ndarray, free: np.ndarray, damping: np.ndarray | float = 1e-9) -> np.ndarray:
-    """Least squares for each row, over its ``free`` coefficients only. Axes of ``factors``: time, coefficient, row."""
-    factors = np.ascontiguousarray(np.moveaxis(factors * free, 2, 0))
-    square = factors.transpose(0, 2, 1) @ factors
-    right = (factors.transpose(0, 2, 1) @ target.T[:, :, None])[:, :, 0]
-    at = np.arange(square.shape[1])
-    square[:, at, at] += np.where(free.T, np.broadcast_to(np.asarray(damping)[..., None], free.T.shape) * (square[:, at, at] + 1e-9), 1)
-    return np.linalg.solve(square, right[:, :, None])[:, :, 0].T * free
+def _slope_products(e: np.ndarray, by_x: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_products` of the derivatives of ``-e`` by ``phi``, ``theta`` and ``mu`` with ``e``."""
+    terms = len(beta) // 2
+    by_e, by_one = np.moveaxis(_recursion(beta[terms:-1], np.stack([e, np.ones_like(e)], axis=1)), 1, 0)
+    past = range(1, terms + 1)
+    return _products([(by_x, past), (by_e, past), (_less_past(beta[:terms], by_one), [0])], e)
+
+
+def _products(factors: list[tuple[np.ndarray, Sequence[int]]], target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums over time of factor times factor, and of factor times ``target``, for each row.
+
+    Factors are given as series and how many steps back each is read, with zeros before the start.
+    """
+    length, rows = target.shape
+    size = sum(len(lags) for _, lags in factors) + 1
+    sums = np.empty((rows, size, size))
+    most = 1 + CACHED_VALUES // (size * max(length, 1))
+    read = np.zeros((most, size, length))
+    for start in range(0, rows, most):
+        some, place = read[:rows - start], 0
+        for series, lags in [*factors, (target, [0])]:
+            values = np.ascontiguousarray(series[:, start:start + most].T)
+            for lag in lags:
+                some[:, place, lag:] = values[:, :max(length - lag, 0)]
+                place += 1
+        sums[start:start + most] = some @ some.transpose(0, 2, 1)
+    return sums[:, :-1, :-1], sums[:, :-1, -1]
+
+
+def _solve(square: np.ndarray, right: np.ndarray, free: np.ndarray, damping: np.ndarray | float = 1e-9) -> np.ndarray:
+    """Least squares for each row from its :func:`_products`, over its ``free`` coefficients only."""
+    free = free.T
+    square, at = square * (free[:, :, None] & free[:, None]), np.arange(square.shape[1])
+    square[:, at, at] += np.where(free, np.reshape(damping, (-1, 1)) * (square[:, at, at] + 1e-9), 1)
+    return (np.linalg.solve(square, (right * free)[:, :, None])[:, :, 0] * free).T
 
 
 def _stable(coefficients: np.ndarray) -> np.ndarray:
@@ -162,55 +196,72 @@ def _stable(coefficients: np.ndarray) -> np.ndarray:
 def fit_orders(w: np.ndarray, p: np.ndarray, q: np.ndarray, constant: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients (``phi``, ``theta`` and ``mu`` below one another) and sum of squared errors for each column of ``w``."""
     terms = max(int(p.max(initial=0)), int(q.max(initial=0)), 1)
+    order = np.argsort(-q, kind="stable")
+    w, p, q, constant = w.take(order, axis=1), p[order], q[order], constant[order]
     scale = np.where(w.std(axis=0) > 0, w.std(axis=0), np.maximum(np.abs(w).max(axis=0), 1e-300))
     w, place = w / scale, np.arange(terms)[:, None]
     free = np.concatenate([place < p, place < q, constant[None] > 0])
     mean = np.where(constant > 0, w.mean(axis=0), 0)
     x = w - mean
     long = min(20, len(w) // 4)
-    shocks = x - (_solve(_lags(x, long), x, np.ones((long, len(p)), bool))[:, :] * _lags(x, long)).sum(axis=1) if long else x
-    first = _solve(np.concatenate([_lags(x, terms), _lags(shocks, terms), np.zeros_like(x)[:, None]], axis=1), x, free)
+    shocks = _less_past(_solve(*_products([(x, range(1, long + 1))], x), np.ones((long, len(p)), bool)), x) if long else x
+    past = range(1, terms + 1)
+    first = _solve(*_products([(x, past), (shocks, past), (np.zeros_like(x), [0])], x), free)
     zeros = np.zeros_like(first)
     first[-1] = zeros[-1] = mean
     sound = _stable(first[:terms]) & _stable(-first[terms:-1])
-    # Two starts for each row: the regression's coefficients, and none.
-    beta = np.concatenate([np.where(sound, first, zeros), zeros], axis=1)
-    w, free = np.concatenate([w, w], axis=1), np.concatenate([free, free], axis=1)
-    e, slopes = _errors(w, beta, terms)
-    squares, damping, moving = (e**2).sum(axis=0), np.full(len(beta[0]), 1e-3), np.ones(len(beta[0]), bool)
+    # Two starts for each row, side by side: the regression's coefficients, and none.
+    beta = np.stack([np.where(sound, first, zeros), zeros], axis=2).reshape(len(first), -1)
+    row, free = np.repeat(np.arange(len(p)), 2), np.repeat(free, 2, axis=1)
+    e, by_x = _errors(w.take(row, axis=1), beta)
+    square, right = _slope_products(e, by_x, beta)
+    squares, damping, moving = (e**2).sum(axis=0), np.full(len(row), 1e-3), np.ones(len(row), bool)
     for _ in range(STEPS):
         at = np.flatnonzero(moving)
         if not len(at):
             break
-        new = beta[:, at] - _solve(slopes[:, :, at], e[:, at], free[:, at], damping[at])
-        allowed = _stable(new[:terms]) & _stable(-new[terms:-1])
-        new = np.where(allowed, new, beta[:, at])
-        new_e, new_slopes = _errors(w[:, at], new, terms)
-        sums = (new_e**2).sum(axis=0)
-        better = allowed & (sums < squares[at])
-        settled = (better & (squares[at] - sums < 1e-8 * squares[at])) | (~better & (damping[at] > 1e5))
-        up = at[better]
-        beta[:, up], e[:, up], slopes[:, :, up], squares[up] = new[:, better], new_e[:, better], new_slopes[:, :, better], sums[better]
-        damping[at] *= np.where(better, 0.2, 8)
-        moving[at[settled]] = False
-    best = np.arange(len(p)) + np.where(squares[len(p):] < squares[:len(p)], len(p), 0)
-    beta, squares = beta[:, best], squares[best]
+        new = beta[:, at] + _solve(square[at], right[at], free[:, at], damping[at])
+        allowed = np.flatnonzero(_stable(new[:terms]) & _stable(-new[terms:-1]))
+        tried, new = at[allowed], new[:, allowed]
+        e, by_x = _errors(w.take(row[tried], axis=1), new)
+        sums = (e**2).sum(axis=0)
+        better = sums < squares[tried]
+        settled = better & (squares[tried] - sums < 1e-8 * squares[tried])
+        up, on = tried[better], better & ~settled
+        worse = np.setdiff1d(at, up, assume_unique=True)
+        moving[tried[settled]] = False
+        moving[worse[damping[worse] > 1e5]] = False
+        damping[up] *= 0.2
+        damping[worse] *= 8
+        beta[:, up], squares[up] = new[:, better], sums[better]
+        # Only models that go on from here need their derivatives.
+        square[tried[on]], right[tried[on]] = _slope_products(e.compress(on, axis=1), by_x.compress(on, axis=1), new[:, on])
+    best = np.arange(0, len(row), 2) + (squares[1::2] < squares[::2])
+    back = np.argsort(order)
+    beta, squares = beta[:, best], squares[best] * scale**2
     beta[-1] *= scale
-    return beta, squares * scale**2
+    return beta[:, back], squares[back]
+
+
+def _alike(series: pd.Series) -> Iterator[np.ndarray]:
+    """Places of arrays that have the same length, so many at a time as fit in memory easily."""
+    lengths = series.map(len).to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield from np.array_split(rows, -(-len(rows) * max(int(length), 1) // ROW_VALUES))
 
 
 def _fit(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     for series, p, q, constant in batches:
-        out, lengths = [None] * len(series), series.map(len).to_numpy()
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            for at in np.array_split(rows, -(-len(rows) // 512)):
-                orders = [column.to_numpy(np.int64)[at] for column in (p, q, constant)]
-                beta, squares = fit_orders(np.stack([series.iloc[k] for k in at], axis=1).astype(float), *orders)
-                terms, k = len(beta) // 2, sum(orders) + 1
-                aicc = length * np.log(np.maximum(squares / length, 1e-300)) + 2 * k * length / (length - k - 1)
-                for i, row in enumerate(at):
-                    out[row] = (aicc[i], beta[:orders[0][i], i], beta[terms:terms + orders[1][i], i], beta[-1, i], squares[i] / length)
+        out = [None] * len(series)
+        for at in _alike(series):
+            orders = [column.to_numpy(np.int64)[at] for column in (p, q, constant)]
+            w = np.stack([series.iloc[k] for k in at], axis=1).astype(float)
+            beta, squares = fit_orders(w, *orders)
+            terms, k, length = len(beta) // 2, sum(orders) + 1, len(w)
+            aicc = length * np.log(np.maximum(squares / length, 1e-300)) + 2 * k * length / (length - k - 1)
+            for i, row in enumerate(at):
+                out[row] = (aicc[i], beta[:orders[0][i], i], beta[terms:terms + orders[1][i], i], beta[-1, i], squares[i] / length)
         yield pd.DataFrame(out, columns=["aicc", "phi", "theta", "mu", "variance"])
 
 
@@ -224,7 +275,7 @@ def _ahead(horizon: int):
         for values, ar, ma, level, spread, differences, *ends in zip(w, phi, theta, mu, variance, d, last, last_step):
             terms = max(len(ar), len(ma), 1)
             beta = np.concatenate([np.pad(ar, (0, terms - len(ar))), np.pad(ma, (0, terms - len(ma))), [level]])[:, None]
-            e = np.concatenate([_errors(np.asarray(values, float)[:, None], beta, terms)[0][:, 0], np.zeros(horizon)])
+            e = np.concatenate([_errors(np.asarray(values, float)[:, None], beta)[0][:, 0], np.zeros(horizon)])
             x, weights = np.concatenate([values - level, np.zeros(horizon)]), np.zeros(horizon + terms)
             weights[terms] = 1      # what one error adds to each later value
             for t in range(len(values), len(x)):

@@ -71,3 +71,16 @@ def test_each_model_is_fitted_once(spark, tmp_path):
     plan = chosen._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython [_fit(") == 1
     assert {r.symbol for r in chosen.collect()} == {"a", "b"}
+
+
+def test_orders_fitted_together_and_alone_agree():
+    w = np.stack([_simulated(k, (0.4,), (0.3,), 120) for k in range(8)], axis=1)
+    p, q, constant = np.array([0, 1, 2, 0, 2, 1, 0, 1]), np.array([0, 2, 0, 1, 1, 0, 2, 1]), np.array([0, 1] * 4)
+    beta, squares = arima.fit_orders(w, p, q, constant)
+    for k in range(8):
+        one, alone = arima.fit_orders(w[:, [k]], p[[k]], q[[k]], constant[[k]])
+        terms = len(one) // 2
+        assert squares[k] == pytest.approx(alone[0])
+        assert beta[:p[k], k] == pytest.approx(one[:p[k], 0], abs=1e-6)
+        assert beta[2:2 + q[k], k] == pytest.approx(one[terms:terms + q[k], 0], abs=1e-6)
+        assert squares[k] == pytest.approx(_squares(w[:, k], beta[:p[k], k], beta[2:2 + q[k], k], beta[-1, k])[0])
