@@ -39,10 +39,7 @@ def best_models(series: DataFrame, terms: int = TERMS, lag: int = 6) -> DataFram
     that no model with up to one coefficient of each kind more or fewer beats by ``NEARLY_BEST``.
     A series too short for any candidate gets no row; values that aren't finite are left out.
     """
-    levels = series.select("symbol", *(_differences(d).alias(f"w{d}") for d in range(3)))
-    d = F.when(_is_level("w0", lag), 0).when(_is_level("w1", lag), 1).otherwise(2)
-    levels = levels.withColumn("d", d).select(
-        "symbol", "d", F.when(F.col("d") == 0, F.col("w0")).when(F.col("d") == 1, F.col("w1")).otherwise(F.col("w2")).alias("w"))
+    levels = series.select("symbol", _levelled(lag)("train").alias("level")).select("symbol", "level.d", "level.w")
     # Most series need few coefficients; only the others go through all candidates.
     few = min(3, terms)
     chosen = cut_lineage(_simplest(_fits(levels, few), few if few == terms else few - 1))
@@ -89,27 +86,30 @@ def forecast_ranges(models: DataFrame, series: DataFrame, horizon: int = 10) ->
         *models.columns, "ahead.forecast", "ahead.error")
 
 
-def _differences(d: int) -> Column:
-    values: str | Column = F.filter("train", lambda y: F.abs(y) < float("inf"))
-    for _ in range(d):
-        values = F.zip_with(F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0))),
-                            F.slice(values, 1, F.greatest(F.size(values) - 1, F.lit(0))), lambda after, before: after - before)
-    return values
+def _levelled(lag: int):
+    """A function of series: how often each is differenced until it is level, and its finite values after that."""
 
+    @F.pandas_udf("d int, w array<double>")
+    def levelled(series: pd.Series) -> pd.DataFrame:
+        rows = []
+        for values in series:
+            w, d = np.asarray([] if values is None else values, float), 0
+            w = w[np.isfinite(w)]
+            while d < 2 and not _is_level(w, lag):
+                w, d = np.diff(w), d + 1
+            rows.append((d, w))
+        return pd.DataFrame(rows, columns=["d", "w"])
 
-def _is_level(name: str, lag: int) -> Column:
-    """Whether a series is constant or keeps to one level: its KPSS statistic is below 0.463."""
+    return levelled
 
-    @F.pandas_udf("double")
-    def statistic(series: pd.Series) -> pd.Series:
-        found = []
-        for values in series:
-            e = np.asarray(values, float) - (np.mean(values) if len(values) else 0)
-            spread = e @ e + 2 * sum((1 - k / (lag + 1)) * (e[k:] @ e[:-k]) for k in range(1, min(lag, len(e) - 1) + 1))
-            found.append((np.cumsum(e) ** 2).sum() / max(len(e), 1) / spread if spread > 0 else np.inf)
-        return pd.Series(found, dtype=float)
 
-    return (F.array_min(name) == F.array_max(name)) | (statistic(name) < 0.463)
+def _is_level(values: np.ndarray, lag: int) -> bool:
+    """Whether a series is constant or keeps to one level: its KPSS statistic is below 0.463."""
+    if not len(values) or values.min() == values.max():
+        return len(values) > 0
+    e = values - np.mean(values)
+    spread = e @ e + 2 * sum((1 - k / (lag + 1)) * (e[k:] @ e[:-k]) for k in range(1, min(lag, len(e) - 1) + 1))
+    return bool(spread > 0 and (np.cumsum(e) ** 2).sum() / len(e) / spread < 0.463)
 
 
 def _recursion(theta: np.ndarray, series: np.ndarray) -> np.ndarray:
