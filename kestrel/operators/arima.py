@@ -271,11 +271,17 @@ def _ahead(horizon: int):
     @F.pandas_udf("forecast array<double>, error array<double>")
     def ahead(w: pd.Series, phi: pd.Series, theta: pd.Series, mu: pd.Series, variance: pd.Series,
               d: pd.Series, last: pd.Series, last_step: pd.Series) -> pd.DataFrame:
+        terms = max(max(map(len, kind), default=0) for kind in (phi, theta)) or 1
+        beta = np.zeros((2 * terms + 1, len(w)))
+        for k, (ar, ma, level) in enumerate(zip(phi, theta, mu)):
+            beta[:len(ar), k], beta[terms:terms + len(ma), k], beta[-1, k] = ar, ma, level
+        errors = [None] * len(w)
+        for at in _alike(w):
+            for k, e in zip(at, _errors(np.stack([w.iloc[k] for k in at], axis=1).astype(float), beta[:, at])[0].T):
+                errors[k] = e
         rows = []
-        for values, ar, ma, level, spread, differences, *ends in zip(w, phi, theta, mu, variance, d, last, last_step):
-            terms = max(len(ar), len(ma), 1)
-            beta = np.concatenate([np.pad(ar, (0, terms - len(ar))), np.pad(ma, (0, terms - len(ma))), [level]])[:, None]
-            e = np.concatenate([_errors(np.asarray(values, float)[:, None], beta)[0][:, 0], np.zeros(horizon)])
+        for values, e, ar, ma, level, spread, differences, *ends in zip(w, errors, phi, theta, mu, variance, d, last, last_step):
+            terms, e = max(len(ar), len(ma), 1), np.concatenate([e, np.zeros(horizon)])
             x, weights = np.concatenate([values - level, np.zeros(horizon)]), np.zeros(horizon + terms)
             weights[terms] = 1      # what one error adds to each later value
             for t in range(len(values), len(x)):
