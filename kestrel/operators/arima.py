@@ -13,6 +13,7 @@ gives first coefficients, and damped Newton steps do the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -40,11 +41,15 @@ def best_models(series: DataFrame, terms: int = TERMS, lag: int = 6) -> DataFram
     A series too short for any candidate gets no row; values that aren't finite are left out.
     """
     levels = series.select("symbol", _levelled(lag)("train").alias("level")).select("symbol", "level.d", "level.w")
-    # Most series need few coefficients; only the others go through all candidates.
-    few = min(3, terms)
-    chosen = cut_lineage(_simplest(_fits(levels, few), few if few == terms else few - 1))
+    # Most series need few coefficients, so only those still open go on to models with more.
+    few, left, chosen = min(3, terms), levels, []
+    for fitted in range(1, few):
+        chosen.append(cut_lineage(_simplest(_fits(left, fitted), fitted - 1, fitted)))
+        left = left.join(chosen[-1], "symbol", "left_anti")
+    chosen.append(cut_lineage(_simplest(_fits(left, few), few if few == terms else few - 1)))
     if few < terms:
-        chosen = chosen.unionByName(_simplest(_fits(levels.join(chosen, "symbol", "left_anti"), terms), terms))
+        chosen.append(_simplest(_fits(left.join(chosen[-1], "symbol", "left_anti"), terms), terms))
+    chosen = reduce(DataFrame.unionByName, chosen)
     return levels.join(chosen, "symbol").select(
         "symbol", "d", "w", "constant", "model.phi", "model.theta", "model.mu", "model.variance")
 
@@ -61,8 +66,12 @@ def _fits(levels: DataFrame, terms: int) -> DataFrame:
         "symbol", "p", "q", "constant", F.pandas_udf(_fit, MODEL)("w", "p", "q", "constant").alias("model"))
 
 
-def _simplest(fits: DataFrame, most: int) -> DataFrame:
-    """``symbol, constant, model``: the smallest model with up to ``most`` coefficients of a kind that no similar one beats."""
+def _simplest(fits: DataFrame, most: int, fitted: int | None = None) -> DataFrame:
+    """``symbol, constant, model``: the smallest model with up to ``most`` coefficients of a kind that no similar one beats.
+
+    With ``fitted``, the number of coefficients of a kind that ``fits`` go up to, a series only gets a
+    row if models with more coefficients can't change the choice.
+    """
     size = F.col("p") + F.col("q") + F.col("constant")
     one = F.struct(size.alias("size"), "model.aicc", "p", "q", "constant", "model")
     # Not a filter on the rows: Spark would run it before it deals them out, and so fit every model twice.
@@ -71,10 +80,14 @@ def _simplest(fits: DataFrame, most: int) -> DataFrame:
     def unbeaten(one: Column) -> Column:
         similar = F.filter("models", lambda other: (F.abs(other["p"] - one["p"]) <= 1) & (F.abs(other["q"] - one["q"]) <= 1))
         best = F.array_min(F.transform(similar, lambda other: other["aicc"]))
-        return (one["p"] <= most) & (one["q"] <= most) & (one["aicc"] <= best + NEARLY_BEST)
-
-    return models.select("symbol", F.array_min(F.filter("models", unbeaten)).alias("one")).where("one is not null").select(
-        "symbol", (F.col("one.constant") == 1).alias("constant"), "one.model")
+        return (one["p"] <= among) & (one["q"] <= among) & (one["aicc"] <= best + NEARLY_BEST)
+
+    among = most if fitted is None else fitted
+    chosen = models.select("symbol", F.array_min(F.filter("models", unbeaten)).alias("one")).where("one is not null")
+    if fitted is not None:
+        # Every model of up to this size was fitted, and so was all that may beat the chosen one.
+        chosen = chosen.where((F.col("one.size") <= fitted) & (F.greatest("one.p", "one.q") <= most))
+    return chosen.select("symbol", (F.col("one.constant") == 1).alias("constant"), "one.model")
 
 
 def forecast_ranges(models: DataFrame, series: DataFrame, horizon: int = 10) -> DataFrame:

@@ -73,6 +73,28 @@ def test_each_model_is_fitted_once(spark, tmp_path):
     assert {r.symbol for r in chosen.collect()} == {"a", "b"}
 
 
+def test_only_open_series_are_fitted_with_more_terms(spark, monkeypatch):
+    fits, fitted = arima._fits, {}
+    known = {"noise": (), "one": (0.6,), "two": (0.5, 0.3)}
+    series = [(name, [float(v) for v in _simulated(k + 20, phi, n=300)]) for k, (name, phi) in enumerate(known.items())]
+    frame = spark.createDataFrame(series, "symbol STRING, train ARRAY<DOUBLE>")
+
+    def watched(levels, terms):
+        fitted[terms] = {r.symbol for r in levels.select("symbol").collect()}
+        return fits(levels, terms)
+
+    monkeypatch.setattr(arima, "_fits", watched)
+    models = arima.best_models(frame, 3)
+    assert fitted == {1: {"noise", "one", "two"}, 2: {"one", "two"}, 3: {"two"}}
+    # The choice is that of a search through all models.
+    levels = frame.select("symbol", arima._levelled(6)("train").alias("level")).select("symbol", "level.*")
+    every = {r.symbol: r for r in arima._simplest(fits(levels, 3), 3).collect()}
+    for row in models.collect():
+        one = every.pop(row.symbol)
+        assert (row.constant, row.phi, row.theta) == (one.constant, pytest.approx(one.model.phi), pytest.approx(one.model.theta))
+    assert not every
+
+
 def test_orders_fitted_together_and_alone_agree():
     w = np.stack([_simulated(k, (0.4,), (0.3,), 120) for k in range(8)], axis=1)
     p, q, constant = np.array([0, 1, 2, 0, 2, 1, 0, 1]), np.array([0, 2, 0, 1, 1, 0, 2, 1]), np.array([0, 1] * 4)
