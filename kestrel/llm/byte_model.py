@@ -35,6 +35,8 @@ SHARED = 2                   # context bytes that bring grams to one task
 FREQUENT_WORDS = 1 << 17     # looked up without a join
 FREQUENT_GRAMS = 1 << 20
 COUNTED_AT_ONCE = 1 << 23    # grams that a task sorts at a time
+ADDED_AT_ONCE = 1 << 20      # counts that a task adds up at a time
+PART_BITS = 12               # items are dealt into 2^PART_BITS parts by hash
 END = 0x0A                   # byte that ends a text and stands before it; words hold no line break
 END_HASH = int(mix(np.array([END], np.uint64)).view(np.int64)[0])
 
@@ -52,24 +54,27 @@ def text_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     # Every text has DEPTH bytes before it and one after it.
     starts = ends - lengths - 1 + text * (DEPTH + 1) + DEPTH
     stream = np.full((int(ends[-1]) if len(ends) else 0) + texts * (DEPTH + 1), 0x20, np.uint8)
-    within = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    stream[within + np.repeat(starts, lengths)] = words.data[within + np.repeat(words.starts, lengths)]
+    places = np.arange(int(lengths.sum())) + np.repeat(words.starts - np.cumsum(lengths) + lengths, lengths)
+    stream[places + np.repeat(starts - words.starts, lengths)] = words.data[places]
     bounds = np.concatenate([[0], ends])[words.firsts] + np.arange(texts + 1) * (DEPTH + 1)
     inside = np.ones(len(stream), bool)
     for place in range(DEPTH):
         stream[bounds[:-1] + place] = END
         inside[bounds[:-1] + place] = False
     stream[bounds[1:] - 1] = END
-    grams = stream.astype(np.int64)
-    for back in range(1, DEPTH + 1):
-        grams[back:] |= stream[:-back].astype(np.int64) << (8 * (DEPTH + 1 - back))
-    return grams[inside], bounds - np.arange(texts + 1) * DEPTH
+    # Eight bytes read as one number, from each byte on, hold the context of the byte DEPTH places later.
+    padded = np.concatenate([stream, np.zeros(8, np.uint8)])
+    grams = np.ndarray(max(len(stream) - DEPTH, 0), "<i8", padded, 0, (1,)) & ((1 << 8 * DEPTH) - 1)
+    grams <<= 8
+    grams |= stream[DEPTH:]
+    return grams[inside[DEPTH:]], bounds - np.arange(texts + 1) * DEPTH
 
 
 def count_words_and_grams(docs: DataFrame, learned: Column) -> DataFrame:
     """Return ``gram, word, n``: how often each gram and each word (by hash) occurs in ``learned`` rows of ``docs (text)``.
 
-    What only other rows hold has ``n`` = 0.
+    What only other rows hold has ``n`` = 0. Tasks exchange their counts in blocks, one for each part of
+    the items, and the blocks of one part are added up together.
     """
     limit_batches(docs)
 
@@ -98,13 +103,43 @@ def count_words_and_grams(docs: DataFrame, learned: Column) -> DataFrame:
         for name, values in waiting.items():
             found, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *values]), return_counts=True)
             values.clear()
-            none = pa.nulls(len(found), pa.int64())
-            columns = [none, pa.array(found)] if name == "word" else [pa.array(found), none]
-            counts = counts * (name != "other gram")
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts.astype(np.int64))], ["gram", "word", "n"])
+            part = (mix(found.view(np.uint64)) >> np.uint64(64 - PART_BITS)).astype(np.uint16)
+            order = np.argsort(part, kind="stable")
+            sizes = np.bincount(part, minlength=1 << PART_BITS)
+            filled = np.flatnonzero(sizes)
+            offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes[filled]) * 8]).astype(np.int32))
+            blocks = [pa.Array.from_buffers(pa.binary(), len(filled), [None, offsets, pa.py_buffer(column[order].astype(np.int64))])
+                      for column in (found, counts * (name != "other gram"))]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(filled), name == "word")), pa.array(filled.astype(np.int32)), *blocks],
+                ["is_word", "part", "items", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks, held, last = [], 0, (None, None)
+        for batch in batches:
+            for is_word, part, *block in zip(*(column.to_pylist() for column in batch.columns)):
+                if blocks and (is_word != last[0] or part != last[1] and held >= ADDED_AT_ONCE):
+                    yield added(last[0], blocks)
+                    blocks, held = [], 0
+                blocks.append(block)
+                held, last = held + len(block[0]) // 8, (is_word, part)
+        if blocks:
+            yield added(last[0], blocks)
+        release_memory()
 
-    return (docs.select("text", F.coalesce(learned, F.lit(False)).alias("learned"))
-            .mapInArrow(count, "gram long, word long, n long").groupBy("gram", "word").agg(F.sum("n").alias("n")))
+    def added(is_word: bool, blocks: list[list[bytes]]) -> pa.RecordBatch:
+        items, counts = (np.frombuffer(b"".join(column), np.int64) for column in zip(*blocks))
+        order = np.argsort(items)
+        items = items[order]
+        firsts = np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1]]))
+        found, none = pa.array(items[firsts]), pa.nulls(len(firsts), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [*((none, found) if is_word else (found, none)), pa.array(np.add.reduceat(counts[order], firsts))], ["gram", "word", "n"])
+
+    blocks = docs.select("text", F.coalesce(learned, F.lit(False)).alias("learned")).mapInArrow(
+        count, "is_word boolean, part int, items binary, counts binary")
+    return blocks.repartition("is_word", "part").sortWithinPartitions("is_word", "part").mapInArrow(
+        add_up, "gram long, word long, n long")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -245,23 +280,53 @@ def _shortened(grams: np.ndarray) -> np.ndarray:
     return grams >> 8 * (DEPTH + 2 - SHARED) << 8 | grams & 255
 
 
-def _most_frequent(items: DataFrame, item: str, value: str, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``most`` items of largest ``n``, sorted, and their values."""
-    top = items.orderBy(F.desc("n"), item).limit(most).select(item, value).toArrow().sort_by(item)
-    return top[item].to_numpy(), top[value].to_numpy()
+class FrequentItems:
+    """Finds the values of ``items``, which come most frequent first.
 
+    Each item has a place in a table by its hash. The most frequent one of a place is found in one
+    step, the others by a search.
+    """
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of ``wanted`` among sorted ``keys`` (0 where missing), and which are there."""
-    found, known = np.zeros(len(wanted)), np.zeros(len(wanted), bool)
-    if len(keys):
-        order = np.argsort(wanted)     # neighbours in memory are then looked up one after another
-        asked = wanted[order]
-        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-        there = keys[at] == asked
-        known[order] = there
-        found[order] = np.where(there, values[at], 0)
-    return found, known
+    def __init__(self, items: np.ndarray, values: np.ndarray):
+        self.items, self.values, self.table = items, values, None
+
+    def _fill(self) -> None:
+        """Done by the task that looks things up, so that the table is not sent to it."""
+        self.bits = max((len(self.items) - 1).bit_length(), 1)
+        # Places without an item of their own hold the first one, which is then not asked for there.
+        self.table = np.empty((1 << self.bits, 2), np.int64)
+        self.table[:] = self.items[0], self.values[:1].view(np.int64)[0]
+        places = self._places(self.items)[::-1]
+        self.table[places, 0], self.table[places, 1] = self.items[::-1], self.values.view(np.int64)[::-1]
+        order = np.argsort(self.items)
+        self.items, self.values = self.items[order], self.values[order]
+
+    def _places(self, items: np.ndarray) -> np.ndarray:
+        return (items.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of ``wanted`` (0 where missing), and which are there."""
+        if not len(self.items):
+            return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+        if self.table is None:
+            self._fill()
+        rows = self.table.take(self._places(wanted), axis=0)
+        known = rows[:, 0] == wanted
+        found = np.where(known, rows.view(np.float64)[:, 1], 0)
+        others = np.flatnonzero(~known)
+        others = others[np.argsort(wanted[others])]     # neighbours in memory are then looked up one after another
+        asked = wanted[others]
+        at = np.minimum(np.searchsorted(self.items, asked), len(self.items) - 1)
+        there = self.items[at] == asked
+        known[others] = there
+        found[others] = np.where(there, self.values[at], 0)
+        return found, known
+
+
+def _most_frequent(items: DataFrame, item: str, value: str, most: int) -> FrequentItems:
+    """The ``most`` items of largest ``n`` and their values."""
+    top = items.orderBy(F.desc("n"), item).limit(most).select(item, value).toArrow()
+    return FrequentItems(top[item].to_numpy(), top[value].to_numpy())
 
 
 def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
@@ -286,7 +351,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
         columns = [pa.array(np.diff(found.firsts) + 1)]
         for wanted, firsts, frequent in ((found.hashes.view(np.int64), found.firsts, frequent_words),
                                          (*text_grams(found), frequent_grams)):
-            logs, known = _look_up(*frequent, wanted)
+            logs, known = frequent.look_up(wanted)
             rare = np.concatenate([[0], np.cumsum(~known)])[firsts].astype(np.int32)
             columns += [pa.array(sum_per_text(known, firsts)), pa.array(sum_per_text(logs, firsts)),
                         pa.ListArray.from_arrays(pa.array(rare), pa.array(wanted[~known]))]

@@ -262,6 +262,30 @@ def test_byte_model_learns_and_counts_words(spark, docs, empty, monkeypatch):
     assert byte_model.score_texts(empty, F.lit(True)).collect() == []
 
 
+def test_frequent_items_are_found_whatever_shares_their_place():
+    items = np.random.default_rng(1).permutation(np.arange(-500, 500) * 7919)
+    for n in (0, 1, 2, 1000):
+        known, frequent = dict(zip(items[:n].tolist(), range(n))), byte_model.FrequentItems(items[:n], np.arange(n, dtype=float))
+        values, there = frequent.look_up(np.concatenate([items, items + 1]))
+        assert there.tolist() == [k in known for k in [*items.tolist(), *(items + 1).tolist()]]
+        assert values.tolist() == [known.get(k, 0) for k in [*items.tolist(), *(items + 1).tolist()]]
+
+
+def test_counts_of_many_blocks_are_added_up(spark, monkeypatch):
+    monkeypatch.setattr(byte_model, "COUNTED_AT_ONCE", 1)
+    monkeypatch.setattr(byte_model, "ADDED_AT_ONCE", 1)
+    monkeypatch.setattr(byte_model, "PART_BITS", 2)
+    table = spark.createDataFrame([("a b a", True), ("b a", True), ("c a", False), (None, True)], "text STRING, known BOOLEAN")
+    counted = byte_model.count_words_and_grams(table.repartition(3), F.col("known")).collect()
+    assert sorted(r.n for r in counted if r.word is not None) == [2, 3, 3]     # b, a and the ends
+    grams = collections.Counter()
+    for text, known in (("a b a ", 1), ("b a ", 1), ("c a ", 0), ("", 1)):
+        stream = "\n" * byte_model.DEPTH + text + "\n"
+        for place in range(byte_model.DEPTH, len(stream)):
+            grams[stream[place - byte_model.DEPTH:place + 1]] += known
+    assert sorted(r.n for r in counted if r.gram is not None) == sorted(grams.values())
+
+
 def test_pieces_equal_those_of_the_library(docs):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
